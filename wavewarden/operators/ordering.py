@@ -117,7 +117,11 @@ class OrderedGroups:
             columns[f"{name}_total"] = F.coalesce(f"_total_{name}", columns[f"{name}_total"])
         segments = self._segment_table(sums, maxima)
         if lookback:
-            segments = _lend_segments(segments, list(sums), lookback)
+            segments = _lend_segments(segments, next(iter(sums)), lookback)
+        # Sums run on through a whole part, so they start from what precedes its first segment.
+        part = Window.partitionBy("_group", "_part").orderBy("_segment")
+        starts = {f"_before_{name}": F.first(f"_before_{name}").over(part) for name in sums}
+        segments = segments.withColumns(starts)
         return (
             self._with_segments("left")
             .join(F.broadcast(segments), ["_group", "_segment"], "left")
@@ -203,18 +207,16 @@ def _group_columns(keys: list[str], order: list[str]) -> list[Column | str]:
     return keys or [F.pmod(F.hash(order[0]), F.lit(1)).alias("_all")]
 
 
-def _lend_segments(segments: DataFrame, sums: list[str], lookback: int) -> DataFrame:
+def _lend_segments(segments: DataFrame, counter: str, lookback: int) -> DataFrame:
     """Also send each segment to the later parts that start within `lookback` rows of its end."""
-    start, size = f"_before_{sums[0]}", f"_own_{sums[0]}"
+    start, size = f"_before_{counter}", f"_own_{counter}"
     ahead = Window.partitionBy("_group", F.col(size) > 0).orderBy("_segment")
     readers = f"filter(_ahead, later -> later.{start} < {start} + {size} + {lookback})._part"
-    part = Window.partitionBy("_group", "_part")
     return (
         segments.withColumn(
             "_ahead", F.collect_list(F.struct(start, "_part")).over(ahead.rowsBetween(0, lookback))
         )
         .withColumn("_reader", F.expr(f"explode(array_distinct({readers}))"))
         .withColumns({"_borrowed": F.expr("_reader != _part"), "_part": F.col("_reader")})
-        .withColumns({f"_before_{name}": F.min(f"_before_{name}").over(part) for name in sums})
         .drop("_ahead", "_reader")
     )
