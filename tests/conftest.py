@@ -42,7 +42,7 @@ def medium_data(data_root):
 
 @pytest.fixture
 def tiny_segments(spark):
-    """Have groups of about a hundred rows cut, as those of a hundred thousand normally are."""
-    spark.conf.set(SEGMENT_ROWS_SETTING, "3")
+    """Have groups of about a hundred rows cut, as those of a quarter million normally are."""
+    spark.conf.set(SEGMENT_ROWS_SETTING, "2")
     yield
     spark.conf.unset(SEGMENT_ROWS_SETTING)

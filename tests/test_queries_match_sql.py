@@ -5,17 +5,12 @@ import importlib
 import pytest
 
 from tests.support import assert_same, duck
-
-AREAS = ("loading", "profiling", "features", "models", "evaluation", "drift", "feed")
+from wavewarden.queries.catalog import all_queries
 
 CASES = {
-    name.removesuffix("_SQL").lower(): (area, sql)
-    for area in AREAS
-    for name, sql in vars(importlib.import_module(f"wavewarden.queries.{area}_sql")).items()
-    if hasattr(
-        importlib.import_module(f"wavewarden.queries.{area}"), name.removesuffix("_SQL").lower()
-    )
-    and name.endswith("_SQL")
+    name: (query, sql)
+    for name, query in all_queries().items()
+    if (sql := vars(importlib.import_module(f"{query.__module__}_sql")).get(f"{name.upper()}_SQL"))
 }
 
 # One query for each way in which the library uses ordered groups.
@@ -38,8 +33,7 @@ ORDERED = (
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    area, sql = CASES[name]
-    query = getattr(importlib.import_module(f"wavewarden.queries.{area}"), name)
+    query, sql = CASES[name]
     actual, expected = query(spark, data_dir), duck(data_dir).sql(sql).to_arrow_table()
     # Features are exact to 1e-6, and frames hold them as 32-bit floats.
     has_features = {"rolling_zscore", "feature_min", "frame"} & set(actual.columns)

@@ -24,7 +24,7 @@ def alert_episodes(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
     # The flagged instants of one episode have the same number of quiet instants before them.
     return (
         OrderedGroups.balanced(instants, _RUN_SERIES, ["end_ts"], like=scores)
-        .running({"n_quiet": F.expr("int(error <= threshold)")})
+        .running({"n_quiet": "int(error <= threshold)"})
         .where("error > threshold")
         .groupBy(*_RUN_SERIES, "n_quiet")
         .agg(
@@ -61,8 +61,8 @@ def incident_detection_delay(flagged: DataFrame, label_windows: DataFrame) -> Da
     return (
         OrderedGroups.balanced(events, SERIES, ["age", "edge"])
         .running(
-            sums={"sequences": F.expr("int(edge = 0)"), "alerts": F.col("is_anomaly")},
-            maxima={"alert_age": F.expr("if(is_anomaly = 1, age, NULL)")},
+            sums={"sequences": "int(edge = 0)", "alerts": "is_anomaly"},
+            maxima={"alert_age": "if(is_anomaly = 1, age, NULL)"},
         )
         .where("edge != 0")
         .groupBy(*LABEL_WINDOW)

@@ -44,11 +44,8 @@ def error_curve(scores: DataFrame, by: list[str]) -> DataFrame:
 
 def accumulate(tallies: OrderedGroups) -> DataFrame:
     return tallies.running(
-        sums={"anomalous": F.col("n_anomalous"), "normal": F.col("n_normal")},
-        maxima={
-            "previous_error": F.col("error"),
-            "previous_normal_error": F.expr("if(n_normal > 0, error, NULL)"),
-        },
+        sums={"anomalous": "n_anomalous", "normal": "n_normal"},
+        maxima={"previous_error": "error", "previous_normal": "if(n_normal > 0, error, NULL)"},
     )
 
 
@@ -59,7 +56,7 @@ def normal_percentile(
     ranks = curve.selectExpr(
         *by,
         "error",
-        "previous_normal_error AS _previous",
+        "previous_normal AS _previous",
         "normal - n_normal AS _below",
         "normal AS _through",
         "normal_total AS _n",

@@ -7,6 +7,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavewarden.functions.columns import double_array
 from wavewarden.functions.numbers import ratio
 from wavewarden.operators import curves
 from wavewarden.operators.curves import ALERT_PERCENTILE, METRICS, SWEEP_PERCENTILES
@@ -100,7 +101,8 @@ def flag_anomalies(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def classification_metrics(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Each row of `thresholds` with the outcomes, precision, recall and F1 that it gives on test."""
-    return curves.metrics_at(thresholds, curves.tally(select_split(scores, "test")), RUN).drop("n")
+    test = curves.tally(select_split(scores, "test"))
+    return curves.metrics_at(thresholds.drop("n_normal"), test, RUN).drop("n")
 
 
 def roc_auc(scores: DataFrame) -> DataFrame:
@@ -239,7 +241,7 @@ def approx_threshold_sweep(scores: DataFrame) -> DataFrame:
         .withColumn("fp", F.sum("n_normal").over(downwards))
         .withColumn("fn", F.sum("n_anomalous").over(Window.partitionBy(*RUN)) - F.col("tp"))
         .where("place >= 0")
-        .withColumn("percentile", F.expr(f"{_double_array(SWEEP_PERCENTILES)}[place]"))
+        .withColumn("percentile", F.expr(f"{double_array(SWEEP_PERCENTILES)}[place]"))
     )
     return curves.with_metrics(counts).select(*RUN, "percentile", "n_val", "threshold", *METRICS)
 
@@ -271,12 +273,8 @@ def _if_set(names: list[str]) -> list[str]:
     return [f"if(threshold IS NULL, NULL, {name}) AS {name}" for name in names]
 
 
-def _double_array(numbers) -> str:
-    return f"array({', '.join(f'{number}D' for number in numbers)})"
-
-
 def _quantiles(tallies: DataFrame, by: list[str], value: str, levels: list[float]) -> DataFrame:
-    sketch = f"percentile_approx({value}, {_double_array(levels)}, {_SKETCH_ACCURACY})"
+    sketch = f"percentile_approx({value}, {double_array(levels)}, {_SKETCH_ACCURACY})"
     return materialize(
         tallies.groupBy(*by).agg(F.count("*").alias("n"), F.expr(sketch).alias("quantiles"))
     )

@@ -1,8 +1,9 @@
 """The model's seven features per reading, and their min-max scaling per series."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavewarden.functions.columns import with_sql
 from wavewarden.functions.numbers import round_half_up
 from wavewarden.operators.timeline import SplitShares, Timeline
 from wavewarden.operators.totals import feature_names
@@ -29,7 +30,7 @@ class SeriesFeatures:
     ):
         timeline = Timeline(readings, label_windows, shares, lookback=max(size - 1, *LAGS))
         self._groups, self._tags = timeline.groups, timeline.tags
-        featured = _with_features(timeline.rows, self._groups.window, size)
+        featured = _with_features(timeline.rows, self._groups.over(), size)
         self.rows = self._groups.drop_borrowed(featured)
 
     def unscaled(self) -> DataFrame:
@@ -37,7 +38,7 @@ class SeriesFeatures:
 
     def scalers(self, fit_split: str | None = None) -> DataFrame:
         """`feature_min` and `feature_max` per series and feature, over one split or over all."""
-        ranges = [bound.alias(name) for name, bound in _range_aggregates(fit_split).items()]
+        ranges = [F.expr(f"{sql} AS {name}") for name, sql in _range_aggregates(fit_split).items()]
         cells = ", ".join(f"'{name}', {name}_min, {name}_max" for name in FEATURES)
         unpivoted = f"stack({len(FEATURES)}, {cells}) AS (feature, feature_min, feature_max)"
         return self.rows.groupBy(*SERIES).agg(*ranges).selectExpr(*SERIES, unpivoted)
@@ -61,7 +62,7 @@ def series_ranges(scalers: DataFrame) -> DataFrame:
 def scale_by_ranges(rows: DataFrame) -> DataFrame:
     """Map each feature from `<feature>_min`..`<feature>_max` to 0..1, without clipping."""
     scaled = "({0} - {0}_min) / if({0}_max > {0}_min, {0}_max - {0}_min, 1)"
-    return rows.withColumns({name: F.expr(scaled.format(name)) for name in FEATURES})
+    return with_sql(rows, **{name: scaled.format(name) for name in FEATURES})
 
 
 def feature_ranges(features: DataFrame) -> DataFrame:
@@ -88,8 +89,8 @@ def feature_ranges(features: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(rows: DataFrame, window: WindowSpec, size: int) -> DataFrame:
-    earlier = {f"_back{k}": F.lag("value", k).over(window) for k in {*range(1, size), *LAGS}}
+def _with_features(rows: DataFrame, over: str, size: int) -> DataFrame:
+    earlier = {f"_back{k}": f"lag(value, {k}) {over}" for k in {*range(1, size), *LAGS}}
     # Moments are taken about the row's own value. That loses no digits on values in the billions,
     # and gives exact zeros on a flat stretch, where scaling would blow any noise up to 0..1.
     offsets = ["0D", *[f"coalesce(_back{k} - value, 0)" for k in range(1, size)]]
@@ -109,17 +110,14 @@ def _with_features(rows: DataFrame, window: WindowSpec, size: int) -> DataFrame:
         # The head of a series takes its first value, unless the series is too short for the lag.
         furthest_back = ", ".join(f"_back{k}" for k in range(lag, 0, -1))
         features[f"lag_{lag}"] = f"if(n_points > {lag}, coalesce({furthest_back}, value), NULL)"
-    return (
-        rows.withColumns(earlier)
-        .withColumns({name: F.expr(sql) for name, sql in moments.items()})
-        .withColumns({name: F.expr(sql) for name, sql in features.items()})
-        .drop(*earlier, *moments)
-    )
+    for columns in (earlier, moments, features):
+        rows = with_sql(rows, **columns)
+    return rows.drop(*earlier, *moments)
 
 
-def _range_aggregates(fit_split: str | None) -> dict[str, Column]:
+def _range_aggregates(fit_split: str | None) -> dict[str, str]:
     aggregates = {}
     for name in FEATURES:
-        fitted = F.when(F.col("split") == fit_split, F.col(name)) if fit_split else F.col(name)
-        aggregates |= {f"{name}_min": F.min(fitted), f"{name}_max": F.max(fitted)}
+        fitted = f"if(split = '{fit_split}', {name}, NULL)" if fit_split else name
+        aggregates |= {f"{name}_min": f"min({fitted})", f"{name}_max": f"max({fitted})"}
     return aggregates

@@ -28,7 +28,7 @@ def with_window_starts(readings: DataFrame, label_windows: DataFrame) -> DataFra
 
 
 def is_anomaly(labelled_until: str) -> Column:
-    return F.expr(f"if(ts <= {labelled_until}, 1, 0)").alias("is_anomaly")
+    return F.expr(f"if(ts <= {labelled_until}, 1, 0) AS is_anomaly")
 
 
 def tag_anomalies(readings: DataFrame, label_windows: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def tag_anomalies(readings: DataFrame, label_windows: DataFrame) -> DataFrame:
     rows = with_window_starts(readings, label_windows)
     return (
         OrderedGroups.balanced(rows, SERIES, ["ts", "_is_reading"])
-        .running(maxima={"labelled_until": F.col("window_end")})
+        .running(maxima={"labelled_until": "window_end"})
         .where("_is_reading = 1")
         .select(*readings.columns, is_anomaly("labelled_until"))
     )

@@ -99,7 +99,7 @@ def lateness_audit(messages: DataFrame, lateness_minutes: int = LATENESS_MINUTES
     lost = f"unix_micros(ts) - pmod(unix_micros(ts), {slide}) + {closes_after} <= unix_micros(front)"
     return (
         OrderedGroups.balanced(messages.where("ts IS NOT NULL"), [], ["msg_offset"])
-        .running(maxima={"front": F.col("ts")})
+        .running(maxima={"front": "ts"})
         .withColumn("lateness", F.greatest(seconds_between("ts", "front"), F.lit(0.0)))
         .groupBy("category")
         .agg(

@@ -13,34 +13,43 @@ The rows are shuffled once, and groups that are not long stay whole. Results nev
 the cuts fall; only the balance between tasks does.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavewarden.functions.columns import with_sql
 from wavewarden.scratch import materialize
+from wavewarden.session import task_count
 
 SEGMENT_ROWS_SETTING = "spark.wavewarden.segmentRows"
 
 _DEFAULT_SEGMENT_ROWS = 4096
 _SEGMENTS_PER_PART = 16
-_LONG_GROUP_SEGMENTS = 2 * _SEGMENTS_PER_PART
+_LONG_GROUP_SEGMENTS = 4 * _SEGMENTS_PER_PART
 # Segments grow with the data to keep their number near this, which bounds every broadcast below.
 _MAX_SEGMENTS = 500_000
+_MAX_TASK_ROWS = 8_000_000
+
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_THROUGHOUT = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """`rows`, grouped by the columns `keys` and ordered within groups by the columns `order`.
 
-    Build it with `balanced`, or directly if every group is known to be small.
+    Build it with `balanced` or `on_grid`, or directly if every group is known to be small. The
+    rows of cut groups have a `_group` and a `_segment`, and `cut_rows` holds just those.
     """
 
     rows: DataFrame
     keys: list[str]
     order: list[str]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    tasks: int | None = None
+    cut_rows: DataFrame | None = None
 
     @classmethod
     def balanced(
@@ -51,83 +60,81 @@ class OrderedGroups:
         Without `keys`, all rows form one group. If `rows` is an aggregate with one row per `keys`
         and `order`, pass its input as `like`, which is cheaper to sample.
         """
-        segment_rows = rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS))
-        sample = (rows if like is None else like).sample(1 / int(segment_rows), seed=1)
+        if not keys:
+            # Catalyst would fold a literal key away, and join on it with a nested loop.
+            rows, like = (t and with_sql(t, _all=f"hash({order[0]}) & 0") for t in (rows, like))
+            return cls.balanced(rows, ["_all"], order, like)
+
+        spark = rows.sparkSession
+        segment_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS)))
+        sample = (like or rows).sample(1 / segment_rows, seed=1)
         sizes = sample.groupBy(*keys).count()
-        longest, n_sampled = sizes.selectExpr("max(count)", "sum(count)").first()
-        if (longest or 0) < _LONG_GROUP_SEGMENTS:
-            return cls(rows, keys, order)
-
-        cuts = materialize(
-            sample.sample(min(1.0, _MAX_SEGMENTS / n_sampled), seed=2)
-            .groupBy(*_group_columns(keys, order), F.struct(*order).alias("_cut"))
-            .count()
-            .groupBy(*(keys or ["_all"]))
-            .agg(
-                F.sort_array(F.collect_list("_cut")).alias("_cuts"),
-                F.sum("count").alias("_sampled"),
-                F.max("count").alias("_tied"),
-            )
-            .where(F.col("_sampled") >= _LONG_GROUP_SEGMENTS)
-            .withColumn("_group", F.monotonically_increasing_id())
+        longest, n_sampled = (n or 1 for n in sizes.selectExpr("max(count)", "sum(count)").first())
+        tasks = max(
+            min(task_count(spark), 2 ** n_sampled.bit_length() // 2),
+            math.ceil(n_sampled * segment_rows / _MAX_TASK_ROWS),
         )
+        if longest < _LONG_GROUP_SEGMENTS:
+            return cls(rows, keys, order, tasks)
+
+        cuts = _cut_points(sample.sample(min(1.0, _MAX_SEGMENTS / n_sampled), seed=2), keys, order)
         most_cuts, most_tied = cuts.selectExpr("max(size(_cuts))", "max(_tied)").first()
         if most_cuts is None:
-            return cls(rows, keys, order)
+            return cls(rows, keys, order, tasks)
         if like is None and most_tied > _SEGMENTS_PER_PART:
             # No cut falls between equal rows. Their salt is stored so that retries see the same.
-            salted = materialize(rows.withColumn("_salt", F.rand(seed=3)))
+            salted = materialize(rows.withColumn("_salt", F.rand()))
             return cls.balanced(salted, keys, [*order, "_salt"])
-        return cls(rows, keys, order, cuts.drop("_sampled", "_tied"), most_cuts)
 
-    @property
-    def window(self) -> WindowSpec:
-        """The order of the rows that `running` returns; using it costs no further shuffle."""
-        return self._partition.orderBy(*self.order)
+        def segmented(how: str) -> DataFrame:
+            joined = rows.join(F.broadcast(cuts.drop("_tied")), keys, how)
+            placed = joined.withColumn("_place", F.struct(*order))
+            found = count_below(placed, "_cuts", "_place", most_cuts, "_segment")
+            return found.drop("_cuts", "_place")
+
+        return cls(segmented("left"), keys, order, tasks, segmented("inner"))
+
+    @classmethod
+    def on_grid(cls, rows: DataFrame, key: str, order: list[str], cell: str) -> "OrderedGroups":
+        """Cut a fixed handful of groups by `cell`, which numbers a fixed grid along `order`."""
+        rows = with_sql(rows, _group=key, _segment=cell)
+        return cls(rows, [key], order, cut_rows=rows)
+
+    def over(self, frame: str = "") -> str:
+        """The SQL window of the rows that `running` returns; using it costs no further shuffle."""
+        return f"OVER ({self._partition_by} ORDER BY {', '.join(self.order)} {frame})"
 
     def running(
         self,
-        sums: dict[str, Column] | None = None,
-        maxima: dict[str, Column] | None = None,
+        sums: dict[str, str] | None = None,
+        maxima: dict[str, str] | None = None,
         lookback: int = 0,
     ) -> DataFrame:
-        """The rows with running aggregates of their group.
+        """The rows with running aggregates of SQL expressions over their group.
 
         Each of `sums` adds `<name>`, the sum up to and including the row, and `<name>_total`.
         Each of `maxima` adds `<name>`, the greatest value among the rows before it.
 
-        With a `lookback`, `window` reaches that many rows back from every row, counting rows by
-        the first of `sums`. Some rows then appear twice until `drop_borrowed` is applied.
+        With a `lookback`, `over` reaches that many rows back from every row, counting rows by the
+        first of `sums`. Some rows then appear twice until `drop_borrowed` is applied.
         """
         sums, maxima = sums or {}, maxima or {}
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
-        before = self.window.rowsBetween(Window.unboundedPreceding, -1)
-        throughout = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        columns = {name: F.max(value).over(before) for name, value in maxima.items()}
+        columns = {name: f"max({value}) {self.over(_BEFORE)}" for name, value in maxima.items()}
         for name, value in sums.items():
-            columns[name] = F.sum(value).over(so_far)
-            columns[f"{name}_total"] = F.sum(value).over(throughout)
-        if self.cuts is None:
-            return self.rows.withColumns(columns)
+            columns[name] = f"sum({value}) {self.over(_SO_FAR)}"
+            columns[f"{name}_total"] = f"sum({value}) {self.over(_THROUGHOUT)}"
+        if self.cut_rows is None:
+            return with_sql(self._shuffled(self.rows), **columns)
 
         for name in maxima:
-            columns[name] = F.greatest(columns[name], f"_before_{name}")
+            columns[name] = f"greatest({columns[name]}, _before_{name})"
         for name in sums:
-            columns[name] += F.coalesce(f"_before_{name}", F.lit(0))
-            columns[f"{name}_total"] = F.coalesce(f"_total_{name}", columns[f"{name}_total"])
-        segments = self._segment_table(sums, maxima)
-        if lookback:
-            segments = _lend_segments(segments, next(iter(sums)), lookback)
-        # Sums run on through a whole part, so they start from what precedes its first segment.
-        part = Window.partitionBy("_group", "_part").orderBy("_segment")
-        starts = {f"_before_{name}": F.first(f"_before_{name}").over(part) for name in sums}
-        segments = segments.withColumns(starts)
-        return (
-            self._with_segments("left")
-            .join(F.broadcast(segments), ["_group", "_segment"], "left")
-            .withColumns(columns)
-            .drop(*set(segments.columns) - {"_part", "_borrowed"})
-        )
+            columns[name] += f" + coalesce(_before_{name}, 0)"
+            columns[f"{name}_total"] = f"coalesce(_total_{name}, {columns[f'{name}_total']})"
+        segments = _segment_table(self.cut_rows, sums, maxima, lookback)
+        rows = self.rows.join(F.broadcast(segments), ["_group", "_segment"], "left")
+        spent = set(segments.columns) - {"_part", "_borrowed"}
+        return with_sql(self._shuffled(rows), **columns).drop(*spent)
 
     def drop_borrowed(self, rows: DataFrame) -> DataFrame:
         """Remove the copies that `running` made for a lookback."""
@@ -135,57 +142,36 @@ class OrderedGroups:
             return rows
         return rows.where("_borrowed IS NOT TRUE").drop("_borrowed")
 
-    def with_aggregates(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
-        """Put aggregates of the whole group on each of the rows that came from `running`."""
-        partition = self._partition
-        local = rows.withColumns({name: agg.over(partition) for name, agg in aggregates.items()})
-        if self.cuts is None:
-            return local
-        keys = self.keys or ["_all"]
+    def with_aggregates(self, rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
+        """Put SQL aggregates of the whole group on each of the rows that came from `running`."""
+        local = {name: f"{sql} OVER ({self._partition_by})" for name, sql in aggregates.items()}
+        if self.cut_rows is None:
+            return with_sql(rows, **local)
         across_parts = (
             rows.where("_part IS NOT NULL")
-            .groupBy(*keys)
-            .agg(*[agg.alias(f"_across_{name}") for name, agg in aggregates.items()])
+            .groupBy(*self.keys)
+            .agg(*[F.expr(f"{sql} AS _across_{name}") for name, sql in aggregates.items()])
         )
-        return local.join(F.broadcast(across_parts), keys, "left").selectExpr(
-            *rows.columns, *[f"coalesce(_across_{name}, {name}) AS {name}" for name in aggregates]
+        return rows.join(F.broadcast(across_parts), self.keys, "left").selectExpr(
+            *rows.columns, *[f"coalesce(_across_{n}, {sql}) AS {n}" for n, sql in local.items()]
         )
 
     @property
-    def _partition(self) -> WindowSpec:
-        if self.cuts is None:
-            return Window.partitionBy(*_group_columns(self.keys, self.order))
-        return Window.partitionBy(*self.keys, "_part")
-
-    def _with_segments(self, how: str) -> DataFrame:
-        rows = self.rows if self.keys else self.rows.select("*", *_group_columns([], self.order))
-        rows = rows.join(F.broadcast(self.cuts), self.keys or ["_all"], how)
-        place = f"struct({', '.join(self.order)})"
-        return count_below(rows, "_cuts", place, self.most_cuts, "_segment").drop("_cuts")
-
-    def _segment_table(self, sums: dict[str, Column], maxima: dict[str, Column]) -> DataFrame:
-        group = Window.partitionBy("_group")
-        before = group.orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
-        columns = {"_part": F.expr(f"_segment div {_SEGMENTS_PER_PART}")}
-        for name in maxima:
-            columns[f"_before_{name}"] = F.max(f"_own_{name}").over(before)
-        for name in sums:
-            columns[f"_before_{name}"] = F.coalesce(F.sum(f"_own_{name}").over(before), F.lit(0))
-            columns[f"_total_{name}"] = F.sum(f"_own_{name}").over(group)
-        return (
-            self._with_segments("inner")
-            .groupBy("_group", "_segment")
-            .agg(
-                *[F.sum(value).alias(f"_own_{name}") for name, value in sums.items()],
-                *[F.max(value).alias(f"_own_{name}") for name, value in maxima.items()],
-            )
-            .withColumns(columns)
-        )
+    def _partition(self) -> list[str]:
+        return self.keys if self.cut_rows is None else [*self.keys, "_part"]
+
+    @property
+    def _partition_by(self) -> str:
+        return f"PARTITION BY {', '.join(self._partition)}"
+
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        # Narrow rows compress so well that Spark, going by bytes, would use too few tasks.
+        return rows if self.tasks is None else rows.repartition(self.tasks, *self._partition)
 
 
 def number_rows(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
     """`row_number` as a long column `name`, for groups of any size."""
-    numbered = OrderedGroups.balanced(rows, keys, order).running({name: F.lit(1)})
+    numbered = OrderedGroups.balanced(rows, keys, order).running({name: "1"})
     return numbered.select(*rows.columns, name)
 
 
@@ -202,21 +188,58 @@ def count_below(rows: DataFrame, array: str, value: str, longest: int, name: str
     return rows
 
 
-def _group_columns(keys: list[str], order: list[str]) -> list[Column | str]:
-    # Catalyst would fold a literal key away, and join on it with a nested loop.
-    return keys or [F.pmod(F.hash(order[0]), F.lit(1)).alias("_all")]
+def _cut_points(sample: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per long group: an id, its sorted cut points, and how often the most common one was drawn."""
+    return materialize(
+        sample.groupBy(*keys, F.struct(*order).alias("_cut"))
+        .count()
+        .groupBy(*keys)
+        .agg(
+            F.expr("sort_array(collect_list(_cut)) AS _cuts"),
+            F.expr("max(count) AS _tied"),
+            F.expr("sum(count) AS _drawn"),
+        )
+        .where(f"_drawn >= {_LONG_GROUP_SEGMENTS}")
+        .selectExpr(*keys, "_cuts", "_tied", "monotonically_increasing_id() AS _group")
+    )
+
+
+def _segment_table(
+    rows: DataFrame, sums: dict[str, str], maxima: dict[str, str], lookback: int
+) -> DataFrame:
+    """A row per segment and part that reads it, with the aggregates of what comes before."""
+    earlier = f"OVER (PARTITION BY _group ORDER BY _segment {_BEFORE})"
+    segments = (
+        rows.groupBy("_group", "_segment")
+        .agg(
+            *[F.expr(f"sum({value}) AS _own_{name}") for name, value in sums.items()],
+            *[F.expr(f"max({value}) AS _own_{name}") for name, value in maxima.items()],
+        )
+        .selectExpr(
+            "*",
+            f"_segment div {_SEGMENTS_PER_PART} AS _part",
+            *[f"max(_own_{name}) {earlier} AS _before_{name}" for name in maxima],
+            *[f"coalesce(sum(_own_{name}) {earlier}, 0) AS _before_{name}" for name in sums],
+            *[f"sum(_own_{name}) OVER (PARTITION BY _group) AS _total_{name}" for name in sums],
+        )
+    )
+    if lookback:
+        segments = _lend_segments(segments, next(iter(sums)), lookback)
+    # Sums run on through a whole part, so they start from what precedes its first segment.
+    part = "OVER (PARTITION BY _group, _part ORDER BY _segment)"
+    return with_sql(segments, **{f"_before_{n}": f"first(_before_{n}) {part}" for n in sums})
 
 
 def _lend_segments(segments: DataFrame, counter: str, lookback: int) -> DataFrame:
     """Also send each segment to the later parts that start within `lookback` rows of its end."""
     start, size = f"_before_{counter}", f"_own_{counter}"
-    ahead = Window.partitionBy("_group", F.col(size) > 0).orderBy("_segment")
+    ahead = f"""collect_list(struct({start}, _part)) OVER (
+        PARTITION BY _group, {size} > 0 ORDER BY _segment
+        ROWS BETWEEN CURRENT ROW AND {lookback} FOLLOWING)"""
     readers = f"filter(_ahead, later -> later.{start} < {start} + {size} + {lookback})._part"
     return (
-        segments.withColumn(
-            "_ahead", F.collect_list(F.struct(start, "_part")).over(ahead.rowsBetween(0, lookback))
-        )
-        .withColumn("_reader", F.expr(f"explode(array_distinct({readers}))"))
-        .withColumns({"_borrowed": F.expr("_reader != _part"), "_part": F.col("_reader")})
+        with_sql(segments, _ahead=ahead)
+        .transform(with_sql, _reader=f"explode(array_distinct({readers}))")
+        .transform(with_sql, _borrowed="_reader != _part", _part="_reader")
         .drop("_ahead", "_reader")
     )

@@ -150,7 +150,7 @@ def _with_gaps(readings: DataFrame) -> DataFrame:
     """Add `pos` and `gap`, the microseconds since the previous time of the series."""
     return (
         OrderedGroups.balanced(readings, SERIES, ["ts"])
-        .running({"pos": F.lit(1)}, {"previous_ts": F.col("ts")})
+        .running({"pos": "1"}, {"previous_ts": "ts"})
         .withColumn("gap", micros_between("previous_ts", "ts"))
     )
 
@@ -158,7 +158,7 @@ def _with_gaps(readings: DataFrame) -> DataFrame:
 def _ranked_gaps(per_gap: DataFrame) -> DataFrame:
     # Distinct gaps add up to at most the span of their series, so there are fewer than
     # sqrt(2 * span) of them: eight million for a year in microseconds, however many rows it has.
-    return OrderedGroups(per_gap, SERIES, ["gap"]).running({"rank": F.col("n_gaps")})
+    return OrderedGroups(per_gap, SERIES, ["gap"]).running({"rank": "n_gaps"})
 
 
 def _median_gap() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavewarden.functions.numbers import finite_or_null
-from wavewarden.operators.ordering import OrderedGroups, number_rows
+from wavewarden.operators.ordering import number_rows
 from wavewarden.operators.timeline import usable_readings
 from wavewarden.schema import POINT, SERIES
 from wavewarden.scratch import broadcast_if_small, materialize
@@ -63,14 +63,14 @@ def number_by_time(readings: DataFrame, keys: list[str]) -> DataFrame:
 def preview_readings(readings: DataFrame, n: int = 3) -> DataFrame:
     """The first `n` readings in series and time order."""
     order = [*SERIES, "_no_ts", "ts", "_no_value", "value"]
-    first = (
+    return (
         readings.withColumn("value", finite_or_null("value"))
         .withColumns({"_no_ts": F.col("ts").isNull(), "_no_value": F.col("value").isNull()})
         .orderBy(*order)
         .limit(n)
+        .select(F.posexplode(F.sort_array(F.collect_list(F.struct(*order)))))
+        .selectExpr("pos + 1 AS seq", *[f"col.{name}" for name in POINT])
     )
-    place = F.row_number().over(OrderedGroups(first, [], order).window)
-    return first.select(place.alias("seq"), *POINT)
 
 
 def representatives(readings: DataFrame) -> DataFrame:

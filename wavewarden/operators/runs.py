@@ -32,9 +32,10 @@ def compare_runs(run_params: DataFrame, run_metrics: DataFrame) -> DataFrame:
     results = _run_summaries(run_metrics).select("run_id", "best_val_loss", *_SUMMARIES)
     runs = materialize(settings.join(results, "run_id", "full"))
     ranked = runs.where("best_val_loss IS NOT NULL")
+    losses = ranked.groupBy("best_val_loss").count()
     ranks = (
-        OrderedGroups.balanced(ranked.groupBy("best_val_loss").count(), [], ["best_val_loss"], ranked)
-        .running({"n_runs": F.col("count")})
+        OrderedGroups.balanced(losses, [], ["best_val_loss"], like=ranked)
+        .running({"n_runs": "count"})
         .selectExpr("best_val_loss", "n_runs - count + 1 AS loss_rank")
     )
     return runs.join(ranks, "best_val_loss", "left").select(*runs.columns, "loss_rank")

@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavewarden.functions.columns import with_sql
 from wavewarden.functions.numbers import is_finite, percentage
 from wavewarden.operators.labels import is_anomaly, with_window_starts
 from wavewarden.operators.ordering import OrderedGroups
@@ -18,13 +19,9 @@ class SplitShares:
     train: float = 0.70
     val: float = 0.15
 
-    def last_positions(self, n_points: Column) -> tuple[Column, Column]:
-        """Where train and val end. The products are doubles, so 90 points give 62, not 63."""
-        return F.floor(n_points * self.train), F.floor(n_points * (self.train + self.val))
-
-    def split_of(self, pos: Column, n_points: Column) -> Column:
-        last_train, last_val = self.last_positions(n_points)
-        return F.when(pos <= last_train, "train").when(pos <= last_val, "val").otherwise("test")
+    def last_positions(self, n_points: str) -> tuple[str, str]:
+        """SQL for where train and val end. Products are doubles, so 90 points give 62, not 63."""
+        return f"floor({n_points} * {self.train}D)", f"floor({n_points} * {self.train + self.val}D)"
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
@@ -36,7 +33,7 @@ class Timeline:
     """Usable readings, numbered within their series by time and then value.
 
     `rows` gains `pos`, `n_points` and `split`, and `is_anomaly` if `label_windows` are given, all
-    from one shuffle. Further window functions over `groups.window` share that shuffle, and may
+    from one shuffle. Further window functions `groups.over()` share that shuffle, and may
     reach `lookback` rows back.
     """
 
@@ -47,18 +44,18 @@ class Timeline:
         shares: SplitShares = SplitShares(),
         lookback: int = 0,
     ):
-        rows, counted, maxima = usable_readings(readings), F.lit(1), {}
+        rows, counted, maxima = usable_readings(readings), "1", {}
         if label_windows is not None:
             # Interval starts have no value, so they sort ahead of the readings of their instant.
-            rows, counted = with_window_starts(rows, label_windows), F.col("_is_reading")
-            maxima = {"labelled_until": F.col("window_end")}
+            rows, counted = with_window_starts(rows, label_windows), "_is_reading"
+            maxima = {"labelled_until": "window_end"}
         self.groups = OrderedGroups.balanced(rows, SERIES, ["ts", "value"])
         rows = self.groups.running({"pos": counted}, maxima, lookback)
         if label_windows is not None:
             rows = rows.where("_is_reading = 1").select("*", is_anomaly("labelled_until"))
-        self.rows = rows.withColumnRenamed("pos_total", "n_points").withColumn(
-            "split", shares.split_of(F.col("pos"), F.col("n_points"))
-        )
+        last_train, last_val = shares.last_positions("pos_total")
+        split = f"if(pos <= {last_train}, 'train', if(pos <= {last_val}, 'val', 'test'))"
+        self.rows = with_sql(rows, n_points="pos_total", split=split)
 
     @property
     def tags(self) -> list[str]:
@@ -90,16 +87,15 @@ def split_summary(points: DataFrame) -> DataFrame:
 
 def split_pivot(readings: DataFrame, shares: SplitShares = SplitShares()) -> DataFrame:
     """Points per category and split. They follow from series lengths, so nothing is sorted."""
-    n_points = F.col("count")
-    last_train, last_val = shares.last_positions(n_points)
+    last_train, last_val = shares.last_positions("count")
     return (
         usable_readings(readings)
         .groupBy(*SERIES)
         .count()
         .groupBy("category")
         .agg(
-            F.sum(last_train).alias("n_train"),
-            F.sum(last_val - last_train).alias("n_val"),
-            F.sum(n_points - last_val).alias("n_test"),
+            F.expr(f"sum({last_train}) AS n_train"),
+            F.expr(f"sum({last_val} - {last_train}) AS n_val"),
+            F.expr(f"sum(count - {last_val}) AS n_test"),
         )
     )

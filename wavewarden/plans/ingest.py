@@ -12,6 +12,7 @@ from wavewarden.operators.readings import dedupe_readings, select_categories
 from wavewarden.operators.timeline import usable_readings
 from wavewarden.schema import POINT, SERIES, TRAINING_CATEGORIES
 from wavewarden.scratch import broadcast_if_small, materialize
+from wavewarden.session import concurrently
 from wavewarden.sources import landing
 from wavewarden.sources.stored import StoredTable, save_csv, save_parquet
 from wavewarden.sources.tables import SCHEMAS
@@ -28,6 +29,22 @@ def load_label_windows(spark: SparkSession, label_folder: str, report_folder: st
     return landing.label_windows(entries)
 
 
+def load_delivery(
+    spark: SparkSession,
+    series_folder: str,
+    label_folder: str,
+    report_folder: str,
+    categories: Sequence[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The readings and the intervals of the listed categories, each parsed once."""
+    readings, windows = concurrently(
+        spark,
+        lambda: materialize(landing.read_series_files(spark, series_folder, categories)),
+        lambda: load_label_windows(spark, label_folder, report_folder),
+    )
+    return readings, select_categories(windows, categories)
+
+
 def save_profile(readings: DataFrame, output: str) -> DataFrame:
     """Write the profile of every series as CSV to `<output>/profile`, and return it."""
     profile = materialize(series_profile(readings))
@@ -43,8 +60,7 @@ def ingest_series_folder(
     categories: Sequence[str] | None = TRAINING_CATEGORIES,
 ) -> DataFrame:
     """Replace `points`, `profile` and `labels` below `output`, and return the tagged points."""
-    readings = materialize(landing.read_series_files(spark, series_folder, categories))
-    windows = select_categories(load_label_windows(spark, label_folder, output), categories)
+    readings, windows = load_delivery(spark, series_folder, label_folder, output, categories)
     windows = save_parquet(windows, f"{output}/labels")
     points = save_parquet(tag_anomalies(readings, windows), f"{output}/points")
     save_profile(points, output)
@@ -58,9 +74,12 @@ def select_steady_categories(
 
     Returns the size of every category and whether it was selected.
     """
-    steady = materialize(steady_categories(readings).withColumn("selected", F.lit(True)))
+    steady, tagged = concurrently(
+        readings.sparkSession,
+        lambda: materialize(steady_categories(readings).withColumn("selected", F.lit(True))),
+        lambda: materialize(tag_anomalies(readings, label_windows)),
+    )
     steady = broadcast_if_small(steady)
-    tagged = materialize(tag_anomalies(readings, label_windows))
     save_parquet(tagged.join(steady, "category", "left_semi"), f"{output}/points")
     save_parquet(label_windows.join(steady, "category", "left_semi"), f"{output}/labels")
     return (

@@ -32,8 +32,7 @@ def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test precision, recall and F1 at each run's threshold."""
-    scores, thresholds = _scores_and_thresholds(spark, data_dir)
-    return evaluation.classification_metrics(scores, thresholds.drop("n_normal"))
+    return evaluation.classification_metrics(*_scores_and_thresholds(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

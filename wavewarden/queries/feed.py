@@ -8,7 +8,7 @@ from wavewarden.plans import publishing
 from wavewarden.queries.inputs import served_model_folder
 from wavewarden.scratch import materialize, scratch_folder
 from wavewarden.sources.stored import save_parquet
-from wavewarden.sources.tables import SCHEMAS, read_table, stream_table
+from wavewarden.sources.tables import read_as, read_table, stream_table
 from wavewarden.sources.topics import FolderTopic
 from wavewarden.streaming import windows
 from wavewarden.streaming.drift import ValueDriftWatch
@@ -42,7 +42,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that publishing the streamed categories leaves in a topic, decoded again."""
     topic = _empty_topic(spark)
     publishing.publish_readings(read_table(spark, data_dir, "readings"), topic)
-    records = spark.read.schema(SCHEMAS["topic_messages"]).parquet(topic.path)
+    records = read_as(spark, topic.path, "topic_messages")
     return messages.decode_messages(records).selectExpr(
         "string(msg_key) AS msg_key",
         "msg_offset AS seq",

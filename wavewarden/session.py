@@ -1,5 +1,9 @@
-"""Session settings that the library relies on."""
+"""Session settings that the library relies on, and how it uses the session's cores."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -23,3 +27,10 @@ def task_count(spark: SparkSession) -> int:
     """Partitions for a stage that is heavy per row, which Spark would size by its few bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def concurrently(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps side by side, so that each uses the cores the others leave idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

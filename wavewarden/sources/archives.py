@@ -38,7 +38,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> str:
 
     files, root = _open(uri)
     files.create_dir(root)
-    archive.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+    spread = archive.repartition(task_count(archive.sparkSession), "file_path")
+    spread.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
     return folder
 
 

@@ -10,8 +10,8 @@ from wavewarden.functions.paths import is_series_path, relative_path, series_of_
 from wavewarden.functions.times import parse_file_time
 from wavewarden.operators.readings import select_categories
 from wavewarden.operators.totals import sum_per_category
-from wavewarden.schema import LABEL_WINDOW
-from wavewarden.session import use_utc
+from wavewarden.schema import LABEL_WINDOW, SERIES
+from wavewarden.session import task_count, use_utc
 from wavewarden.sources.archives import read_skipped_files
 from wavewarden.sources.files import SharedPath
 
@@ -20,6 +20,7 @@ SERIES_FILE_SCHEMA = "timestamp string, value string"
 LABEL_DOCUMENT_SCHEMA = "map<string, array<array<string>>>"
 
 _CSV_OPTIONS = {"escape": '"'}
+_LINES_TOGETHER = 1000
 
 
 def file_catalog(files: DataFrame) -> DataFrame:
@@ -45,13 +46,22 @@ def read_series_files(
         .options(header=True, recursiveFileLookup=True, pathGlobFilter="*.csv", **_CSV_OPTIONS)
         .csv(folder)
     )
-    lines = _with_file_path(lines, folder).unionByName(_lines(read_skipped_files(spark, folder)))
-    return select_categories(_readings(lines), categories)
+    readings = _parse_fields(_with_series(_with_file_path(lines, folder)))
+    skipped = parse_series_files(read_skipped_files(spark, folder))
+    return select_categories(readings.union(skipped), categories)
 
 
 def parse_series_files(archive: DataFrame) -> DataFrame:
     """`read_series_files` for files that are held as rows of a table."""
-    return _readings(_lines(archive))
+    # Lines are spread over tasks before they are parsed, however large a single file is.
+    return _parse_fields(
+        _with_series(archive)
+        .select(*SERIES, F.posexplode(F.split("content", r"\r?\n")).alias("n", "line"))
+        .where("n > 0 AND line != ''")
+        .repartition(task_count(archive.sparkSession), *SERIES, F.expr(f"n div {_LINES_TOGETHER}"))
+        .select(*SERIES, F.from_csv("line", SERIES_FILE_SCHEMA, _CSV_OPTIONS).alias("fields"))
+        .select(*SERIES, "fields.*")
+    )
 
 
 def read_label_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,19 +116,14 @@ def _with_file_path(rows: DataFrame, folder: str) -> DataFrame:
     return rows.withColumn("file_path", relative_path(F.col("_metadata.file_path"), folder_uri))
 
 
-def _lines(archive: DataFrame) -> DataFrame:
-    return (
-        archive.select("file_path", F.posexplode(F.split("content", r"\r?\n")).alias("n", "line"))
-        .where("n > 0 AND line != ''")
-        .select("file_path", F.from_csv("line", SERIES_FILE_SCHEMA, _CSV_OPTIONS).alias("fields"))
-        .select("file_path", "fields.*")
-    )
+def _with_series(rows: DataFrame) -> DataFrame:
+    path = F.col("file_path")
+    return rows.where(is_series_path(path)).select("*", *series_of_path(path))
 
 
-def _readings(lines: DataFrame) -> DataFrame:
-    path = F.col("file_path")
-    return lines.where(is_series_path(path)).select(
-        *series_of_path(path),
+def _parse_fields(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        *SERIES,
         parse_file_time(F.col("timestamp")).alias("ts"),
         parse_decimal(F.col("value")).alias("value"),
     )

@@ -30,19 +30,27 @@ SCHEMAS = {
 }
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file or folder with the schema of the table `name`."""
+    return use_utc(spark).read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `<folder>/<name>.parquet`, which may be one file or a folder of files."""
-    return use_utc(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return read_as(spark, f"{folder}/{name}.parquet", name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
 
 
+def stream_as(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet files that arrive in a folder, with the schema of the table `name`."""
+    return use_utc(spark).readStream.schema(SCHEMAS[name]).parquet(folder)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The same table as a stream."""
     # A file stream refuses the path of a single file, but takes a glob that matches it.
-    return use_utc(spark).readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}}}.parquet")
+    return stream_as(spark, f"{folder}/{{{name}}}.parquet", name)
 
 
 def local_table(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wavewarden.scratch import scratch_folder
 from wavewarden.session import use_utc
 from wavewarden.sources.stored import save_parquet
-from wavewarden.sources.tables import SCHEMAS
+from wavewarden.sources.tables import stream_as
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class FolderTopic:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return use_utc(spark).readStream.schema(SCHEMAS["topic_messages"]).parquet(self.path)
+        return stream_as(spark, self.path, "topic_messages")
 
     def publish(self, messages: DataFrame) -> None:
         """Write the messages in the order in which they come."""
@@ -88,3 +88,11 @@ class KafkaTopic:
 
 
 Topic = FolderTopic | KafkaTopic
+
+
+def open_topic(address: str, starting_offsets: str = "latest") -> Topic:
+    """The topic at `kafka://<servers>/<name>`; any other address is a folder."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(servers, name, starting_offsets)

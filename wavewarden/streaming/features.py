@@ -166,9 +166,9 @@ class LiveScores(OrderedFeed):
 
     def emit(self, features: DataFrame, step: int) -> None:
         size = self._bundle.window_size
-        blocks, window = in_blocks(scale_by_ranges(features.join(self._ranges, SERIES)), size)
+        blocks, over = in_blocks(scale_by_ranges(features.join(self._ranges, SERIES)), size)
         sequences = (
-            blocks.select("*", frame_over(window, size))
+            blocks.selectExpr("*", frame_over(over, size))
             .where("is_new AND frame[0] IS NOT NULL")
             .selectExpr(*SERIES, "pos AS end_pos", "ts AS end_ts", "frame")
         )
