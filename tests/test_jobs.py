@@ -11,6 +11,7 @@ from wavewarden.operators.quality import EmptyTableError
 from wavewarden.plans import features, ingest, monitoring
 from wavewarden.plans.serving import log_evaluation
 from wavewarden.queries.inputs import empty_store
+from wavewarden.sources.feature_store import FeatureStore
 from wavewarden.sources.run_log import RunLog
 from wavewarden.sources.stored import StoredTable
 
@@ -25,7 +26,7 @@ def no_labels(spark):
 @pytest.fixture
 def landing(tmp_path):
     files = {
-        "series/plant/ a, \"b\" .csv": "timestamp,value\n2025-03-01 00:00:00,1\n,2\n",
+        'series/plant/ a, "b" .csv': "timestamp,value\n2025-03-01 00:00:00,1\n,2\n",
         "series/road/c.csv": "timestamp,value\n2025-03-01 00:00:00,3\n",
         "labels/one.json": '{"road/c.csv": [["2025-03-01 00:00:00", "2025-03-01 01:00:00"]]}',
     }
@@ -58,6 +59,8 @@ def test_building_again_gives_the_same_tables(spark, landing):
         assert features.files_to_feature_store(store, *landing, None) == 1
         named = [spark.table(t.name) for t in (store.raw_series, store.features, store.scalers)]
         assert [rows.count() for rows in (*named, store.export.read())] == [2, 2, 14, 2]
+    reopened = FeatureStore(spark.newSession(), store.location)
+    assert tuples(reopened.sql("SELECT sum(is_anomaly) FROM features")) == [(1,)]
 
 
 def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, no_labels):
@@ -74,7 +77,7 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, no_labels):
     for _ in range(2):
         touched = features.refresh_feature_store(store, table(spark, "readings", points), labels)
         assert tuples(touched, "series_name") == [("a",), ("b",), ("new",)]
-        assert_same(spark.table(store.features.name).drop("bucket"), rebuilt.scaled())
+        assert_same(spark.table(store.features.name).drop("scaler", "bucket"), rebuilt.scaled())
         assert_same(store.scalers.read().drop("bucket"), rebuilt.scalers())
         assert store.label_windows.read().count() == 1
     assert before & set(store.features.read().inputFiles())
@@ -97,7 +100,8 @@ def test_a_merge_that_stops_while_swapping_partitions_loses_nothing(spark, tmp_p
     expected = [(1, "kept"), (4, "kept"), (9, "inserted"), (20, "updated"), (30, "updated")]
     assert tuples(store.outcomes("monday"), "value", "outcome") == expected
     store.merge(delivered, "tuesday")
-    assert tuples(store.outcomes("tuesday"), "value", "outcome") == [(v, "kept") for v, _ in expected]
+    all_kept = [(value, "kept") for value, _ in expected]
+    assert tuples(store.outcomes("tuesday"), "value", "outcome") == all_kept
 
 
 def test_monitoring_keeps_one_verdict_and_alert_per_date(spark, no_labels, tmp_path):
@@ -106,7 +110,8 @@ def test_monitoring_keeps_one_verdict_and_alert_per_date(spark, no_labels, tmp_p
         features.replace_features(store, table(spark, "readings", series("a", values)), no_labels)
         monitoring.monitor_drift(store, str(tmp_path), TODAY)
         audit = spark.read.parquet(f"{tmp_path}/audit")
-        assert tuples(audit, "run_date", "n_feature_rows", "retrain") == [(TODAY, 100, n_alerts > 0)]
+        verdicts = tuples(audit, "run_date", "n_feature_rows", "retrain")
+        assert verdicts == [(TODAY, 100, n_alerts > 0)]
         assert spark.read.parquet(f"{tmp_path}/alerts").count() == n_alerts
         assert spark.read.parquet(f"{tmp_path}/reports/{TODAY}/histograms").count() == 140
 

@@ -73,7 +73,7 @@ def test_published_messages(spark, medium_data):
 def test_a_folder_gets_each_key_in_order(spark, tmp_path, tiny_segments):
     readings = table(spark, "readings", series("long", range(500))[::-1] + series("short", [1]))
     assert publish_readings(readings, FolderTopic(str(tmp_path)), ["plant"]) == 501
-    written = [row for part in sorted(tmp_path.glob("part-*")) for row in pq.read_table(part).to_pylist()]
+    written = pq.read_table(sorted(tmp_path.glob("part-*"))).to_pylist()
     offsets = [row["msg_offset"] for row in written if row["msg_key"] == b"long"]
     assert offsets == list(range(1, 501))
 

@@ -13,7 +13,7 @@ from wavewarden.queries.profiling_sql import SAMPLING_GAPS_SQL
 
 def test_the_sampling_interval_is_the_median_gap(spark):
     made = [("plant", "a", minute(at), 1.005) for at in (0, 5, 10, 20, 40)]
-    made += [("plant", "overnight", minute(23 * 60), 1e300), ("plant", "overnight", minute(1500), 0.0)]
+    made += [("plant", "overnight", minute(60 * hour), x) for hour, x in ((23, 1e300), (25, 0.0))]
     made += [("plant", "timeless", None, math.nan)]
     found = profile.series_profile(table(spark, "readings", made))
     assert tuples(found, "series_name", "duration_days", "sampling_seconds", "value_max") == [

@@ -71,6 +71,11 @@ def test_equal_frames_get_exactly_equal_errors(spark, served):
     assert score_frames(union_series(*sizes), served).distinct().count() == 1
 
 
+def test_a_huge_cell_gives_a_huge_but_finite_error(spark, served):
+    frames = table(spark, "frame array<array<double>>", [([[1e40, -1e40] + [0.0] * 5] * 12,)])
+    assert tuples(score_frames(frames, served)) == [pytest.approx((2e80 / 7, 1))]
+
+
 def test_saving_again_replaces_a_bundle(spark, tmp_path):
     for bundle in (small_bundle(seed=1), small_bundle(0.1 + 0.2, seed=2)):
         bundle.save(spark, str(tmp_path))
@@ -89,7 +94,7 @@ def test_loading_fails_if_the_weights_do_not_fit(spark, tmp_path):
 
 
 def test_validation_counts_each_kind_of_fault(spark):
-    tensors = {name: [shape, weights] for name, shape, weights in tuples(small_bundle().tensor_table())}
+    tensors = {name: rest for name, *rest in tuples(small_bundle().tensor_table())}
     tensors["Output_layer.bias"] = tensors.pop("output_layer.bias")
     tensors["output_layer.weight"][0].reverse()
     tensors["encoder.bias_ih_l0"][1].pop()

@@ -12,7 +12,10 @@ from tests.support import assert_same, duck, minute, records, series, table, tup
 from wavewarden.operators.features import SeriesFeatures
 from wavewarden.plans.publishing import replay_readings
 from wavewarden.queries import feed as queries
-from wavewarden.queries.feed_sql import STREAM_STATS_RESTART_SQL
+from wavewarden.queries.features_sql import FIT_SERIES_SCALERS_SQL
+from wavewarden.queries.feed_sql import STREAM_ROLLING_FEATURES_SQL, STREAM_STATS_RESTART_SQL
+from wavewarden.queries.inputs import served_model
+from wavewarden.queries.inputs_sql import one_row_per_feature
 from wavewarden.schema import FEATURES
 from wavewarden.sources.stored import save_parquet
 from wavewarden.sources.tables import stream_as
@@ -157,6 +160,25 @@ def test_live_scores_of_a_long_series_survive_a_replay(spark, tmp_path, tiny_seg
     assert tuples(job.rejects.read(), "reason") == [("no_scaler",)] * 2
 
 
+def test_scores_of_the_recorded_feed(spark, small_data):
+    expected = duck(small_data).sql(f"""
+        WITH steps AS (
+            SELECT category, series_name, pos, ts,
+                   list((x - feature_min) / coalesce(nullif(feature_max - feature_min, 0), 1)
+                        ORDER BY list_position({FEATURES}, feature)) AS step
+            FROM {one_row_per_feature(f"({STREAM_ROLLING_FEATURES_SQL})")}
+            JOIN ({FIT_SERIES_SCALERS_SQL}) USING (category, series_name, feature)
+            GROUP BY ALL HAVING count(feature_min) = 7)
+        SELECT category, series_name, pos AS end_pos, ts AS end_ts,
+               list(step) OVER (PARTITION BY category, series_name ORDER BY pos ROWS 11 PRECEDING)
+        FROM steps QUALIFY pos >= 12""")
+    expected, bundle = expected.to_arrow_table(), served_model(spark, small_data)
+    errors = plain_network.errors(bundle, expected[4].to_pylist())
+    expected = expected.set_column(4, "error", [errors])
+    expected = expected.append_column("is_anomaly", [errors > bundle.threshold])
+    assert_same(queries.stream_score_messages(spark, small_data), expected, relative=1e-5)
+
+
 def test_a_request_counts_once_across_restarts(spark, tmp_path, output, checkpoint):
     model, folder = str(tmp_path / "model"), str(tmp_path / "requests")
     small_bundle(threshold=0.0).save(spark, model)

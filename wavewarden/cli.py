@@ -96,6 +96,12 @@ def refresh_store(spark, series: str, labels: str, store: str):
     features.export_features(target)
 
 
+@command
+def query_store(spark, store: str, sql: str):
+    """Show the result of SQL on the tables raw_series, label_windows, features and scalers."""
+    FeatureStore(spark, store).sql(sql).show(truncate=False)
+
+
 @command
 def train(spark, store: str, models: str, settings: TrainingSettings):
     """Train a model, evaluate it, and serve it with its best-F1 threshold."""
@@ -235,7 +241,8 @@ def stream_scores(
     flush: bool = False,
 ):
     """Detect anomalies on the feed."""
-    _run_ordered(spark, LiveScores(spark, model, scalers, output, checkpoint), topic, trigger, flush)
+    job = LiveScores(spark, model, scalers, output, checkpoint)
+    _run_ordered(spark, job, topic, trigger, flush)
 
 
 @command
@@ -297,9 +304,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def _call(function: Callable, options: dict):
-    return function(
-        *[
-            _call(TrainingSettings, options) if given.annotation is TrainingSettings else options[name]
-            for name, given in inspect.signature(function).parameters.items()
-        ]
-    )
+    parameters = inspect.signature(function).parameters
+    if "settings" in parameters:
+        options = options | {"settings": _call(TrainingSettings, options)}
+    return function(**{name: options[name] for name in parameters})

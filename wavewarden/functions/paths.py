@@ -5,24 +5,40 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SERIES_PATH = r"^([^/]+)/([^/]*)\.csv\z"
 
+def is_series_path(path: str) -> Column:
+    one_slash = f"contains({path}, '/') AND substring_index({path}, '/', 2) = {path}"
+    return F.expr(f"{one_slash} AND NOT startswith({path}, '/') AND endswith({path}, '.csv')")
 
-def is_series_path(path: Column) -> Column:
-    return path.rlike(_SERIES_PATH)
 
-
-def series_of_path(path: Column) -> list[Column]:
-    """The `category` and `series_name` columns that a relative path stands for."""
+def series_of_path(path: str) -> list[Column]:
+    """The `category` and `series_name` columns that a series path stands for."""
+    filename = f"substring_index({path}, '/', -1)"
     return [
-        F.regexp_extract(path, _SERIES_PATH, 1).alias("category"),
-        F.regexp_extract(path, _SERIES_PATH, 2).alias("series_name"),
+        F.expr(f"substring_index({path}, '/', 1) AS category"),
+        F.expr(f"left({filename}, length({filename}) - length('.csv')) AS series_name"),
     ]
 
 
-def relative_path(uri: Column, folder_uri: str) -> Column:
+def relative_path(uri: str, folder_uri: str) -> Column:
     """The verbatim path below a folder, from the percent-encoded URI that Spark's readers give."""
+    return _decoded(F.regexp_replace(uri, f"{_folder_pattern(folder_uri)}/", ""))
+
+
+def lies_at_depth(uri: str, folder_uri: str, depth: int) -> Column:
+    return F.col(uri).rlike(f"{_folder_pattern(folder_uri)}(?:/[^/]++){{{depth}}}$")
+
+
+def last_names(uri: str, depth: int) -> Column:
+    """`relative_path` for a file that `lies_at_depth`, at a fraction of the cost."""
+    return _decoded(F.substring_index(uri, "/", -depth))
+
+
+def _folder_pattern(folder_uri: str) -> str:
     depth = urlsplit(folder_uri).path.rstrip("/").count("/")
-    encoded = F.regexp_replace(uri, f"^[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", "")
+    return f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}"
+
+
+def _decoded(encoded: Column) -> Column:
     # `url_decode` follows the rules for forms, in which a plus sign means a space.
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

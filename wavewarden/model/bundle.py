@@ -109,12 +109,13 @@ def validate_bundles(configs: DataFrame, weights: DataFrame) -> DataFrame:
         (side || '.bias_ih_l' || depth, array(4 * hidden_size)),
         (side || '.bias_hh_l' || depth, array(4 * hidden_size)))"""
     depths = "filter(sequence(0, n_layers), depth -> depth BETWEEN 0 AND n_layers - 1)"
-    layers = f"transform(array('encoder', 'decoder'), side -> transform({depths}, depth -> {layer}))"
+    sides = "array('encoder', 'decoder')"
+    layers = f"transform({sides}, side -> transform({depths}, depth -> {layer}))"
     output = """array(('output_layer.weight', array(n_features, hidden_size)),
                       ('output_layer.bias', array(n_features)))"""
     expected = configs.selectExpr(
         "run_id", f"inline(flatten(flatten({layers})) || {output}) AS (tensor_name, due_shape)"
-    ).withColumn("due_size", F.expr("aggregate(due_shape, 1L, (size, side) -> size * side)"))
+    ).withColumn("due_size", F.expr("aggregate(due_shape, 1L, (size, extent) -> size * extent)"))
     found = weights.selectExpr(
         "run_id",
         "tensor_name",

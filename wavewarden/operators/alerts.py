@@ -77,13 +77,14 @@ def incident_detection_delay(flagged: DataFrame, label_windows: DataFrame) -> Da
 
 def top_anomalous_series(scores: DataFrame, k: int = 10) -> DataFrame:
     """The `k` series with the highest peak error in each run and category."""
-    peak = "max_by(struct(error, end_ts, label), struct(error, -unix_micros(end_ts), label))"
+    peak = """max_by(struct(error AS peak_error, end_ts AS peak_ts, label),
+                     struct(error, -unix_micros(end_ts), label))"""
     ranking = Window.partitionBy("run_id", "category").orderBy(F.desc("peak_error"), "series_name")
     return (
         scores.where(is_finite("error"))
         .groupBy(*_RUN_SERIES)
         .agg(F.expr(peak).alias("peak"))
-        .selectExpr(*_RUN_SERIES, "peak.error AS peak_error", "peak.end_ts AS peak_ts", "peak.label")
+        .select(*_RUN_SERIES, "peak.*")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= k)
         .select("run_id", "category", "place", "series_name", "peak_error", "peak_ts", "label")

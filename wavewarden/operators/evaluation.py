@@ -86,21 +86,18 @@ def percentile_threshold(
 
 def flag_anomalies(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Flag test sequences by their run's threshold; rounding comes after the comparison."""
-    return (
-        _with_threshold(curves.tally(select_split(scores, "test")), thresholds)
-        .selectExpr(
-            *RUN,
-            *SERIES,
-            "end_ts",
-            "round(error, 8) AS reconstruction_error",
-            "round(threshold, 8) AS threshold",
-            "int(error > threshold) AS is_anomaly",
-        )
+    return _with_threshold(curves.tally(select_split(scores, "test")), thresholds).selectExpr(
+        *RUN,
+        *SERIES,
+        "end_ts",
+        "round(error, 8) AS reconstruction_error",
+        "round(threshold, 8) AS threshold",
+        "int(error > threshold) AS is_anomaly",
     )
 
 
 def classification_metrics(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Each row of `thresholds` with the outcomes, precision, recall and F1 that it gives on test."""
+    """Each row of `thresholds` with the outcomes, precision, recall and F1 it gives on test."""
     test = curves.tally(select_split(scores, "test"))
     return curves.metrics_at(thresholds.drop("n_normal"), test, RUN).drop("n")
 

@@ -9,9 +9,12 @@ from wavewarden.operators.timeline import SplitShares, Timeline
 from wavewarden.operators.totals import feature_names
 from wavewarden.schema import FEATURES, SERIES, WINDOW_SIZE
 
+LAGS = (1, 2)
+
 # Added to the deviation, so that a flat stretch has a z-score of 0 instead of none.
 _ZSCORE_EPSILON = 1e-8
-LAGS = (1, 2)
+_RANGE = "struct('{0}' AS feature, {0}_min AS feature_min, {0}_max AS feature_max)"
+_SCALER = f"array({', '.join(map(_RANGE.format, FEATURES))})"
 
 
 class SeriesFeatures:
@@ -38,15 +41,23 @@ class SeriesFeatures:
 
     def scalers(self, fit_split: str | None = None) -> DataFrame:
         """`feature_min` and `feature_max` per series and feature, over one split or over all."""
-        ranges = [F.expr(f"{sql} AS {name}") for name, sql in _range_aggregates(fit_split).items()]
-        cells = ", ".join(f"'{name}', {name}_min, {name}_max" for name in FEATURES)
-        unpivoted = f"stack({len(FEATURES)}, {cells}) AS (feature, feature_min, feature_max)"
-        return self.rows.groupBy(*SERIES).agg(*ranges).selectExpr(*SERIES, unpivoted)
+        ranges = [F.expr(f"{sql} AS {name}") for name, sql in _ranges(fit_split).items()]
+        return self.rows.groupBy(*SERIES).agg(*ranges).selectExpr(*SERIES, f"inline({_SCALER})")
 
     def scaled(self, fit_split: str | None = None) -> DataFrame:
         """The feature table. With `fit_split="train"`, nothing leaks from val or test."""
-        ranged = self._groups.with_aggregates(self.rows, _range_aggregates(fit_split))
-        return scale_by_ranges(ranged).select(*SERIES, "pos", "ts", *FEATURES, *self._tags)
+        return self.scaled_with_scaler(fit_split).drop("scaler")
+
+    def scaled_with_scaler(self, fit_split: str | None = None) -> DataFrame:
+        """`scaled`, with each series' `scaler` on its first row, so one pass stores them both."""
+        rows = scale_by_ranges(self._groups.with_aggregates(self.rows, _ranges(fit_split)))
+        scaler = f"if(pos = 1, {_SCALER}, NULL) AS scaler"
+        return rows.selectExpr(*SERIES, "pos", "ts", *FEATURES, *self._tags, scaler)
+
+
+def scalers_of(features: DataFrame) -> DataFrame:
+    """The rows of `SeriesFeatures.scalers`, from features that carry their `scaler`."""
+    return features.selectExpr(*SERIES, "inline(scaler)")
 
 
 def series_ranges(scalers: DataFrame) -> DataFrame:
@@ -115,7 +126,7 @@ def _with_features(rows: DataFrame, over: str, size: int) -> DataFrame:
     return rows.drop(*earlier, *moments)
 
 
-def _range_aggregates(fit_split: str | None) -> dict[str, str]:
+def _ranges(fit_split: str | None) -> dict[str, str]:
     aggregates = {}
     for name in FEATURES:
         fitted = f"if(split = '{fit_split}', {name}, NULL)" if fit_split else name

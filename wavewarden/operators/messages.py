@@ -35,8 +35,9 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
     A bad field is null by itself; a payload that is not one whole JSON object nulls all four.
     """
+    text = F.try_validate_utf8(F.col("payload").cast("string"))
     # Inside brackets, text after the object is an error; by itself the parser would ignore it.
-    bracketed = F.concat(F.lit("["), F.try_validate_utf8(F.col("payload").cast("string")), F.lit("]"))
+    bracketed = F.concat(F.lit("["), text, F.lit("]"))
     objects = F.from_json(
         bracketed, f"array<struct<{MESSAGE_SCHEMA}>>", {"allowSingleQuotes": "false"}
     )
@@ -94,9 +95,9 @@ def lateness_audit(messages: DataFrame, lateness_minutes: int = LATENESS_MINUTES
 
     `n_late` exceed the allowed lateness; `n_lost` are so late that their last window had closed.
     """
-    slide = SLIDE_MINUTES * MICROS_PER_MINUTE
+    last_start = f"unix_micros(ts) - pmod(unix_micros(ts), {SLIDE_MINUTES * MICROS_PER_MINUTE})"
     closes_after = (WINDOW_MINUTES + lateness_minutes) * MICROS_PER_MINUTE
-    lost = f"unix_micros(ts) - pmod(unix_micros(ts), {slide}) + {closes_after} <= unix_micros(front)"
+    lost = f"{last_start} + {closes_after} <= unix_micros(front)"
     return (
         OrderedGroups.balanced(messages.where("ts IS NOT NULL"), [], ["msg_offset"])
         .running(maxima={"front": "ts"})

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavewarden.functions.columns import with_sql
-from wavewarden.scratch import materialize
+from wavewarden.scratch import broadcast_if_small, materialize
 from wavewarden.session import task_count
 
 SEGMENT_ROWS_SETTING = "spark.wavewarden.segmentRows"
@@ -65,13 +65,12 @@ class OrderedGroups:
             rows, like = (t and with_sql(t, _all=f"hash({order[0]}) & 0") for t in (rows, like))
             return cls.balanced(rows, ["_all"], order, like)
 
-        spark = rows.sparkSession
-        segment_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS)))
+        segment_rows = _segment_rows(rows)
         sample = (like or rows).sample(1 / segment_rows, seed=1)
         sizes = sample.groupBy(*keys).count()
         longest, n_sampled = (n or 1 for n in sizes.selectExpr("max(count)", "sum(count)").first())
         tasks = max(
-            min(task_count(spark), 2 ** n_sampled.bit_length() // 2),
+            min(task_count(rows.sparkSession), 2 ** n_sampled.bit_length() // 2),
             math.ceil(n_sampled * segment_rows / _MAX_TASK_ROWS),
         )
         if longest < _LONG_GROUP_SEGMENTS:
@@ -132,6 +131,9 @@ class OrderedGroups:
             columns[name] += f" + coalesce(_before_{name}, 0)"
             columns[f"{name}_total"] = f"coalesce(_total_{name}, {columns[f'{name}_total']})"
         segments = _segment_table(self.cut_rows, sums, maxima, lookback)
+        if lookback:
+            # Frames tend to feed several branches of a plan, which should share one pass for this.
+            segments = materialize(segments)
         rows = self.rows.join(F.broadcast(segments), ["_group", "_segment"], "left")
         spent = set(segments.columns) - {"_part", "_borrowed"}
         return with_sql(self._shuffled(rows), **columns).drop(*spent)
@@ -162,11 +164,14 @@ class OrderedGroups:
 
     @property
     def _partition_by(self) -> str:
-        return f"PARTITION BY {', '.join(self._partition)}"
+        return f"PARTITION BY _hash, {', '.join(self._partition)}"
 
     def _shuffled(self, rows: DataFrame) -> DataFrame:
-        # Narrow rows compress so well that Spark, going by bytes, would use too few tasks.
-        return rows if self.tasks is None else rows.repartition(self.tasks, *self._partition)
+        if self.tasks is not None:
+            # Narrow rows compress so well that Spark, going by bytes, would use too few tasks.
+            rows = rows.repartition(self.tasks, *self._partition)
+        # A sort that leads with a number tells groups apart without reading their names.
+        return with_sql(rows, _hash=f"xxhash64({', '.join(self._partition)})")
 
 
 def number_rows(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
@@ -175,6 +180,16 @@ def number_rows(rows: DataFrame, keys: list[str], order: list[str], name: str) -
     return numbered.select(*rows.columns, name)
 
 
+def short_and_long_groups(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit in a task's memory, and those of the other groups if any."""
+    most_rows = _LONG_GROUP_SEGMENTS * _segment_rows(rows)
+    long_keys = materialize(rows.groupBy(*keys).count().where(f"count > {most_rows}"))
+    if long_keys.isEmpty():
+        return rows, None
+    long_keys = broadcast_if_small(long_keys)
+    return rows.join(long_keys, keys, "left_anti"), rows.join(long_keys, keys, "left_semi")
+
+
 def count_below(rows: DataFrame, array: str, value: str, longest: int, name: str) -> DataFrame:
     """Add column `name`: how many elements of the sorted `array` are less than `value`.
 
@@ -188,6 +203,10 @@ def count_below(rows: DataFrame, array: str, value: str, longest: int, name: str
     return rows
 
 
+def _segment_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS)))
+
+
 def _cut_points(sample: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Per long group: an id, its sorted cut points, and how often the most common one was drawn."""
     return materialize(

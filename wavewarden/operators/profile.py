@@ -35,6 +35,7 @@ def series_profile(readings: DataFrame) -> DataFrame:
             F.count("value").alias("n_values"),
         )
     )
+    mean = "if(min(low) = max(high), min(low), try_divide(sum(value_sum), sum(n_values)))"
     return (
         _ranked_gaps(per_gap)
         .groupBy(*SERIES)
@@ -46,9 +47,7 @@ def series_profile(readings: DataFrame) -> DataFrame:
             _median_gap(),
             round_half_up(F.min("low"), 2).alias("value_min"),
             round_half_up(F.max("high"), 2).alias("value_max"),
-            round_half_up(F.try_divide(F.sum("value_sum"), F.sum("n_values")), 2).alias(
-                "value_mean"
-            ),
+            round_half_up(F.expr(mean), 2).alias("value_mean"),
         )
     )
 

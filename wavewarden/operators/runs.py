@@ -12,6 +12,21 @@ _SUMMARIES = ("threshold", "test_f1", "test_roc_auc")
 _SETTINGS = {"hidden_size": parse_whole, "n_layers": parse_whole, "lr": parse_decimal}
 
 
+def loss_curves(run_metrics: DataFrame) -> DataFrame:
+    """Both losses per run and epoch, and whether the epoch `improved` on all before it."""
+    epochs = (
+        _latest_per_step(run_metrics)
+        .selectExpr("run_id", "step", *[f"{name}.metric_value AS {name}" for name in _LOSSES])
+        .dropna("all", subset=_LOSSES)
+    )
+    improved = "val_loss IS NOT NULL AND (val_loss < -best) IS NOT FALSE AS improved"
+    return (
+        OrderedGroups.balanced(epochs, ["run_id"], ["step"], like=run_metrics)
+        .running(maxima={"best": "-val_loss"})
+        .selectExpr("run_id", "step AS epoch", *_LOSSES, improved)
+    )
+
+
 def best_epochs(run_metrics: DataFrame) -> DataFrame:
     """The epoch with the lowest validation loss in each run; the earliest on ties."""
     return (
@@ -41,9 +56,9 @@ def compare_runs(run_params: DataFrame, run_metrics: DataFrame) -> DataFrame:
     return runs.join(ranks, "best_val_loss", "left").select(*runs.columns, "loss_rank")
 
 
-def _run_summaries(run_metrics: DataFrame) -> DataFrame:
+def _latest_per_step(run_metrics: DataFrame) -> DataFrame:
     entry = F.when(is_finite("metric_value"), F.struct("logged_at", "metric_value"))
-    per_step = (
+    return (
         run_metrics.withColumn("logged", entry)
         .groupBy("run_id", "step")
         .agg(
@@ -53,12 +68,16 @@ def _run_summaries(run_metrics: DataFrame) -> DataFrame:
             ]
         )
     )
+
+
+def _run_summaries(run_metrics: DataFrame) -> DataFrame:
     epoch = """struct(
         val_loss.metric_value AS best_val_loss,
         step AS best_epoch,
         train_loss.metric_value AS train_loss)"""
     return (
-        per_step.groupBy("run_id")
+        _latest_per_step(run_metrics)
+        .groupBy("run_id")
         .agg(
             F.count("val_loss").alias("n_epochs"),
             F.expr(f"min(if(val_loss IS NULL, NULL, {epoch})) AS best"),

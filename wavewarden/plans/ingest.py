@@ -90,7 +90,8 @@ def select_steady_categories(
             F.sum("is_anomaly").alias("n_anomalies"),
         )
         .join(steady, "category", "left")
-        .selectExpr("category", "selected IS TRUE AS selected", "n_series", "n_points", "n_anomalies")
+        .select("category", "selected", "n_series", "n_points", "n_anomalies")
+        .fillna({"selected": False})
     )
 
 
@@ -115,22 +116,20 @@ class ReadingStore:
             dedupe_readings(usable_readings(points)).withColumnRenamed("value", "delivered")
         )
         days = broadcast_if_small(delivered.selectExpr("to_date(ts) AS day").distinct())
-        kept = "delivered IS NULL OR delivered = value"
+        kept = F.expr("delivered IS NULL OR delivered = value")
+        change = F.expr("if(day IS NULL, 'inserted', 'updated')")
 
         def upsert(stored: DataFrame) -> DataFrame:
             return _by_day(
                 stored.join(days, "day", "left_semi")
                 .join(delivered, [*SERIES, "ts"], "full")
-                .selectExpr(
+                .select(
                     *SERIES,
                     "ts",
-                    "coalesce(delivered, value) AS value",
-                    "delivery",
-                    f"if({kept}, change, if(day IS NULL, 'inserted', 'updated')) AS change",
-                    f"{kept} AS kept",
+                    F.coalesce("delivered", "value").alias("value"),
+                    F.when(kept, F.col("delivery")).otherwise(delivery).alias("delivery"),
+                    F.when(kept, F.col("change")).otherwise(change).alias("change"),
                 )
-                .withColumn("delivery", F.when(F.col("kept"), F.col("delivery")).otherwise(delivery))
-                .drop("kept")
             )
 
         self.table.rewrite_partitions(upsert)

@@ -91,6 +91,11 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.approx_roc_auc(_scores(spark, data_dir))
 
 
+def loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train and validation loss of each logged run, epoch by epoch."""
+    return runs.loss_curves(read_table(spark, data_dir, "run_metrics"))
+
+
 def best_epoch_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The epoch with the lowest validation loss in each logged run."""
     return runs.best_epochs(read_table(spark, data_dir, "run_metrics"))

@@ -144,10 +144,24 @@ FROM (SELECT DISTINCT ON (run_id, {SERIES}) * FROM {_TEST}
       ORDER BY run_id, {SERIES}, error DESC, end_ts, label DESC)
 QUALIFY place <= 10"""
 
-BEST_EPOCH_PER_RUN_SQL = """
-WITH latest AS (
+_CURRENT_METRICS = """(
     SELECT DISTINCT ON (run_id, metric_name, step) * FROM run_metrics WHERE isfinite(metric_value)
-    ORDER BY run_id, metric_name, step, logged_at DESC, metric_value DESC),
+    ORDER BY run_id, metric_name, step, logged_at DESC, metric_value DESC)"""
+
+LOSS_CURVES_SQL = f"""
+WITH epochs AS (
+    SELECT run_id, step AS epoch,
+           max(metric_value) FILTER (metric_name = 'train_loss') AS train_loss,
+           max(metric_value) FILTER (metric_name = 'val_loss') AS val_loss
+    FROM {_CURRENT_METRICS} WHERE metric_name IN ('train_loss', 'val_loss') GROUP BY ALL)
+SELECT *, val_loss IS NOT NULL AND NOT EXISTS (
+              SELECT 1 FROM epochs earlier
+              WHERE earlier.run_id = e.run_id AND earlier.epoch < e.epoch
+                AND earlier.val_loss <= e.val_loss) AS improved
+FROM epochs e"""
+
+BEST_EPOCH_PER_RUN_SQL = f"""
+WITH latest AS {_CURRENT_METRICS},
 best AS (
     SELECT run_id, count(*) AS n_epochs, first(step ORDER BY metric_value, step) AS best_epoch,
            min(metric_value) AS best_val_loss

@@ -10,6 +10,7 @@ from wavewarden.plans.features import replace_features
 from wavewarden.scratch import scratch_folder
 from wavewarden.sources.archives import unpack_archive
 from wavewarden.sources.feature_store import FeatureStore
+from wavewarden.sources.files import SharedPath
 from wavewarden.sources.tables import read_table, read_tables
 
 
@@ -25,12 +26,16 @@ def untagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return SeriesFeatures(read_table(spark, data_dir, "readings")).scaled()
 
 
-def scratch_database() -> str:
-    return f"scratch_{uuid.uuid4().hex}"
+def scratch_database(spark: SparkSession) -> str:
+    """A new database, so that the tables of a query replace nobody else's."""
+    name = f"scratch_{uuid.uuid4().hex}"
+    folder = SharedPath(spark, scratch_folder(spark, "database"))
+    spark.sql("CREATE DATABASE IDENTIFIER(?) LOCATION ?", [name, folder.qualified])
+    return name
 
 
 def empty_store(spark: SparkSession) -> FeatureStore:
-    return FeatureStore(spark, scratch_folder(spark, "store"), scratch_database())
+    return FeatureStore(spark, scratch_folder(spark, "store"), scratch_database(spark))
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> FeatureStore:

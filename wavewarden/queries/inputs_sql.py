@@ -50,7 +50,8 @@ def scaled(readings: str = "readings", fitted_on: str = "true") -> str:
 
 
 def one_row_per_feature(features: str) -> str:
-    return f"(SELECT * FROM {features} UNPIVOT INCLUDE NULLS (x FOR feature IN ({FEATURE_COLUMNS})))"
+    return f"""(
+    SELECT * FROM {features} UNPIVOT INCLUDE NULLS (x FOR feature IN ({FEATURE_COLUMNS})))"""
 
 
 def distances(samples: str, keys: str) -> str:

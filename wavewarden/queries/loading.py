@@ -50,7 +50,7 @@ def ingest_series_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and time range of each category, answered from a named table of the readings."""
-    name = f"{scratch_database()}.readings"
+    name = f"{scratch_database(spark)}.readings"
     table = StoredTable(spark, scratch_folder(spark, "readings"), SCHEMAS["readings"], name=name)
     table.replace(read_table(spark, data_dir, "readings"))
     return profile.category_overview(spark.table(name))

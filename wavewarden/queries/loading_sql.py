@@ -4,7 +4,9 @@ from wavewarden.queries.inputs_sql import SERIES, tagged
 from wavewarden.schema import TRAINING_CATEGORIES
 
 _IS_SERIES_PATH = r"regexp_full_match(path, '[^/]+/[^/]*\.csv')"
-_SERIES_OF_PATH = "split_part(path, '/', 1) AS category, split_part(path, '/', 2)[:-5] AS series_name"
+_SERIES_OF_PATH = (
+    "split_part(path, '/', 1) AS category, split_part(path, '/', 2)[:-5] AS series_name"
+)
 _TIME = r"'^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?$'"
 _NUMBER = r"'^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'"
 
@@ -50,7 +52,8 @@ SELECT file_path, path AS series_path, pair,
 FROM {_LABEL_PAIRS}
 WHERE NOT {_IS_SERIES_PATH} OR window_start IS NULL OR window_end IS NULL
 UNION ALL
-SELECT file_path, NULL, NULL, 'unreadable_document' FROM {_LABEL_DOCUMENTS} WHERE document IS NULL"""
+SELECT file_path, NULL, NULL, 'unreadable_document'
+FROM {_LABEL_DOCUMENTS} WHERE document IS NULL"""
 
 INGEST_SERIES_FOLDER_SQL = f"""
 SELECT * FROM {tagged(f"({READ_SERIES_FILES_SQL})", f"({READ_LABEL_FILES_SQL})")}

@@ -32,7 +32,8 @@ FROM readings WHERE ts IS NOT NULL"""
 SAMPLING_CONSISTENCY_SQL = f"""
 WITH times AS (SELECT DISTINCT {SERIES}, ts FROM readings WHERE ts IS NOT NULL),
 intervals AS (
-    SELECT {SERIES}, median(gap) / 1e6 AS gap FROM (SELECT *, {_GAP} AS gap FROM times) GROUP BY ALL)
+    SELECT {SERIES}, median(gap) / 1e6 AS gap
+    FROM (SELECT *, {_GAP} AS gap FROM times) GROUP BY ALL)
 SELECT category, arg_min(gap, series_name) AS sampling_seconds,
        count(DISTINCT gap) AS n_unique_rates
 FROM intervals GROUP BY category"""
@@ -95,7 +96,8 @@ FROM (SELECT category, count(*) AS n_points,
       FROM {tagged()} GROUP BY ROLLUP (category))"""
 
 _REPRESENTATIVES = f"""(
-    SELECT DISTINCT ON (category) {SERIES} FROM {timeline()} ORDER BY category, n DESC, series_name)"""
+    SELECT DISTINCT ON (category) {SERIES} FROM {timeline()}
+    ORDER BY category, n DESC, series_name)"""
 
 REPRESENTATIVE_SERIES_SQL = f"""
 SELECT {SERIES}, pos, ts, value FROM {timeline()} SEMI JOIN {_REPRESENTATIVES} USING ({SERIES})"""

@@ -15,8 +15,6 @@ FEATURES = [
     "lag_2",
 ]
 
-SPLITS = ["train", "val", "test"]
-
 # Rows in a rolling frame and in a model sequence: one hour of five-minute readings.
 WINDOW_SIZE = 12
 

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavewarden.session import is_local
+from wavewarden.sources.files import SharedPath
+
 BROADCAST_ROWS = 500_000
 
 
@@ -19,9 +22,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for plans that read them several times."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    folder = SharedPath(spark, _shared_folder(spark)).qualified
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
@@ -43,11 +47,10 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _local_folder().name
 

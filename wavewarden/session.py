@@ -6,27 +6,41 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs build many small plans; these two save recording call sites and recompiling code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def create_session(app_name: str = "wavewarden") -> SparkSession:
+
+def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session for running jobs; master, memory and partition counts come from spark-submit."""
-    return use_utc(
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName("wavewarden").config(map=_SETTINGS | (settings or {}))
+    return prepare(builder.getOrCreate())
+
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Make times without a zone, calendar days and clock hours mean UTC in this session.
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Make times without a zone, calendar days and clock hours mean UTC in this session."""
+    On a single machine, shuffles also default to a partition per core: streams keep a state store
+    for each of Spark's usual 200, and never merge them.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(_PARTITIONS, None) is None and is_local(spark):
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage that is heavy per row, which Spark would size by its few bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, *steps: Callable) -> list:

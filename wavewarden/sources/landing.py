@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavewarden.functions.numbers import parse_decimal
-from wavewarden.functions.paths import is_series_path, relative_path, series_of_path
+from wavewarden.functions.paths import (
+    is_series_path,
+    last_names,
+    lies_at_depth,
+    relative_path,
+    series_of_path,
+)
 from wavewarden.functions.times import parse_file_time
 from wavewarden.operators.readings import select_categories
 from wavewarden.operators.totals import sum_per_category
 from wavewarden.schema import LABEL_WINDOW, SERIES
-from wavewarden.session import task_count, use_utc
+from wavewarden.session import prepare, task_count
 from wavewarden.sources.archives import read_skipped_files
 from wavewarden.sources.files import SharedPath
 
@@ -20,12 +26,13 @@ SERIES_FILE_SCHEMA = "timestamp string, value string"
 LABEL_DOCUMENT_SCHEMA = "map<string, array<array<string>>>"
 
 _CSV_OPTIONS = {"escape": '"'}
+_FILE_URI = "_metadata.file_path"
 _LINES_TOGETHER = 1000
 
 
 def file_catalog(files: DataFrame) -> DataFrame:
     """The series files among the relative paths in `file_path`, whatever their content."""
-    return files.where(is_series_path(F.col("file_path"))).selectExpr(
+    return files.where(is_series_path("file_path")).selectExpr(
         "file_path",
         "substring_index(file_path, '/', 1) AS category",
         "substring_index(file_path, '/', -1) AS filename",
@@ -41,22 +48,28 @@ def read_series_files(
 ) -> DataFrame:
     """A reading per line of every `<category>/<series_name>.csv`; large files are split."""
     lines = (
-        use_utc(spark)
+        prepare(spark)
         .read.schema(SERIES_FILE_SCHEMA)
         .options(header=True, recursiveFileLookup=True, pathGlobFilter="*.csv", **_CSV_OPTIONS)
         .csv(folder)
     )
-    readings = _parse_fields(_with_series(_with_file_path(lines, folder)))
+    readings = _parse_fields(
+        lines.where(lies_at_depth(_FILE_URI, SharedPath(spark, folder).uri, 2))
+        .withColumn("file_path", last_names(_FILE_URI, 2))
+        .select("*", *series_of_path("file_path"))
+    )
     skipped = parse_series_files(read_skipped_files(spark, folder))
     return select_categories(readings.union(skipped), categories)
 
 
 def parse_series_files(archive: DataFrame) -> DataFrame:
     """`read_series_files` for files that are held as rows of a table."""
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
     # Lines are spread over tasks before they are parsed, however large a single file is.
     return _parse_fields(
-        _with_series(archive)
-        .select(*SERIES, F.posexplode(F.split("content", r"\r?\n")).alias("n", "line"))
+        archive.where(is_series_path("file_path"))
+        .select("content", *series_of_path("file_path"))
+        .select(*SERIES, F.posexplode(lines).alias("n", "line"))
         .where("n > 0 AND line != ''")
         .repartition(task_count(archive.sparkSession), *SERIES, F.expr(f"n div {_LINES_TOGETHER}"))
         .select(*SERIES, F.from_csv("line", SERIES_FILE_SCHEMA, _CSV_OPTIONS).alias("fields"))
@@ -67,11 +80,12 @@ def parse_series_files(archive: DataFrame) -> DataFrame:
 def read_label_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_path` and `content` of every document below `folder`."""
     documents = (
-        use_utc(spark)
+        prepare(spark)
         .read.schema("content string")
         .text(folder, wholetext=True, recursiveFileLookup=True)
+        .withColumn("file_path", relative_path(_FILE_URI, SharedPath(spark, folder).uri))
     )
-    return _with_file_path(documents, folder).unionByName(read_skipped_files(spark, folder))
+    return documents.unionByName(read_skipped_files(spark, folder))
 
 
 def label_entries(documents: DataFrame) -> DataFrame:
@@ -79,21 +93,21 @@ def label_entries(documents: DataFrame) -> DataFrame:
     # Inside brackets, text after the object is an error; by itself the parser would ignore it.
     objects = f"""try_variant_get(
         try_parse_json(concat('[', content, ']')), '$', 'array<{LABEL_DOCUMENT_SCHEMA}>')"""
-    key = F.col("series_path")
     problem = (
-        F.when(key.isNull(), "unreadable_document")
-        .when(~is_series_path(key), "not_a_series_path")
+        F.when(F.isnull("series_path"), "unreadable_document")
+        .when(~is_series_path("series_path"), "not_a_series_path")
         .when(F.expr("window_start IS NULL OR window_end IS NULL"), "bad_bounds")
     )
     return (
         documents.selectExpr("file_path", f"{objects} AS objects")
         .selectExpr("file_path", "if(size(objects) = 1, objects[0], NULL) AS lists")
-        .selectExpr("file_path", "lists IS NULL AS unreadable", "explode_outer(lists) AS (series_path, pairs)")
+        .withColumn("unreadable", F.isnull("lists"))
+        .selectExpr("file_path", "unreadable", "explode_outer(lists) AS (series_path, pairs)")
         .where("unreadable OR (series_path IS NOT NULL AND (pairs IS NULL OR size(pairs) > 0))")
         .selectExpr("file_path", "series_path", "explode_outer(pairs) AS pair")
         .select(
             "*",
-            *series_of_path(key),
+            *series_of_path("series_path"),
             parse_file_time(F.get("pair", 0)).alias("window_start"),
             parse_file_time(F.get("pair", 1)).alias("window_end"),
         )
@@ -108,17 +122,7 @@ def label_windows(entries: DataFrame) -> DataFrame:
 
 def label_problems(entries: DataFrame) -> DataFrame:
     """The unreadable documents and skipped pairs among `label_entries`."""
-    return entries.where("problem IS NOT NULL").select("file_path", "series_path", "pair", "problem")
-
-
-def _with_file_path(rows: DataFrame, folder: str) -> DataFrame:
-    folder_uri = SharedPath(rows.sparkSession, folder).uri
-    return rows.withColumn("file_path", relative_path(F.col("_metadata.file_path"), folder_uri))
-
-
-def _with_series(rows: DataFrame) -> DataFrame:
-    path = F.col("file_path")
-    return rows.where(is_series_path(path)).select("*", *series_of_path(path))
+    return entries.select("file_path", "series_path", "pair", "problem").dropna(subset="problem")
 
 
 def _parse_fields(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wavewarden.schema import FEATURES
-from wavewarden.session import use_utc
+from wavewarden.session import prepare
 from wavewarden.sources.files import SharedPath
 
 # Features hardly ever repeat, so building dictionaries for them is wasted work.
@@ -45,7 +45,7 @@ class StoredTable:
         return SharedPath(self.spark, self.path).exists()
 
     def read(self) -> DataFrame:
-        return use_utc(self.spark).read.schema(self.schema).parquet(self.path)
+        return prepare(self.spark).read.schema(self.schema).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Create or replace the whole table."""

@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wavewarden.session import use_utc
+from wavewarden.session import prepare
 
 SCHEMAS = {
     "readings": "category string, series_name string, ts timestamp, value double",
@@ -32,7 +32,7 @@ SCHEMAS = {
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A Parquet file or folder with the schema of the table `name`."""
-    return use_utc(spark).read.schema(SCHEMAS[name]).parquet(path)
+    return prepare(spark).read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,12 +45,14 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def stream_as(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet files that arrive in a folder, with the schema of the table `name`."""
-    return use_utc(spark).readStream.schema(SCHEMAS[name]).parquet(folder)
+    return prepare(spark).readStream.schema(SCHEMAS[name]).parquet(folder)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table `<folder>/<name>.parquet`, which must exist, as a stream."""
+    schema = read_table(spark, folder, name).schema
     # A file stream refuses the path of a single file, but takes a glob that matches it.
-    return stream_as(spark, f"{folder}/{{{name}}}.parquet", name)
+    return spark.readStream.schema(schema).parquet(f"{folder}/{{{name}}}.parquet")
 
 
 def local_table(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavewarden.scratch import scratch_folder
-from wavewarden.session import use_utc
+from wavewarden.session import prepare
 from wavewarden.sources.stored import save_parquet
 from wavewarden.sources.tables import stream_as
 
@@ -51,13 +51,12 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return (
-            use_utc(spark)
+            prepare(spark)
             .readStream.format("kafka")
             .options(subscribe=self.name, startingOffsets=self.starting_offsets, **self._options)
             .load()
-            .selectExpr(
-                "offset AS msg_offset", "timestamp AS arrived_at", "key AS msg_key", "value AS payload"
-            )
+            .select("offset", "timestamp", "key", "value")
+            .toDF("msg_offset", "arrived_at", "msg_key", "payload")
         )
 
     def publish(self, messages: DataFrame) -> None:

@@ -105,10 +105,11 @@ class OrderedFeed(ABC):
             self._release(carried, everything.join(ends, SERIES, "left"), ripe, step, newest)
 
     def flush(self) -> None:
-        """Release the points that still wait. Call it with the stream stopped, when the feed ends."""
+        """Release the points that still wait, once the feed has ended and the stream is stopped."""
         carried = self._carried()
         if carried.step % 2 == 0:
-            points = carried.read().select(*POINT).join(_series_ends(carried.read()), SERIES, "left")
+            ends = _series_ends(carried.read())
+            points = carried.read().select(*POINT).join(ends, SERIES, "left")
             self._release(carried, points, "true", carried.step + 1, carried.newest)
 
     def _carried(self) -> _CarriedPoints:
@@ -157,7 +158,8 @@ class LiveScores(OrderedFeed):
         super().__init__(spark, output, checkpoint, self._bundle.window_size + WINDOW_SIZE - 2)
         self._ranges = broadcast_if_small(materialize(series_ranges(spark.read.parquet(scalers))))
         schema = "category string, series_name string, end_pos bigint, end_ts timestamp"
-        self.scores = AppendTable(spark, f"{output}/scores", f"{schema}, error double, is_anomaly int")
+        schema += ", error double, is_anomaly int"
+        self.scores = AppendTable(spark, f"{output}/scores", schema)
 
     def screen(self, messages: DataFrame) -> DataFrame:
         reason = F.expr("coalesce(reason, if(value_min IS NULL, 'no_scaler', NULL))")

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wavewarden.functions.frames import ACCEPTED
 from wavewarden.model.bundle import Bundle
-from wavewarden.model.scoring import score_frames, validate_requests
-from wavewarden.scratch import cached
+from wavewarden.model.scoring import distinct_requests, score_frames
 from wavewarden.streaming.sinks import DEFAULT_TRIGGER, AppendTable, MergeTable, start
 
 _ANSWER_SCHEMA = (
@@ -15,31 +14,46 @@ _ANSWER_SCHEMA = (
 )
 _TOTALS_SCHEMA = (
     "hour_start timestamp, n_requests bigint, n_rejected bigint, n_anomalies bigint, "
-    "error_sum double, max_error double"
+    "error_sum double, max_error double, first_batch bigint"
 )
+_HOUR = "date_trunc('hour', received_at) AS hour_start"
 
 
 class RequestScorer:
     """Appends each request's prediction or rejection to `answers` once, and keeps hourly totals.
 
-    Request ids are remembered for `memory`; a request that comes even later is dropped.
+    Repeats are recognised from the stored answers of their hour. Unlike a watermark, that never
+    drops a late request.
     """
 
-    def __init__(self, spark: SparkSession, bundle_folder: str, output: str, memory: str = "1 day"):
-        self._bundle, self._memory = Bundle.load(spark, bundle_folder), memory
+    def __init__(self, spark: SparkSession, bundle_folder: str, output: str):
+        self._bundle = Bundle.load(spark, bundle_folder)
         self.answers = AppendTable(spark, f"{output}/answers", _ANSWER_SCHEMA)
         self._totals = MergeTable(spark, f"{output}/hourly", _TOTALS_SCHEMA, _add_totals)
 
     def start(
         self, requests: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER
     ) -> StreamingQuery:
-        distinct = (
-            validate_requests(requests, self._bundle)
-            .withWatermark("received_at", self._memory)
-            .dropDuplicates(["request_id", "received_at"])
+        return start(requests.writeStream.foreachBatch(self.process), checkpoint, trigger)
+
+    def process(self, requests: DataFrame, batch_id: int) -> None:
+        same_hours = self._totals.read().join(
+            requests.selectExpr(_HOUR).distinct(), "hour_start", "left_semi"
+        )
+        (since,) = same_hours.selectExpr(f"coalesce(min(first_batch), {batch_id})").first()
+        answered = self.answers.read_batches(range(since, batch_id))
+        new = distinct_requests(requests, self._bundle).join(answered, "request_id", "left_anti")
+        self.answers.write(score_frames(new, self._bundle), batch_id)
+        each = self.answers.read_batches([batch_id]).selectExpr(
+            _HOUR,
+            "1 AS n_requests",
+            f"int(status != '{ACCEPTED}') AS n_rejected",
+            "coalesce(is_anomaly, 0) AS n_anomalies",
+            "error AS error_sum",
+            "error AS max_error",
+            "batch_id AS first_batch",
         )
-        writer = score_frames(distinct, self._bundle).writeStream.foreachBatch(self._store)
-        return start(writer, checkpoint, trigger)
+        self._totals.write(_add_totals(each), batch_id)
 
     def hourly(self) -> DataFrame:
         """Requests, rejections, alerts and errors per clock hour."""
@@ -52,22 +66,11 @@ class RequestScorer:
             "max_error",
         )
 
-    def _store(self, answers: DataFrame, batch_id: int) -> None:
-        with cached(answers):
-            self.answers.write(answers, batch_id)
-            each = answers.selectExpr(
-                "date_trunc('hour', received_at) AS hour_start",
-                "1 AS n_requests",
-                f"int(status != '{ACCEPTED}') AS n_rejected",
-                "coalesce(is_anomaly, 0) AS n_anomalies",
-                "error AS error_sum",
-                "error AS max_error",
-            )
-            self._totals.write(_add_totals(each), batch_id)
-
 
 def _add_totals(totals: DataFrame) -> DataFrame:
     added = ("n_requests", "n_rejected", "n_anomalies", "error_sum")
     return totals.groupBy("hour_start").agg(
-        *[F.sum(name).alias(name) for name in added], F.max("max_error").alias("max_error")
+        *[F.sum(name).alias(name) for name in added],
+        F.max("max_error").alias("max_error"),
+        F.min("first_batch").alias("first_batch"),
     )

@@ -1,10 +1,10 @@
 """Starting streams, and Parquet tables that take each batch exactly once.
 
-Every batch has a folder of its own, which a replay of that batch simply writes again. A table
+Every batch has a folder of its own, so a replay of that batch cannot add its rows twice. A table
 belongs to one checkpoint, because batch ids start over with a new one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +38,12 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self.read_batches().drop("batch_id")
 
-    def read_batches(self) -> DataFrame:
-        if not SharedPath(self._spark, self._path).exists():
+    def read_batches(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all, each with its `batch_id`."""
+        folders = [self._path] if batch_ids is None else [*map(self._folder, batch_ids)]
+        if not folders or not SharedPath(self._spark, self._path).exists():
             return local_table(self._spark, self._schema, [])
-        return self._spark.read.schema(self._schema).parquet(self._path)
+        return self._spark.read.schema(self._schema).options(basePath=self._path).parquet(*folders)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/batch_id={batch_id}"
@@ -65,9 +67,11 @@ class MergeTable(AppendTable):
         contents = self._read_contents()
         if batch_id < contents["last"]:
             raise RuntimeError(f"{self._path} is ahead of the checkpoint that is writing to it")
-        super().write(rows, batch_id)
         if batch_id == contents["last"]:
+            # The batch is stored already, but a stateful stream needs it computed once more.
+            rows.write.format("noop").mode("append").save()
             return
+        super().write(rows, batch_id)
         contents |= {"last": batch_id, "batches": [*contents["batches"], batch_id]}
         if len(contents["batches"]) >= self._compact_every:
             snapshot = "b" if contents["snapshot"] == "a" else "a"
@@ -84,13 +88,10 @@ class MergeTable(AppendTable):
         return self._contents.read_json()
 
     def _merged(self, contents: dict) -> DataFrame:
-        rows = local_table(self._spark, self._schema, [])
+        rows = self.read_batches(contents["batches"])
         if contents["snapshot"]:
             snapshot = f"{self._path}/_snapshots/{contents['snapshot']}"
-            rows = self._spark.read.schema(self._schema).parquet(snapshot)
-        if contents["batches"]:
-            reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-            rows = rows.union(reader.parquet(*map(self._folder, contents["batches"])))
+            rows = rows.union(self._spark.read.schema(self._schema).parquet(snapshot))
         return self._merge(rows)
 
 
