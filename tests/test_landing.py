@@ -42,7 +42,7 @@ def test_a_bad_field_costs_neither_the_other_nor_the_row(spark, tmp_path):
 
 
 def test_only_series_paths_count_and_names_are_verbatim(spark, tmp_path):
-    names = [".dot", "_under", "_x=1", "a b+c%20d", "in.csv_side", "k=v", "温度"]
+    names = [".dot", "_metadata", "_x=1", "a b+c%20d", "a:b", "a[1]*", "in.csv_x", "k=v", "温度"]
     files = {f"plant/{name}.csv": ONE_LINE for name in names}
     files |= {"_hid/a.csv": ONE_LINE, "plant/empty.csv": "", "plant/bare.csv": HEADER}
     others = ["top.csv", "plant/old/a.csv", "plant/a.CSV", "plant/a.csv.bak", "plant/d.csv/a.csv"]
@@ -63,7 +63,7 @@ def test_label_documents_are_flattened_and_their_problems_reported(spark, tmp_pa
     }
     good = json.dumps(lists, indent=2)
     broken = {"cut.json": good[:-9], "empty.json": "", "list.json": "[]", "tail.json": good + "x"}
-    folder = folder_of(spark, tmp_path, {"in/good.json": good, "none.json": "{}"} | broken)
+    folder = folder_of(spark, tmp_path, {"in/good at 9:30.json": good, "none": "{}"} | broken)
     entries = landing.label_entries(landing.read_label_documents(spark, folder))
 
     assert tuples(landing.label_windows(entries)) == [
@@ -71,8 +71,8 @@ def test_label_documents_are_flattened_and_their_problems_reported(spark, tmp_pa
         ("plant", "a", minute(5), minute(0)),
     ]
     assert tuples(landing.label_problems(entries), "problem", "file_path") == [
-        *[("bad_bounds", "in/good.json")] * 3,
-        ("not_a_series_path", "in/good.json"),
+        *[("bad_bounds", "in/good at 9:30.json")] * 3,
+        ("not_a_series_path", "in/good at 9:30.json"),
         *[("unreadable_document", path) for path in broken],
     ]
 

@@ -110,6 +110,7 @@ def test_a_merge_table_survives_replays_and_compaction(spark, output):
 
 def test_the_greatest_offset_wins_whatever_the_order_of_batches(spark, output):
     job = FeedIngest(spark, output)
+    # The broken messages are made up for the test.
     newer = records(spark, [("a", 0, 2), b"not json", ("a", 5, None)], first_offset=10)
     older = records(spark, [("a", 0, 1), ("a", -90_000, 7)])
     for batch_id, batch in ((0, newer), (0, newer), (1, older)):

@@ -5,6 +5,9 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A name that Spark's readers neither hide, for its first character, nor fail on, for a colon.
+_PLAIN_NAME = "[^/:._][^/:]*+"
+
 
 def is_series_path(path: str) -> Column:
     one_slash = f"contains({path}, '/') AND substring_index({path}, '/', 2) = {path}"
@@ -25,12 +28,18 @@ def relative_path(uri: str, folder_uri: str) -> Column:
     return _decoded(F.regexp_replace(uri, f"{_folder_pattern(folder_uri)}/", ""))
 
 
-def lies_at_depth(uri: str, folder_uri: str, depth: int) -> Column:
-    return F.col(uri).rlike(f"{_folder_pattern(folder_uri)}(?:/[^/]++){{{depth}}}$")
+def is_plain_path(path: str) -> Column:
+    """Whether Spark's own readers can take the file at a relative path."""
+    return F.col(path).rlike(rf"^{_PLAIN_NAME}(?:/{_PLAIN_NAME})*\z")
+
+
+def is_plain_at_depth(uri: str, folder_uri: str, depth: int) -> Column:
+    """Whether a URI's path below the folder is a plain one of `depth` names."""
+    return F.col(uri).rlike(f"{_folder_pattern(folder_uri)}(?:/{_PLAIN_NAME}){{{depth}}}$")
 
 
 def last_names(uri: str, depth: int) -> Column:
-    """`relative_path` for a file that `lies_at_depth`, at a fraction of the cost."""
+    """`relative_path` for a file whose `depth` is known, at a fraction of the cost."""
     return _decoded(F.substring_index(uri, "/", -depth))
 
 

@@ -55,7 +55,8 @@ def error_histogram(scores: DataFrame, bins: int = 80) -> DataFrame:
             f"if(low = high, 1, high - low) / {bins} AS width",
         )
     )
-    bin_of = f"int(if(flat, {bins // 2}, least(floor((error - start) / width), {bins - 1}))) + 1"
+    widths = "floor(try_divide(error - start, width))"
+    bin_of = f"int(if(flat, {bins // 2}, least({widths}, {bins - 1}))) + 1"
     return (
         errors.join(broadcast_if_small(materialize(spans)), by)
         .groupBy(*by, "start", "width", F.expr(bin_of).alias("bin"))
@@ -72,7 +73,7 @@ def error_histogram(scores: DataFrame, bins: int = 80) -> DataFrame:
             "start + (bin - 1) * width AS bin_low",
             "start + bin * width AS bin_high",
             "coalesce(counts[bin], 0) AS n_sequences",
-            "coalesce(counts[bin], 0) / total / width AS density",
+            "try_divide(coalesce(counts[bin], 0) / total, width) AS density",
         )
     )
 

@@ -66,10 +66,13 @@ SELECT * FROM ({STREAM_SLIDING_STATS_SQL})
 WHERE window_end <= (SELECT max(ts) FROM {_MESSAGES}) - INTERVAL 10 MINUTES"""
 
 _DELIVERED = f"""(
-    SELECT *, max(ts) OVER (ORDER BY epoch_us(arrived_at) // 43200000000
-                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-              - INTERVAL 10 MINUTES AS cutoff
-    FROM {_MESSAGES})"""
+    WITH arrivals AS (
+        SELECT *, time_bucket(INTERVAL 12 HOURS, arrived_at) AS delivery FROM {_MESSAGES}),
+    cutoffs AS (
+        SELECT delivery, max(max(ts)) OVER earlier - INTERVAL 10 MINUTES AS cutoff
+        FROM arrivals GROUP BY delivery
+        WINDOW earlier AS (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    SELECT * FROM arrivals JOIN cutoffs USING (delivery))"""
 
 STREAM_STATS_RESTART_SQL = _sliding_stats(
     _DELIVERED, "cutoff IS NULL OR window_start + INTERVAL 60 MINUTES > cutoff"

@@ -1,7 +1,7 @@
 """Between folders and archives: tables with one `file_path` and `content` per file.
 
-Spark's own readers and writers cannot name files, and pass over empty files and names that start
-with `_` or `.`. These few operations therefore reach the file system from inside tasks.
+Spark's own writers cannot name files. Its readers pass over empty files and names that start with
+`_` or `.`, and fail on colons. These few operations therefore reach the file system from tasks.
 """
 
 import posixpath
@@ -11,14 +11,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wavewarden.functions.paths import is_plain_path
 from wavewarden.session import task_count
 from wavewarden.sources.files import SharedPath
 
 _ENTRY = pa.schema({"file_path": pa.string(), "n_bytes": pa.int64()})
 _ENTRY_DDL = "file_path string, n_bytes bigint"
-# A name is hidden if it starts with `.`, or starts with `_` and is not a partition's `key=value`.
-_HIDDEN = "(^|/)([.]|_[^=/]*(/|$))"
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
@@ -72,7 +72,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_skipped_files(spark: SparkSession, folder: str) -> DataFrame:
-    """An archive of just those files below `folder` that Spark's own readers pass over."""
+    """An archive of just those files below `folder` that Spark's own readers cannot take."""
     uri = SharedPath(spark, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,7 @@ def read_skipped_files(spark: SparkSession, folder: str) -> DataFrame:
                     content = stream.readall().decode(errors="replace")
                 yield pa.record_batch({"file_path": [path], "content": [content]})
 
-    skipped = list_files(spark, folder).where(f"n_bytes = 0 OR file_path RLIKE '{_HIDDEN}'")
+    skipped = list_files(spark, folder).where(F.expr("n_bytes = 0") | ~is_plain_path("file_path"))
     return skipped.mapInArrow(read, "file_path string, content string")
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wavewarden.functions.numbers import parse_decimal
 from wavewarden.functions.paths import (
+    is_plain_at_depth,
+    is_plain_path,
     is_series_path,
     last_names,
-    lies_at_depth,
     relative_path,
     series_of_path,
 )
@@ -54,7 +55,7 @@ def read_series_files(
         .csv(folder)
     )
     readings = _parse_fields(
-        lines.where(lies_at_depth(_FILE_URI, SharedPath(spark, folder).uri, 2))
+        lines.where(is_plain_at_depth(_FILE_URI, SharedPath(spark, folder).uri, 2))
         .withColumn("file_path", last_names(_FILE_URI, 2))
         .select("*", *series_of_path("file_path"))
     )
@@ -84,6 +85,7 @@ def read_label_documents(spark: SparkSession, folder: str) -> DataFrame:
         .read.schema("content string")
         .text(folder, wholetext=True, recursiveFileLookup=True)
         .withColumn("file_path", relative_path(_FILE_URI, SharedPath(spark, folder).uri))
+        .where(is_plain_path("file_path"))
     )
     return documents.unionByName(read_skipped_files(spark, folder))
 
