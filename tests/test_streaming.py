@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import plain_network
 from tests.plain_network import small_bundle
@@ -25,7 +26,7 @@ from wavewarden.streaming.drift import ValueDriftWatch
 from wavewarden.streaming.features import LiveFeatures, LiveScores
 from wavewarden.streaming.ingest import FeedIngest
 from wavewarden.streaming.requests import RequestScorer
-from wavewarden.streaming.sinks import CATCH_UP, AppendTable, MergeTable, latest_by
+from wavewarden.streaming.sinks import CATCH_UP, AppendTable, MergeTable, UpsertTable, latest_by
 
 
 @pytest.fixture
@@ -108,6 +109,35 @@ def test_a_merge_table_survives_replays_and_compaction(spark, output):
         stored.write(table(spark, schema, []), 0)
 
 
+def test_compacting_an_upsert_table_rewrites_only_the_days_it_touches(spark, output):
+    schema = "name string, ts timestamp, value int"
+    stored = UpsertTable(spark, output, schema, ["name"], "ts", compact_every=2)
+
+    def upsert(batch_id: int, day: int) -> set[str]:
+        stored.write(table(spark, schema, [("a", minute(1440 * day), batch_id)]), batch_id)
+        return {path for path in stored.read().inputFiles() if "day=2025-03-01" in path}
+
+    upsert(0, day=0)
+    first_day = upsert(1, day=1)
+    assert first_day and upsert(2, day=1) == upsert(3, day=2) == upsert(4, day=2) == first_day
+    assert [value for _, value in tuples(stored.read(), "ts", "value")] == [0, 2, 4]
+
+
+def test_a_batch_that_fails_after_its_write_counts_once(spark, topic, output, checkpoint):
+    stored = windows.window_stats_table(spark, output)
+
+    def write_and_stop(rows, batch_id):
+        stored.write(rows, batch_id)
+        raise InterruptedError
+
+    topic.append(records(spark, [("a", 0, 1)]))
+    with pytest.raises(StreamingQueryException):
+        windows.catch_up_after_each(spark, [None], topic, write_and_stop, checkpoint)
+    topic.append(records(spark, [("a", 1, 3)]))
+    windows.catch_up_after_each(spark, [None], topic, stored.write, checkpoint)
+    assert tuples(stored.read(), "n_values", "rolling_mean") == [(2, 2)] * 12
+
+
 def test_the_greatest_offset_wins_whatever_the_order_of_batches(spark, output):
     job = FeedIngest(spark, output)
     # The broken messages are made up for the test.

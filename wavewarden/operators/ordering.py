@@ -62,15 +62,17 @@ class OrderedGroups:
         """
         if not keys:
             # Catalyst would fold a literal key away, and join on it with a nested loop.
-            rows, like = (t and with_sql(t, _all=f"hash({order[0]}) & 0") for t in (rows, like))
-            return cls.balanced(rows, ["_all"], order, like)
+            zero = f"hash({order[0]}) & 0"
+            like = None if like is None else with_sql(like, _all=zero)
+            return cls.balanced(with_sql(rows, _all=zero), ["_all"], order, like)
 
         segment_rows = _segment_rows(rows)
-        sample = (like or rows).sample(1 / segment_rows, seed=1)
+        sample = (rows if like is None else like).sample(1 / segment_rows, seed=1)
         sizes = sample.groupBy(*keys).count()
         longest, n_sampled = (n or 1 for n in sizes.selectExpr("max(count)", "sum(count)").first())
+        # A power of two lines tasks up with hash buckets, so that each task writes few files.
         tasks = max(
-            min(task_count(rows.sparkSession), 2 ** n_sampled.bit_length() // 2),
+            min(task_count(rows.sparkSession), 2 ** (n_sampled.bit_length() - 1)),
             math.ceil(n_sampled * segment_rows / _MAX_TASK_ROWS),
         )
         if longest < _LONG_GROUP_SEGMENTS:

@@ -21,7 +21,11 @@ _DRIFT_SCHEMA = (
 
 
 class ValueDriftWatch:
-    """Keeps in `drift` how far all live values of each series lie from its training values."""
+    """Keeps in `drift` how far all live values of each series lie from its training values.
+
+    The distance is exact, so a batch reads all values of the series it touches. On a long history,
+    give it a trigger of minutes or hours.
+    """
 
     def __init__(self, readings: DataFrame, output: str):
         spark = readings.sparkSession

@@ -7,7 +7,7 @@ from wavewarden.operators.messages import decode_messages, reject_reason
 from wavewarden.schema import POINT, SERIES
 from wavewarden.scratch import cached
 from wavewarden.sources.tables import SCHEMAS
-from wavewarden.streaming.sinks import DEFAULT_TRIGGER, AppendTable, MergeTable, latest_by, start
+from wavewarden.streaming.sinks import DEFAULT_TRIGGER, AppendTable, UpsertTable, start
 
 
 class Quarantine(AppendTable):
@@ -36,8 +36,7 @@ class FeedIngest:
 
     def __init__(self, spark: SparkSession, output: str):
         schema = f"{SCHEMAS['readings']}, msg_offset bigint"
-        newest = latest_by([*SERIES, "ts"], "msg_offset")
-        self.readings = MergeTable(spark, f"{output}/readings", schema, newest)
+        self.readings = UpsertTable(spark, f"{output}/readings", schema, SERIES, "ts", "msg_offset")
         self.quarantine = Quarantine(spark, f"{output}/quarantine")
 
     def start(

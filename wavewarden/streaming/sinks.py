@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wavewarden.scratch import broadcast_if_small
 from wavewarden.sources.files import SharedPath
-from wavewarden.sources.stored import save_parquet
+from wavewarden.sources.stored import StoredTable, save_parquet
 from wavewarden.sources.tables import local_table
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -50,10 +51,10 @@ class AppendTable:
 
 
 class MergeTable(AppendTable):
-    """A keyed table whose batches are combined by `merge` on reading, such as `latest_by`.
+    """A keyed table whose batches are combined by `merge` on reading.
 
-    An upsert thus costs only its own rows, however large the table is. Every `compact_every`
-    batches are folded into a snapshot, after which their folders are no longer read.
+    A batch thus costs only its own rows, however large the table is. Every `compact_every` batches
+    are folded into a snapshot, after which their folders are no longer read.
     """
 
     def __init__(
@@ -64,36 +65,79 @@ class MergeTable(AppendTable):
         self._contents = SharedPath(spark, f"{path}/_contents.json")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        contents = self._read_contents()
-        if batch_id < contents["last"]:
+        last, snapshot, batches = self._read_contents()
+        if batch_id < last:
             raise RuntimeError(f"{self._path} is ahead of the checkpoint that is writing to it")
-        if batch_id == contents["last"]:
+        if batch_id == last:
             # The batch is stored already, but a stateful stream needs it computed once more.
             rows.write.format("noop").mode("append").save()
             return
         super().write(rows, batch_id)
-        contents |= {"last": batch_id, "batches": [*contents["batches"], batch_id]}
-        if len(contents["batches"]) >= self._compact_every:
-            snapshot = "b" if contents["snapshot"] == "a" else "a"
-            save_parquet(self._merged(contents), f"{self._path}/_snapshots/{snapshot}")
-            contents |= {"snapshot": snapshot, "batches": []}
-        self._contents.write_json(contents)
+        batches.append(batch_id)
+        if len(batches) >= self._compact_every:
+            snapshot, batches = self._compact(snapshot, batches), []
+        self._contents.write_json({"last": batch_id, "snapshot": snapshot, "batches": batches})
 
     def read(self) -> DataFrame:
-        return self._merged(self._read_contents()).drop("batch_id")
-
-    def _read_contents(self) -> dict:
-        if not self._contents.exists():
-            return {"last": -1, "snapshot": None, "batches": []}
-        return self._contents.read_json()
-
-    def _merged(self, contents: dict) -> DataFrame:
-        rows = self.read_batches(contents["batches"])
-        if contents["snapshot"]:
-            snapshot = f"{self._path}/_snapshots/{contents['snapshot']}"
-            rows = rows.union(self._spark.read.schema(self._schema).parquet(snapshot))
+        _, snapshot, batches = self._read_contents()
+        return self._merged(snapshot, batches).drop("batch_id")
+
+    def _compact(self, snapshot: str | None, batches: list[int]) -> str:
+        """Fold the batches into a snapshot and return its name; the old one stays readable."""
+        name = "b" if snapshot == "a" else "a"
+        save_parquet(self._merged(snapshot, batches), self._snapshot_path(name))
+        return name
+
+    def _merged(self, snapshot: str | None, batches: list[int]) -> DataFrame:
+        rows = self.read_batches(batches)
+        if snapshot is not None:
+            stored = self._spark.read.schema(self._schema).parquet(self._snapshot_path(snapshot))
+            rows = rows.union(stored.select(*rows.columns))
         return self._merge(rows)
 
+    def _read_contents(self) -> tuple[int, str | None, list[int]]:
+        contents = self._contents.read_json() if self._contents.exists() else {}
+        return contents.get("last", -1), contents.get("snapshot"), contents.get("batches", [])
+
+    def _snapshot_path(self, name: str) -> str:
+        return f"{self._path}/_snapshots/{name}"
+
+
+class UpsertTable(MergeTable):
+    """The row with the greatest `version` per key, for tables that grow without end.
+
+    The snapshot is partitioned by the day of the key column `time`, so folding batches into it
+    rewrites only the days that they touch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: list[str],
+        time: str,
+        version: str = "batch_id",
+        compact_every: int = 120,
+    ):
+        super().__init__(spark, path, schema, latest_by([*keys, time], version), compact_every)
+        self._time = time
+
+    def _compact(self, snapshot: str | None, batches: list[int]) -> str:
+        name, schema = "by_day", f"{self._schema}, day date"
+        table = StoredTable(self._spark, self._snapshot_path(name), schema, "day")
+        changes = self.read_batches(batches).withColumn("day", F.to_date(self._time))
+        days = broadcast_if_small(changes.select("day").distinct())
+
+        def upsert(stored: DataFrame) -> DataFrame:
+            rows = stored.join(days, "day", "left_semi").unionByName(changes)
+            return self._merge(rows).hint("rebalance", "day")
+
+        if snapshot is None:
+            table.replace(changes.limit(0))
+        table.rewrite_partitions(upsert)
+        return name
+
 
 def latest_by(keys: list[str], version: str = "batch_id") -> Merge:
     """The merge of an upsert: of the rows with the same keys, the greatest `version` wins."""

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wavewarden.functions.times import MICROS_PER_MINUTE
 from wavewarden.operators.messages import LATENESS_MINUTES, decode_messages, sliding_stats
+from wavewarden.schema import SERIES
 from wavewarden.sources.topics import FolderTopic, Topic
-from wavewarden.streaming.sinks import CATCH_UP, DEFAULT_TRIGGER, MergeTable, latest_by, start
+from wavewarden.streaming.sinks import CATCH_UP, DEFAULT_TRIGGER, UpsertTable, start
 
 WINDOW_STATS_SCHEMA = (
     "series_name string, category string, window_start timestamp, window_end timestamp, "
@@ -19,10 +20,9 @@ WINDOW_STATS_SCHEMA = (
 BatchSink = Callable[[DataFrame, int], None]
 
 
-def window_stats_table(spark: SparkSession, path: str) -> MergeTable:
+def window_stats_table(spark: SparkSession, path: str) -> UpsertTable:
     """A table that keeps the latest state of every window."""
-    keys = ["series_name", "category", "window_start"]
-    return MergeTable(spark, path, WINDOW_STATS_SCHEMA, latest_by(keys))
+    return UpsertTable(spark, path, WINDOW_STATS_SCHEMA, SERIES, "window_start")
 
 
 def live_window_stats(records: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
