@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from wavewarden.scratch import broadcast_if_small
 from wavewarden.sources.files import SharedPath
@@ -61,6 +62,7 @@ class MergeTable(AppendTable):
         self, spark: SparkSession, path: str, schema: str, merge: Merge, compact_every: int = 30
     ):
         super().__init__(spark, path, schema)
+        self._columns = StructType.fromDDL(schema).names
         self._merge, self._compact_every = merge, compact_every
         self._contents = SharedPath(spark, f"{path}/_contents.json")
 
@@ -80,7 +82,7 @@ class MergeTable(AppendTable):
 
     def read(self) -> DataFrame:
         _, snapshot, batches = self._read_contents()
-        return self._merged(snapshot, batches).drop("batch_id")
+        return self._merged(snapshot, batches).select(*self._columns)
 
     def _compact(self, snapshot: str | None, batches: list[int]) -> str:
         """Fold the batches into a snapshot and return its name; the old one stays readable."""
