@@ -9,6 +9,7 @@ from wavewarden.operators.messages import encode_messages
 from wavewarden.operators.readings import chronological_merge, number_by_time, select_categories
 from wavewarden.schema import STREAMED_CATEGORIES
 from wavewarden.scratch import scratch_folder
+from wavewarden.session import task_count
 from wavewarden.sources.stored import save_parquet
 from wavewarden.sources.topics import Topic
 from wavewarden.streaming.windows import BatchSink, catch_up_after_each
@@ -22,7 +23,7 @@ def publish_readings(
     """Publish readings in bulk, keyed by series name and in time order; return their number."""
     points = select_categories(readings, categories).where("ts IS NOT NULL")
     numbered = number_by_time(points, ["series_name"])
-    topic.publish(encode_messages(numbered.orderBy("series_name", "seq")))
+    topic.publish(_messages_in_order(numbered, "series_name", "seq"))
     n_messages = points.count()
     logger.info("published %d messages", n_messages)
     return n_messages
@@ -54,5 +55,11 @@ def _publish_slices(readings: DataFrame, topic: Topic, n_slices: int) -> Iterato
     for index in range(n_slices):
         after, up_to = index * n_messages // n_slices, (index + 1) * n_messages // n_slices
         in_slice = timeline.where(f"seq > {after} AND seq <= {up_to}")
-        topic.publish(encode_messages(in_slice.orderBy("seq")))
+        topic.publish(_messages_in_order(in_slice, "seq"))
         yield
+
+
+def _messages_in_order(points: DataFrame, *order: str) -> DataFrame:
+    """Sort the points and only then encode them, which keeps payloads out of the shuffle."""
+    ranges = points.repartitionByRange(task_count(points.sparkSession), *order)
+    return encode_messages(ranges.sortWithinPartitions(*order))
