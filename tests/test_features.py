@@ -44,6 +44,12 @@ def test_tags_include_both_ends_and_never_multiply_rows(spark, bounds, expected)
     assert column(chronological_split(readings, labels), "is_anomaly") == expected
 
 
+def test_new_labels_replace_earlier_tags(spark):
+    tagged = tag_anomalies(table(spark, "readings", series("a", [1, 2])), windows(spark, (0, 0)))
+    for retag in (tag_anomalies, chronological_split):
+        assert column(retag(tagged, windows(spark, (5, 5))), "is_anomaly", "ts") == [0, 1]
+
+
 def test_tags_keep_odd_rows_and_compare_names_exactly(spark):
     made = [
         ("plant", "A", minute(0), 1.0),

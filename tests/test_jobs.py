@@ -11,6 +11,7 @@ from wavewarden.operators.quality import EmptyTableError
 from wavewarden.plans import features, ingest, monitoring
 from wavewarden.plans.serving import log_evaluation
 from wavewarden.queries.inputs import empty_store
+from wavewarden.sources import feature_store
 from wavewarden.sources.feature_store import FeatureStore
 from wavewarden.sources.run_log import RunLog
 from wavewarden.sources.stored import StoredTable
@@ -83,6 +84,19 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, no_labels):
     assert before & set(store.features.read().inputFiles())
 
 
+def test_a_larger_store_has_more_buckets_and_a_refresh_finds_them(spark, no_labels, monkeypatch):
+    monkeypatch.setattr(feature_store, "_READINGS_PER_BUCKET", 6)
+    history = [row for index in range(40) for row in series(str(index), range(3))]
+    store = empty_store(spark)
+    features.replace_tables(store, table(spark, "readings", history), no_labels)
+    before = set(store.features.read().inputFiles())
+    features.refresh_feature_store(store, table(spark, "readings", series("7", [5] * 4)), no_labels)
+
+    assert 8 < len(before) <= 20
+    assert len(before - set(store.features.read().inputFiles())) == 1
+    assert store.read_features().count() == len(history) + 1
+
+
 def test_a_merge_that_stops_while_swapping_partitions_loses_nothing(spark, tmp_path, monkeypatch):
     store = ingest.ReadingStore(spark, str(tmp_path))
     store.load(table(spark, "readings", series("a", [1, 2, float("nan"), 4])))

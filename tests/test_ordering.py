@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, table, tuples
+from wavewarden.operators import ordering
 from wavewarden.operators.ordering import OrderedGroups, count_below, number_rows
 
 pytestmark = pytest.mark.usefixtures("tiny_segments")
@@ -72,6 +73,13 @@ def test_copies_of_one_row_are_spread_over_parts(spark):
     assert largest_part(result) < 100
 
 
+def test_segments_grow_so_that_their_number_stays_bounded(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_MAX_SEGMENTS", 200)
+    groups = OrderedGroups.balanced(spark.range(20_000), [], ["id"])
+    assert groups.cut_rows.select("_segment").distinct().count() < 300
+    assert groups.running({"pos": "1"}).where("pos = id + 1").count() == 20_000
+
+
 def test_rows_are_numbered_without_a_key(spark):
     rows = spark.range(2000).selectExpr("id * 7919 % 2000 AS at")
     assert tuples(number_rows(rows, [], ["at"], "seq")) == [(at, at + 1) for at in range(2000)]

@@ -23,7 +23,7 @@ def with_window_starts(readings: DataFrame, label_windows: DataFrame) -> DataFra
     starts = valid_windows(label_windows).selectExpr(
         *SERIES, "window_start AS ts", "window_end", "0 AS _is_reading"
     )
-    readings = readings.withColumn("_is_reading", F.lit(1))
+    readings = readings.drop("is_anomaly").withColumn("_is_reading", F.lit(1))
     return readings.unionByName(starts, allowMissingColumns=True)
 
 
@@ -32,13 +32,13 @@ def is_anomaly(labelled_until: str) -> Column:
 
 
 def tag_anomalies(readings: DataFrame, label_windows: DataFrame) -> DataFrame:
-    """Add `is_anomaly`: 1 inside any interval of the reading's series, both ends inclusive."""
+    """Set `is_anomaly`: 1 inside any interval of the reading's series, both ends inclusive."""
     rows = with_window_starts(readings, label_windows)
     return (
         OrderedGroups.balanced(rows, SERIES, ["ts", "_is_reading"])
         .running(maxima={"labelled_until": "window_end"})
         .where("_is_reading = 1")
-        .select(*readings.columns, is_anomaly("labelled_until"))
+        .select(*readings.drop("is_anomaly").columns, is_anomaly("labelled_until"))
     )
 
 
