@@ -29,6 +29,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """`materialize` for large tables: from Parquet, readers get only the columns they use."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block, such as one batch of a stream."""
