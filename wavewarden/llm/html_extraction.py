@@ -37,6 +37,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _COMMAS = ",\N{ARABIC COMMA}\N{IDEOGRAPHIC COMMA}\N{FULLWIDTH COMMA}"
 _SHORT_BLOCK = 25
+_BYLINE = 50
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _TAG_POINTS = {"article": 30, "main": 15}
 _NAME_POINTS = 10
@@ -83,13 +84,14 @@ def main_text(html: str) -> str:
         return ""
 
     top = max(scores, key=scores.get)
-    best, kept = _widened(top, chars), set()
+    best, threads, kept = _widened(top, chars), _threads(elements, texts, chars), set()
     for element in filter(chars.get, elements):
         is_menu = density[element] > _MENU_LINK_DENSITY
         if element.parent in kept:
             belongs = element.tag in PARAGRAPHS or not is_menu
         else:
-            is_sibling = element.parent is best.parent and not is_menu
+            is_thread = 2 * threads[element] > chars[element]
+            is_sibling = element.parent is best.parent and not is_menu and not is_thread
             belongs = is_sibling and _continues(element, best, scores[element] / scores[top])
         if belongs or element is best:
             kept.add(element)
@@ -171,6 +173,20 @@ def _widened(top: Element, chars: Counter) -> Element:
     return article or top
 
 
+def _threads(elements: list[Element], texts: list[tuple[Element, str]], chars: Counter) -> Counter:
+    """How much of each element's text lies in posts: boxes that open with a byline.
+
+    That is how comments and teasers look where no name gives them away.
+    """
+    openings = {}
+    for owner, text in texts:
+        is_byline = len(text) < _BYLINE and owner.tag not in HEADINGS and text[-1] not in ".!?"
+        while owner is not None and owner not in openings:
+            openings[owner], owner = is_byline and len(text) < chars[owner], owner.parent
+    posts = {e: chars[e] for e, is_post in openings.items() if is_post and e.tag not in _FLOW}
+    return _summed_up(Counter(posts), elements)
+
+
 def _continues(sibling: Element, best: Element, share_of_score: float) -> bool:
     """Whether a sibling of the best container is more of the same article."""
     kind = sibling.tag, sibling.attributes.get("class")
