@@ -87,7 +87,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
         .agg(
             F.expr("count(*) AS n_items"),
             F.expr("max(containment) AS containment"),
-            F.expr("min_by(item_id, struct(-containment, item_id)) AS best_item"),
+            F.expr("min_by(item_id, (-containment, isnull(item_id), item_id)) AS best_item"),
         )
     )
     joined = keyed(docs).select("row.doc_id", *DOCUMENT).join(found, DOCUMENT, "left")
