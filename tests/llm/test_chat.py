@@ -73,10 +73,10 @@ def test_shared_turns_come_once_and_each_token_sees_only_its_own_past(spark, tok
 def test_a_common_opening_is_spread_over_tasks_and_bounded_trees(spark, tokenizer, tiny_batches):
     talks = [[SYSTEM, ("user", f"Question {n // 2}"), YES] for n in range(600)]
     trees = chat.format_conversations(conversations(spark, talks), tokenizer, tree_tokens=200)
-    sizes = tuples(trees.selectExpr("spark_partition_id()", "size(token_ids)", "size(conversations)"))
-    tasks, n_tokens, n_conversations = zip(*sizes)
+    sizes = trees.selectExpr("spark_partition_id()", "size(token_ids)", "size(conversations)")
+    tasks, n_tokens, n_conversations = zip(*tuples(sizes))
     assert len(set(tasks)) >= 8 and max(n_tokens) <= 200
-    assert sum(n_conversations) == 600 and len(sizes) < 100
+    assert sum(n_conversations) == 600 and len(tasks) < 100
 
 
 def test_a_very_long_conversation_goes_on_in_parts(spark, tokenizer, tiny_segments):

@@ -69,7 +69,8 @@ def test_very_long_texts(spark):
 def test_odd_rows(spark):
     shared = "ä" + prose(1, 40)
     docs = documents(spark, [*odd_rows(), (None, shared), (1, shared), (2, "Ĥ" + shared[1:])])
-    expected = [(n, text or "") for n, text in odd_rows()] + [(None, ""), (1, shared), (2, "\ufffd")]
+    expected = [(n, text or "") for n, text in odd_rows()]
+    expected += [(None, ""), (1, shared), (2, "\ufffd")]
     found = remove_repeats(docs)
     assert tuples(found, "doc_id", "text") == tuples(documents(spark, expected), "doc_id", "text")
     assert remove_repeats(docs.limit(0)).count() == 0
@@ -77,5 +78,5 @@ def test_odd_rows(spark):
 
 def test_the_report_on_the_stored_documents(spark, medium_data):
     rows = plain_removal(stored_rows(medium_data, "documents", "doc_id", "text"), 100)
-    expected = [(n, size, size - len(kept), len(cuts), sha256(kept)) for n, size, cuts, kept in rows]
+    expected = [(n, size, size - len(kept), len(cut), sha256(kept)) for n, size, cut, kept in rows]
     assert tuples(queries.repeated_passages(spark, medium_data)) == expected

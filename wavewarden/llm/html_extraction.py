@@ -1,6 +1,7 @@
 """The main text of web pages, found by scoring their element trees.
 
-1. Page furniture that says what it is, by tag, role, class or id, is set aside.
+1. Page furniture that says what it is, by tag, role, class or id, is set aside, and so are
+   rows of signed posts, which is how reader comments look where no name gives them away.
 2. Each remaining block earns points for its length and commas, and passes them up the tree.
 3. An element's score is its points, discounted by the share of its text that is links.
 4. The best container is kept, with the siblings that continue it.
@@ -41,10 +42,12 @@ _BYLINE = 50
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _TAG_POINTS = {"article": 30, "main": 15}
 _NAME_POINTS = 10
-_SIBLING_SHARE = 0.2
+_TITLE_FACTOR = 1.5
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
 _MENU_LINK_DENSITY = 0.5
 # Elements that are part of an article's flow, rather than a region of the page.
 _FLOW = PARAGRAPHS | {"blockquote", "dl", "figure", "header", "hgroup", "ol", "table", "ul"}
+_NO_POSTS = _FLOW | {"tbody", "thead", "tr"}
 _PLAIN_KINDS = {("div", None), ("td", None), ("tr", None)}
 
 
@@ -67,65 +70,126 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     elements, blocks = parse(html)
-    furniture = _furniture(elements, blocks)
-    texts, chars, link_chars, points = [], Counter(), Counter(), Counter()
-    for block in blocks:
-        pieces = [(element, text) for element, text in block.pieces if element not in furniture]
-        if text := " ".join("".join(text for _, text in pieces).split()):
-            texts.append((block.owner, text))
-            chars[block.owner] += len(text)
-            linked = sum(len(piece.strip()) for element, piece in pieces if element.is_link)
-            link_chars[block.owner] += min(linked, len(text))
-            _pass_points_up(block.owner, text, points)
-    chars, link_chars = _summed_up(chars, elements), _summed_up(link_chars, elements)
-    density = {element: link_chars[element] / n for element, n in chars.items()}
-    scores = Counter({e: (n + _bonus(e)) * (1 - density[e]) for e, n in points.items()})
+    page = _Page(elements, blocks)
+    page = page.without(page.furniture())
+    page = page.without(page.signed_posts())
+    scores = page.scores()
     if not any(scores.values()):
         return ""
+    kept = page.article(scores)
+    return " ".join(text for block, text in page.texts if block.owner in kept)
+
 
-    top = max(scores, key=scores.get)
-    best, threads, kept = _widened(top, chars), _threads(elements, texts, chars), set()
-    for element in filter(chars.get, elements):
-        is_menu = density[element] > _MENU_LINK_DENSITY
-        if element.parent in kept:
-            belongs = element.tag in PARAGRAPHS or not is_menu
-        else:
-            is_thread = 2 * threads[element] > chars[element]
-            is_sibling = element.parent is best.parent and not is_menu and not is_thread
-            belongs = is_sibling and _continues(element, best, scores[element] / scores[top])
-        if belongs or element is best:
-            kept.add(element)
-    return " ".join(text for owner, text in texts if owner in kept)
-
-
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that are marked as furniture, and everything inside them."""
-    chars = Counter()
-    for block in blocks:
-        chars[block.owner] += sum(len(text) for _, text in block.pieces)
-    chars = _summed_up(chars, elements)
-    mains = _summed_up(Counter(e for e in elements if e.tag == "main"), elements)
-    titles = _summed_up(Counter(e for e in elements if e.tag == "h1"), elements)
-    found, in_article = set(), set()
-    for element in elements[1:]:
-        tag, parent = element.tag, element.parent
-        if tag in _TAG_POINTS or parent in in_article:
-            in_article.add(element)
-        # A form or a misleading name may wrap the whole page, or just the article's title.
-        is_wrapper = mains[element] or (
-            titles[element] and (element in in_article or 2 * chars[element] > chars[elements[0]])
-        )
-        is_suspect = tag == "form" or not _FURNITURE_WORDS.isdisjoint(_name_words(element))
-        if (
-            parent in found
-            or tag in _FURNITURE_TAGS
-            or element.attributes.get("role") in _FURNITURE_ROLES
-            or (tag == "header" and element not in in_article)
-            or (parent.tag == "header" and tag not in HEADINGS and not titles[element])
-            or (is_suspect and not is_wrapper)
-        ):
-            found.add(element)
-    return found
+class _Page:
+    """The blocks of a page that have text, and per element the sums over everything inside it."""
+
+    def __init__(self, elements: list[Element], blocks: list[Block]):
+        self.elements = elements
+        self.texts = [(block, text) for block in blocks if (text := block.text)]
+        chars, link_chars = Counter(), Counter()
+        for block, text in self.texts:
+            linked = sum(len(piece.strip()) for element, piece in block.pieces if element.is_link)
+            chars[block.owner] += len(text)
+            link_chars[block.owner] += min(linked, len(text))
+        self.chars, link_chars = self._summed_up(chars), self._summed_up(link_chars)
+        self.link_density = {element: link_chars[element] / n for element, n in self.chars.items()}
+        self.titles = self._summed_up(Counter(e for e in elements if e.tag == "h1"))
+
+    def without(self, unwanted: set[Element]) -> "_Page":
+        """The page without these elements and everything inside them."""
+        if not unwanted:
+            return self
+        for element in self.elements:
+            if element.parent in unwanted:
+                unwanted.add(element)
+        blocks = [block.without(unwanted) for block, _ in self.texts if block.owner not in unwanted]
+        return _Page([element for element in self.elements if element not in unwanted], blocks)
+
+    def furniture(self) -> set[Element]:
+        root, *elements = self.elements
+        mains = self._summed_up(Counter(e for e in elements if e.tag == "main"))
+        found, in_article = set(), set()
+        for element in elements:
+            tag, parent, has_title = element.tag, element.parent, element in self.titles
+            if tag in _TAG_POINTS or parent in in_article:
+                in_article.add(element)
+            # A form or a misleading name may wrap the whole page, or just the article's title.
+            is_most = 2 * self.chars[element] > self.chars[root]
+            is_wrapper = element in mains or (has_title and (is_most or element in in_article))
+            is_suspect = tag == "form" or not _FURNITURE_WORDS.isdisjoint(_name_words(element))
+            if (
+                tag in _FURNITURE_TAGS
+                or element.attributes.get("role") in _FURNITURE_ROLES
+                or (tag == "header" and element not in in_article)
+                or (parent.tag == "header" and tag not in HEADINGS and not has_title)
+                or (is_suspect and not is_wrapper)
+            ):
+                found.add(element)
+        return found
+
+    def signed_posts(self) -> set[Element]:
+        """Posts that stand beside others of their kind and have a link or a time in their byline.
+
+        There are none if the page has no other prose, for then they are what it is about.
+        """
+        signed = [
+            post
+            for post, byline in self._posts().items()
+            if any(part.is_link or part.tag in ("cite", "time") for part, _ in byline.pieces)
+        ]
+        kinds = Counter((post.parent, _kind(post)) for post in signed)
+        posts = {post for post in signed if kinds[post.parent, _kind(post)] > 1}
+        rest = self.without(set(posts)).scores() if posts else {}
+        return posts if max(rest.values(), default=0) >= _SIBLING_POINTS else set()
+
+    def scores(self) -> Counter:
+        points = Counter()
+        for block, text in self.texts:
+            _pass_points_up(block.owner, text, points)
+        for container in {e.parent.block for e in self.elements if e.tag == "h1"} & points.keys():
+            points[container] *= _TITLE_FACTOR
+        return Counter({e: (n + _bonus(e)) * (1 - self.link_density[e]) for e, n in points.items()})
+
+    def article(self, scores: Counter) -> set[Element]:
+        """The best container and the siblings that continue it, without the menus inside them."""
+        top = max(scores, key=scores.get)
+        best, enough = _widened(top, self.chars), max(_SIBLING_POINTS, _SIBLING_SHARE * scores[top])
+        in_posts = self._summed_up(Counter({post: self.chars[post] for post in self._posts()}))
+        with_good_score = self._summed_up(Counter(e for e in scores if scores[e] >= enough))
+        kept = {best}
+        for element in filter(self.chars.get, self.elements):
+            is_menu = self.link_density[element] > _MENU_LINK_DENSITY
+            if element.parent in kept:
+                if element.tag in PARAGRAPHS or not is_menu:
+                    kept.add(element)
+            elif element.parent is best.parent and 2 * in_posts[element] <= self.chars[element]:
+                if not is_menu and _continues(element, best, element in with_good_score):
+                    kept.add(element)
+        return kept
+
+    def _posts(self) -> dict[Element, Block]:
+        """The boxes of prose that open with a short byline and have no title, and that byline."""
+        posts, opened = {}, set()
+        for block, text in self.texts:
+            box = block.owner
+            is_byline = len(text) < _BYLINE and box.tag not in HEADINGS and text[-1] not in ".!?"
+            while box is not None and box not in opened:
+                if is_byline and len(text) < self.chars[box] and box.tag not in _NO_POSTS:
+                    if self.link_density[box] < _MENU_LINK_DENSITY and box not in self.titles:
+                        posts[box] = block
+                opened.add(box)
+                box = box.parent
+        return posts
+
+    def _summed_up(self, own: Counter) -> Counter:
+        for element in reversed(self.elements[1:]):
+            if element in own:
+                own[element.parent] += own[element]
+        return own
+
+
+def _kind(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
 
 
 def _name_words(element: Element) -> list[str]:
@@ -135,15 +199,6 @@ def _name_words(element: Element) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", " ".join(names)))]
 
 
-def _summed_up(own: Counter, elements: list[Element]) -> Counter:
-    """Each element's number plus those of all elements inside it."""
-    totals = own.copy()
-    for element in reversed(elements[1:]):
-        if element in totals:
-            totals[element.parent] += totals[element]
-    return totals
-
-
 def _pass_points_up(owner: Element, text: str, points: Counter) -> None:
     earned = min(len(text) / 100, 3)
     if len(text) >= _SHORT_BLOCK:
@@ -173,24 +228,9 @@ def _widened(top: Element, chars: Counter) -> Element:
     return article or top
 
 
-def _threads(elements: list[Element], texts: list[tuple[Element, str]], chars: Counter) -> Counter:
-    """How much of each element's text lies in posts: boxes that open with a byline.
-
-    That is how comments and teasers look where no name gives them away.
-    """
-    openings = {}
-    for owner, text in texts:
-        is_byline = len(text) < _BYLINE and owner.tag not in HEADINGS and text[-1] not in ".!?"
-        while owner is not None and owner not in openings:
-            openings[owner], owner = is_byline and len(text) < chars[owner], owner.parent
-    posts = {e: chars[e] for e, is_post in openings.items() if is_post and e.tag not in _FLOW}
-    return _summed_up(Counter(posts), elements)
-
-
-def _continues(sibling: Element, best: Element, share_of_score: float) -> bool:
+def _continues(sibling: Element, best: Element, scores_well: bool) -> bool:
     """Whether a sibling of the best container is more of the same article."""
-    kind = sibling.tag, sibling.attributes.get("class")
-    is_alike = kind == (best.tag, best.attributes.get("class")) and kind not in _PLAIN_KINDS
+    is_alike = _kind(sibling) == _kind(best) and _kind(best) not in _PLAIN_KINDS
     if best.tag in _TAG_POINTS:
-        return is_alike and share_of_score >= _SIBLING_SHARE
-    return is_alike or share_of_score >= _SIBLING_SHARE or sibling.tag in _FLOW
+        return is_alike and scores_well
+    return is_alike or scores_well or sibling.tag in _FLOW

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 from html.parser import HTMLParser
 
 # Kinds of HTML elements. Text flows on across all elements that are not blocks.
@@ -51,6 +52,14 @@ class Block:
     owner: Element
     pieces: list[tuple[Element, str]]
 
+    @cached_property
+    def text(self) -> str:
+        return " ".join("".join(piece for _, piece in self.pieces).split())
+
+    def without(self, unwanted: set[Element]) -> "Block":
+        pieces = [(element, piece) for element, piece in self.pieces if element not in unwanted]
+        return self if len(pieces) == len(self.pieces) else Block(self.owner, pieces)
+
 
 def parse(html: str) -> tuple[list[Element], list[Block]]:
     """All elements, parents first and headed by a root, and the visible blocks in page order."""
