@@ -29,7 +29,7 @@ def series(name: str, values, category: str = "plant", every: float = 5) -> list
     return [(category, name, minute(every * i), float(value)) for i, value in enumerate(values)]
 
 
-def records(spark, messages: list, first_offset: int = 0) -> DataFrame:
+def records(spark, messages: list, first_offset: int = 0, arrived: float = 0) -> DataFrame:
     """Feed records from raw payloads and from `(series_name, minute, value)` points."""
 
     def payload(message):
@@ -40,8 +40,8 @@ def records(spark, messages: list, first_offset: int = 0) -> DataFrame:
         fields = {"timestamp": time, "value": value, "category": "plant", "series_name": name}
         return json.dumps(fields).encode()
 
-    numbered = enumerate(messages, first_offset)
-    return table(spark, "topic_messages", [(n, START, b"key", payload(m)) for n, m in numbered])
+    rows = [(n, minute(arrived), b"key", payload(m)) for n, m in enumerate(messages, first_offset)]
+    return table(spark, "topic_messages", rows)
 
 
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -6,7 +6,8 @@ from datetime import timedelta
 import pytest
 
 from tests.support import minute, table, tuples
-from wavewarden.sources import landing
+from wavewarden.session import overriding
+from wavewarden.sources import archives, landing
 from wavewarden.sources.archives import list_files, unpack_archive
 
 HEADER = "timestamp,value\n"
@@ -41,6 +42,50 @@ def test_a_bad_field_costs_neither_the_other_nor_the_row(spark, tmp_path):
     assert tuples(landing.parse_series_files(archive(spark, files))) == tuples(from_folder)
 
 
+def test_both_readers_agree_on_what_a_line_is(spark, tmp_path):
+    files = {
+        "plant/no header.csv": f"\n{T0},1\n{T5},2\n",
+        "plant/blanks.csv": f"{HEADER}  \n\r\n",
+        "plant/lone CR.csv": f"{HEADER}{T0},3,\r{T5},4\n",
+    }
+    from_folder = landing.read_series_files(spark, folder_of(spark, tmp_path, files))
+    assert tuples(from_folder, "series_name", "ts", "value") == [
+        ("blanks", None, None),
+        ("lone CR", minute(0), 3),
+        ("no header", minute(0), 1),
+        ("no header", minute(5), 2),
+    ]
+    assert tuples(landing.parse_series_files(archive(spark, files))) == tuples(from_folder)
+
+
+def test_a_file_that_is_read_in_pieces_loses_only_its_header(spark, tmp_path):
+    folder = folder_of(spark, tmp_path, {"plant/a.csv": "".join(f"{T0},{n}\n" for n in range(900))})
+    small = {
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10",
+    }
+    with overriding(spark, small):
+        values = tuples(landing.read_series_files(spark, folder), "value")
+    assert values == [(n,) for n in range(1, 900)]
+
+
+def test_a_label_document_of_150_megabytes_gives_all_its_intervals(spark, tmp_path):
+    pairs = json.dumps([[T0, T5, "a lengthy remark, " * 50]] * 400)
+    with open(tmp_path / "all.json", "w") as document:
+        for number in range(400):
+            document.write(f'{"," if number else "{"}"plant/{number}.csv": {pairs}')
+        document.write("}")
+    entries = landing.label_entries(landing.read_label_documents(spark, str(tmp_path)))
+    assert tuples(entries.groupBy("problem").count()) == [(None, 160_000)]
+
+
+def test_a_folder_is_listed_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "_ENTRIES_PER_BATCH", 3)
+    files = {f"plant/{'deep/' * (n % 3)}{n}.csv": "x" * n for n in range(10)}
+    listed = list_files(spark, folder_of(spark, tmp_path, files))
+    assert tuples(listed) == sorted((path, len(content)) for path, content in files.items())
+
+
 def test_only_series_paths_count_and_names_are_verbatim(spark, tmp_path):
     names = [".dot", "_metadata", "_x=1", "a b+c%20d", "a:b", "a[1]*", "in.csv_x", "k=v", "温度"]
     files = {f"plant/{name}.csv": ONE_LINE for name in names}
@@ -63,6 +108,7 @@ def test_label_documents_are_flattened_and_their_problems_reported(spark, tmp_pa
     }
     good = json.dumps(lists, indent=2)
     broken = {"cut.json": good[:-9], "empty.json": "", "list.json": "[]", "tail.json": good + "x"}
+    broken |= {"two.json": f"{good},{{}}] x"}
     folder = folder_of(spark, tmp_path, {"in/good at 9:30.json": good, "none": "{}"} | broken)
     entries = landing.label_entries(landing.read_label_documents(spark, folder))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FILE_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
-_ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -17,8 +17,12 @@ def parse_file_time(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """A real ISO-8601 date and time with an optional fraction and offset, else null."""
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp"))
+    """A real ISO-8601 date and time with optional seconds, fraction and offset, else null."""
+    # Spark takes an offset only after seconds.
+    after_minutes = len("2025-03-31T00:05") + 1
+    has_seconds = F.substring(text, after_minutes, 1) == ":"
+    full = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), after_minutes, 0))
+    return F.when(text.rlike(_ISO_TIME), full.try_cast("timestamp"))
 
 
 def format_iso_time(time: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavewarden.functions.json_objects import whole_json_object
 from wavewarden.functions.numbers import finite_or_null
 from wavewarden.functions.times import (
     MICROS_PER_MINUTE,
@@ -36,15 +37,11 @@ def decode_messages(records: DataFrame) -> DataFrame:
     A bad field is null by itself; a payload that is not one whole JSON object nulls all four.
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    # Inside brackets, text after the object is an error; by itself the parser would ignore it.
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    objects = F.from_json(
-        bracketed, f"array<struct<{MESSAGE_SCHEMA}>>", {"allowSingleQuotes": "false"}
-    )
+    message = whole_json_object(F.col("_text"), f"struct<{MESSAGE_SCHEMA}>", "timestamp")
     # Filters on the fields cannot pass a generator, so each payload is parsed only once.
     return (
-        records.withColumn("_objects", objects)
-        .selectExpr(*records.columns, "inline_outer(if(size(_objects) = 1, _objects, NULL))")
+        records.withColumn("_text", text)
+        .select(*records.columns, F.inline_outer(message))
         .select(
             *records.columns,
             parse_iso_time(F.col("timestamp")).alias("ts"),

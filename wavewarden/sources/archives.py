@@ -4,9 +4,11 @@ Spark's own writers cannot name files. Its readers pass over empty files and nam
 `_` or `.`, and fail on colons. These few operations therefore reach the file system from tasks.
 """
 
+import os
 import posixpath
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -19,6 +21,7 @@ from wavewarden.sources.files import SharedPath
 
 _ENTRY = pa.schema({"file_path": pa.string(), "n_bytes": pa.int64()})
 _ENTRY_DDL = "file_path string, n_bytes bigint"
+_ENTRIES_PER_BATCH = 10_000
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
@@ -53,13 +56,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             for batch in batches:
                 yield batch.drop_null().cast(_ENTRY)
                 for subfolder in batch["file_path"].filter(batch["n_bytes"].is_null()):
-                    selector = arrow_fs.FileSelector(f"{root}/{subfolder}", recursive=recursive)
-                    entries = [
-                        {"file_path": posixpath.relpath(entry.path, root), "n_bytes": entry.size}
-                        for entry in files.get_file_info(selector)
-                        if entry.is_file or not recursive
-                    ]
-                    yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+                    entries = (
+                        {"file_path": posixpath.relpath(path, root), "n_bytes": size}
+                        for path, size in _entries(files, f"{root}/{subfolder}", recursive)
+                    )
+                    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                        yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
         return expand
 
@@ -87,6 +89,20 @@ def read_skipped_files(spark: SparkSession, folder: str) -> DataFrame:
     return skipped.mapInArrow(read, "file_path string, content string")
 
 
+def _entries(files: arrow_fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple]:
+    """The path and size of each file. A subfolder is entered if `recursive`, else has no size."""
+    if isinstance(files, arrow_fs.LocalFileSystem):
+        # Arrow returns a folder's listing whole, while a mounted one can be streamed.
+        found = ((e.path, None if e.is_dir() else e.stat().st_size) for e in os.scandir(folder))
+    else:
+        found = ((e.path, e.size) for e in files.get_file_info(arrow_fs.FileSelector(folder)))
+    for path, size in found:
+        if size is None and recursive:
+            yield from _entries(files, path, recursive)
+        else:
+            yield path, size
+
+
 def _open(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     files, root = arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
     return files, root.rstrip("/")

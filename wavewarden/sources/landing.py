@@ -1,10 +1,13 @@
 """Landing folders: a CSV file per series, and JSON documents of labelled intervals."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavewarden.functions.json_objects import whole_json_object
 from wavewarden.functions.numbers import parse_decimal
 from wavewarden.functions.paths import (
     is_plain_at_depth,
@@ -24,7 +27,8 @@ from wavewarden.sources.files import SharedPath
 
 # Fields are read as text and parsed one by one, so that a bad field never costs the other.
 SERIES_FILE_SCHEMA = "timestamp string, value string"
-LABEL_DOCUMENT_SCHEMA = "map<string, array<array<string>>>"
+# Each series' list stays JSON text at first, so that no value grows with the whole document.
+LABEL_DOCUMENT_SCHEMA = "map<string, string>"
 
 _CSV_OPTIONS = {"escape": '"'}
 _FILE_URI = "_metadata.file_path"
@@ -50,31 +54,28 @@ def read_series_files(
     """A reading per line of every `<category>/<series_name>.csv`; large files are split."""
     lines = (
         prepare(spark)
-        .read.schema(SERIES_FILE_SCHEMA)
-        .options(header=True, recursiveFileLookup=True, pathGlobFilter="*.csv", **_CSV_OPTIONS)
-        .csv(folder)
-    )
-    readings = _parse_fields(
-        lines.where(is_plain_at_depth(_FILE_URI, SharedPath(spark, folder).uri, 2))
+        .read.schema("line string")
+        .text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .where(is_plain_at_depth(_FILE_URI, SharedPath(spark, folder).uri, 2))
         .withColumn("file_path", last_names(_FILE_URI, 2))
-        .select("*", *series_of_path("file_path"))
+        .select(*series_of_path("file_path"), "line", "_metadata.file_block_start")
+        .transform(select_categories, categories)
+        .withColumn("block", F.xxhash64(*SERIES, "file_block_start"))
+        .mapInArrow(_without_headers, "category string, series_name string, line string")
     )
     skipped = parse_series_files(read_skipped_files(spark, folder))
-    return select_categories(readings.union(skipped), categories)
+    return _parse_lines(lines).union(select_categories(skipped, categories))
 
 
 def parse_series_files(archive: DataFrame) -> DataFrame:
     """`read_series_files` for files that are held as rows of a table."""
-    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
     # Lines are spread over tasks before they are parsed, however large a single file is.
-    return _parse_fields(
+    return _parse_lines(
         archive.where(is_series_path("file_path"))
         .select("content", *series_of_path("file_path"))
-        .select(*SERIES, F.posexplode(lines).alias("n", "line"))
-        .where("n > 0 AND line != ''")
+        .select(*SERIES, F.posexplode(F.split("content", "\n")).alias("n", "line"))
+        .where("n > 0")
         .repartition(task_count(archive.sparkSession), *SERIES, F.expr(f"n div {_LINES_TOGETHER}"))
-        .select(*SERIES, F.from_csv("line", SERIES_FILE_SCHEMA, _CSV_OPTIONS).alias("fields"))
-        .select(*SERIES, "fields.*")
     )
 
 
@@ -91,22 +92,26 @@ def read_label_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_entries(documents: DataFrame) -> DataFrame:
-    """A row per pair in the documents and per unreadable document, with its `problem` if any."""
-    # Inside brackets, text after the object is an error; by itself the parser would ignore it.
-    objects = f"""try_variant_get(
-        try_parse_json(concat('[', content, ']')), '$', 'array<{LABEL_DOCUMENT_SCHEMA}>')"""
+    """A row per pair in the documents and per unreadable document, with its `problem` if any.
+
+    Size never makes a document unreadable: one beyond Spark's 2 GB for a value fails the job.
+    """
+    objects = whole_json_object(F.col("content"), LABEL_DOCUMENT_SCHEMA, "seal")
+    together = F.expr(f"n div {_LINES_TOGETHER}")
     problem = (
         F.when(F.isnull("series_path"), "unreadable_document")
         .when(~is_series_path("series_path"), "not_a_series_path")
         .when(F.expr("window_start IS NULL OR window_end IS NULL"), "bad_bounds")
     )
     return (
-        documents.selectExpr("file_path", f"{objects} AS objects")
-        .selectExpr("file_path", "if(size(objects) = 1, objects[0], NULL) AS lists")
+        documents.select("file_path", F.explode_outer(objects).alias("lists"))
         .withColumn("unreadable", F.isnull("lists"))
         .selectExpr("file_path", "unreadable", "explode_outer(lists) AS (series_path, pairs)")
+        .withColumn("pairs", F.expr("explode(array(from_json(pairs, 'array<variant>')))"))
         .where("unreadable OR (series_path IS NOT NULL AND (pairs IS NULL OR size(pairs) > 0))")
-        .selectExpr("file_path", "series_path", "explode_outer(pairs) AS pair")
+        .selectExpr("file_path", "series_path", "posexplode_outer(pairs) AS (n, pair)")
+        .repartition(task_count(documents.sparkSession), "file_path", "series_path", together)
+        .selectExpr("file_path", "series_path", "try_cast(pair AS array<string>) AS pair")
         .select(
             "*",
             *series_of_path("series_path"),
@@ -127,9 +132,30 @@ def label_problems(entries: DataFrame) -> DataFrame:
     return entries.select("file_path", "series_path", "pair", "problem").dropna(subset="problem")
 
 
-def _parse_fields(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        *SERIES,
-        parse_file_time(F.col("timestamp")).alias("ts"),
-        parse_decimal(F.col("value")).alias("value"),
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each `block` that starts its file.
+
+    The CSV reader would take the first line that is not blank, and text lines have no numbers.
+    """
+    previous = None
+    for batch in filter(len, batches):
+        blocks = batch["block"].to_numpy()
+        is_first = np.append(blocks[0] != previous, blocks[1:] != blocks[:-1])
+        is_header = is_first & (batch["file_block_start"].to_numpy() == 0)
+        yield batch.select([*SERIES, "line"]).filter(~is_header)
+        previous = blocks[-1]
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    """A reading for each `line` that is not empty, once the CR of a CRLF is taken off."""
+    line = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    fields = F.from_csv(line, SERIES_FILE_SCHEMA, _CSV_OPTIONS)
+    return (
+        lines.where(line != "")
+        .select(*SERIES, fields.alias("fields"))
+        .select(
+            *SERIES,
+            parse_file_time(F.col("fields.timestamp")).alias("ts"),
+            parse_decimal(F.col("fields.value")).alias("value"),
+        )
     )
