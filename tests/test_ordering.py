@@ -80,6 +80,22 @@ def test_segments_grow_so_that_their_number_stays_bounded(spark, monkeypatch):
     assert groups.running({"pos": "1"}).where("pos = id + 1").count() == 20_000
 
 
+def test_many_long_groups_stay_cut_into_bounded_parts_under_thinning(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_MAX_SEGMENTS", 600)
+    monkeypatch.setattr(ordering, "_MAX_TASK_ROWS", 1000)
+    rows = spark.range(60_000).selectExpr("string(id % 20) AS name", "id div 20 AS at")
+    result = OrderedGroups.balanced(rows, ["name"], ["at"]).running({"pos": "1"})
+    assert largest_part(result) < 1500
+    assert result.where("pos = at + 1").count() == 60_000
+
+
+def test_wide_cut_points_are_bounded_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_MAX_CUT_BYTES", 50_000)
+    rows = spark.range(5000).selectExpr("lpad(id, 1000, '0') AS wide")
+    groups = OrderedGroups.balanced(rows, [], ["wide"])
+    assert 20 < groups.cut_rows.select("_segment").distinct().count() < 80
+
+
 def test_rows_are_numbered_without_a_key(spark):
     rows = spark.range(2000).selectExpr("id * 7919 % 2000 AS at")
     assert tuples(number_rows(rows, [], ["at"], "seq")) == [(at, at + 1) for at in range(2000)]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavewarden.functions.columns import with_sql
-from wavewarden.scratch import broadcast_if_small, materialize
+from wavewarden.scratch import broadcast_if_small, cached, materialize, stored
 from wavewarden.session import task_count
 
 SEGMENT_ROWS_SETTING = "spark.wavewarden.segmentRows"
@@ -28,8 +28,10 @@ SEGMENT_ROWS_SETTING = "spark.wavewarden.segmentRows"
 _DEFAULT_SEGMENT_ROWS = 4096
 _SEGMENTS_PER_PART = 16
 _LONG_GROUP_SEGMENTS = 4 * _SEGMENTS_PER_PART
-# Segments grow with the data to keep their number near this, which bounds every broadcast below.
+# Segments grow with the data to keep their number and the size of their cut points near these
+# limits, which bound every broadcast below. A part then takes fewer of them.
 _MAX_SEGMENTS = 500_000
+_MAX_CUT_BYTES = 2**26
 _MAX_TASK_ROWS = 8_000_000
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
@@ -50,6 +52,7 @@ class OrderedGroups:
     order: list[str]
     tasks: int | None = None
     cut_rows: DataFrame | None = None
+    segments_per_part: int = _SEGMENTS_PER_PART
 
     @classmethod
     def balanced(
@@ -67,18 +70,19 @@ class OrderedGroups:
             return cls.balanced(with_sql(rows, _all=zero), ["_all"], order, like)
 
         segment_rows = _segment_rows(rows)
-        sample = (rows if like is None else like).sample(1 / segment_rows, seed=1)
-        sizes = sample.groupBy(*keys).count()
-        longest, n_sampled = (n or 1 for n in sizes.selectExpr("max(count)", "sum(count)").first())
-        # A power of two lines tasks up with hash buckets, so that each task writes few files.
-        tasks = max(
-            min(task_count(rows.sparkSession), 2 ** (n_sampled.bit_length() - 1)),
-            math.ceil(n_sampled * segment_rows / _MAX_TASK_ROWS),
-        )
-        if longest < _LONG_GROUP_SEGMENTS:
-            return cls(rows, keys, order, tasks)
+        sample = (rows if like is None else like).select(*keys, F.struct(*order).alias("_cut"))
+        with cached(sample.sample(1 / segment_rows, seed=1)) as sample:
+            n_drawn, n_long, long_bytes = _draws(sample, keys, len(order))
+            # A power of two lines tasks up with hash buckets, so that each task writes few files.
+            tasks = max(
+                min(task_count(rows.sparkSession), 2 ** (max(n_drawn, 1).bit_length() - 1)),
+                math.ceil(n_drawn * segment_rows / _MAX_TASK_ROWS),
+            )
+            if not n_long:
+                return cls(rows, keys, order, tasks)
+            thinning = min(1.0, _MAX_SEGMENTS / n_long, _MAX_CUT_BYTES / long_bytes)
+            cuts = _cut_points(sample, keys, thinning)
 
-        cuts = _cut_points(sample.sample(min(1.0, _MAX_SEGMENTS / n_sampled), seed=2), keys, order)
         most_cuts, most_tied = cuts.selectExpr("max(size(_cuts))", "max(_tied)").first()
         if most_cuts is None:
             return cls(rows, keys, order, tasks)
@@ -93,7 +97,9 @@ class OrderedGroups:
             found = count_below(placed, "_cuts", "_place", most_cuts, "_segment")
             return found.drop("_cuts", "_place")
 
-        return cls(segmented("left"), keys, order, tasks, segmented("inner"))
+        fitting = int(_MAX_TASK_ROWS / 2 * thinning / segment_rows)
+        per_part = min(max(fitting, 1), _SEGMENTS_PER_PART)
+        return cls(segmented("left"), keys, order, tasks, segmented("inner"), per_part)
 
     @classmethod
     def on_grid(cls, rows: DataFrame, key: str, order: list[str], cell: str) -> "OrderedGroups":
@@ -132,7 +138,7 @@ class OrderedGroups:
         for name in sums:
             columns[name] += f" + coalesce(_before_{name}, 0)"
             columns[f"{name}_total"] = f"coalesce(_total_{name}, {columns[f'{name}_total']})"
-        segments = _segment_table(self.cut_rows, sums, maxima, lookback)
+        segments = _segment_table(self.cut_rows, sums, maxima, lookback, self.segments_per_part)
         if lookback:
             # Frames tend to feed several branches of a plan, which should share one pass for this.
             segments = materialize(segments)
@@ -147,18 +153,17 @@ class OrderedGroups:
         return rows.where("_borrowed IS NOT TRUE").drop("_borrowed")
 
     def with_aggregates(self, rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-        """Put SQL aggregates of the whole group on each of the rows that came from `running`."""
-        local = {name: f"{sql} OVER ({self._partition_by})" for name, sql in aggregates.items()}
+        """Put SQL aggregates of the whole group on each of the rows that came from `running`.
+
+        If groups are cut, the rows are needed twice, and are therefore stored now.
+        """
         if self.cut_rows is None:
-            return with_sql(rows, **local)
-        across_parts = (
-            rows.where("_part IS NOT NULL")
-            .groupBy(*self.keys)
-            .agg(*[F.expr(f"{sql} AS _across_{name}") for name, sql in aggregates.items()])
-        )
-        return rows.join(F.broadcast(across_parts), self.keys, "left").selectExpr(
-            *rows.columns, *[f"coalesce(_across_{n}, {sql}) AS {n}" for n, sql in local.items()]
-        )
+            over = f"OVER ({self._partition_by})"
+            return with_sql(rows, **{name: f"{sql} {over}" for name, sql in aggregates.items()})
+        # Null keys match each other inside a struct.
+        rows = stored(rows).withColumn("_key", F.struct(*self.keys))
+        totals = rows.groupBy("_key").agg(*[F.expr(f"{s} AS {n}") for n, s in aggregates.items()])
+        return rows.join(broadcast_if_small(materialize(totals)), "_key").drop("_key")
 
     @property
     def _partition(self) -> list[str]:
@@ -209,24 +214,31 @@ def _segment_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS)))
 
 
-def _cut_points(sample: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def _draws(sample: DataFrame, keys: list[str], n_order: int) -> list[int]:
+    """How many rows were drawn, how many of them from long groups, and the bytes of those."""
+    size = f"octet_length(string(struct({', '.join(keys)}, _cut))) + {8 * (n_order + 2)}"
+    groups = sample.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr(f"sum({size}) AS bytes"))
+    long = f"FILTER (WHERE n >= {_LONG_GROUP_SEGMENTS})"
+    totals = groups.selectExpr("sum(n)", f"sum(n) {long}", f"sum(bytes) {long}").first()
+    return [total or 0 for total in totals]
+
+
+def _cut_points(sample: DataFrame, keys: list[str], thinning: float) -> DataFrame:
     """Per long group: an id, its sorted cut points, and how often the most common one was drawn."""
+    long_groups = sample.groupBy(*keys).count().where(f"count >= {_LONG_GROUP_SEGMENTS}")
     return materialize(
-        sample.groupBy(*keys, F.struct(*order).alias("_cut"))
+        sample.sample(thinning, seed=2)
+        .groupBy(*keys, "_cut")
         .count()
         .groupBy(*keys)
-        .agg(
-            F.expr("sort_array(collect_list(_cut)) AS _cuts"),
-            F.expr("max(count) AS _tied"),
-            F.expr("sum(count) AS _drawn"),
-        )
-        .where(f"_drawn >= {_LONG_GROUP_SEGMENTS}")
-        .selectExpr(*keys, "_cuts", "_tied", "monotonically_increasing_id() AS _group")
+        .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"), F.expr("max(count) AS _tied"))
+        .join(long_groups, keys, "left_semi")
+        .withColumn("_group", F.monotonically_increasing_id())
     )
 
 
 def _segment_table(
-    rows: DataFrame, sums: dict[str, str], maxima: dict[str, str], lookback: int
+    rows: DataFrame, sums: dict[str, str], maxima: dict[str, str], lookback: int, per_part: int
 ) -> DataFrame:
     """A row per segment and part that reads it, with the aggregates of what comes before."""
     earlier = f"OVER (PARTITION BY _group ORDER BY _segment {_BEFORE})"
@@ -238,7 +250,7 @@ def _segment_table(
         )
         .selectExpr(
             "*",
-            f"_segment div {_SEGMENTS_PER_PART} AS _part",
+            f"_segment div {per_part} AS _part",
             *[f"max(_own_{name}) {earlier} AS _before_{name}" for name in maxima],
             *[f"coalesce(sum(_own_{name}) {earlier}, 0) AS _before_{name}" for name in sums],
             *[f"sum(_own_{name}) OVER (PARTITION BY _group) AS _total_{name}" for name in sums],
