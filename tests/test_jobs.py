@@ -7,7 +7,9 @@ import pytest
 
 from tests.support import assert_same, minute, series, table, tuples
 from wavewarden.operators.features import SeriesFeatures
+from wavewarden.operators.labels import tag_anomalies
 from wavewarden.operators.quality import EmptyTableError
+from wavewarden.operators.timeline import split_summary
 from wavewarden.plans import features, ingest, monitoring
 from wavewarden.plans.serving import log_evaluation
 from wavewarden.queries.inputs import empty_store
@@ -68,7 +70,7 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, no_labels):
     others = [row for name in "bcdefgh" for row in series(name, range(15))]
     store = empty_store(spark)
     history = table(spark, "readings", series("a", range(20)) * 2 + others)
-    features.replace_tables(store, history, no_labels)
+    features.build_feature_store(store, history, no_labels)
     before = set(store.features.read().inputFiles())
     points = series("a", [50, 51]) + series("new", [1, 2, 3])
     labels = table(spark, "label_windows", [("plant", "b", minute(5), minute(10))])
@@ -78,10 +80,32 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, no_labels):
     for _ in range(2):
         touched = features.refresh_feature_store(store, table(spark, "readings", points), labels)
         assert tuples(touched, "series_name") == [("a",), ("b",), ("new",)]
-        assert_same(spark.table(store.features.name).drop("scaler", "bucket"), rebuilt.scaled())
+        assert_same(spark.table(store.features.name).drop("scaler", "raw_value"), rebuilt.scaled())
+        assert_same(spark.read.parquet(store.export.path).drop("bucket"), rebuilt.scaled())
+        summary = spark.read.parquet(f"{store.location}/split_summary")
+        assert_same(summary, split_summary(rebuilt.scaled()))
         assert_same(store.scalers.read().drop("bucket"), rebuilt.scalers())
         assert store.label_windows.read().count() == 1
-    assert before & set(store.features.read().inputFiles())
+    assert before <= set(store.features.read().inputFiles())
+    assert store.features.read_layer(1).count() == 38 + 15 + 3
+
+    features.compact_feature_store(store)
+    assert_same(store.features.read_layer(3).drop("scaler", "raw_value"), rebuilt.scaled())
+    assert_same(spark.table(store.raw_series.name).drop("bucket"), tag_anomalies(combined, labels))
+
+
+def test_a_refresh_that_stops_before_its_layer_is_complete_changes_nothing(
+    spark, no_labels, monkeypatch
+):
+    store, delivery = empty_store(spark), table(spark, "readings", series("a", [5] * 4))
+    unusable = [("plant", "a", None, 1.0), ("plant", "a", minute(99), None)]
+    features.replace_tables(store, table(spark, "readings", series("a", [1]) + unusable), no_labels)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store.raw_series, "write_layer", lambda *_: 1 / 0)
+        features.refresh_feature_store(store, delivery, no_labels)
+    assert (store.read_features().count(), store.raw_series.read().count()) == (1, 3)
+    features.refresh_feature_store(store, delivery, no_labels)
+    assert (store.read_features().count(), store.raw_series.read().count()) == (4, 6)
 
 
 def test_a_larger_store_has_more_buckets_and_a_refresh_finds_them(spark, no_labels, monkeypatch):
@@ -89,11 +113,12 @@ def test_a_larger_store_has_more_buckets_and_a_refresh_finds_them(spark, no_labe
     history = [row for index in range(40) for row in series(str(index), range(3))]
     store = empty_store(spark)
     features.replace_tables(store, table(spark, "readings", history), no_labels)
-    before = set(store.features.read().inputFiles())
+    before = set(store.scalers.read().inputFiles())
     features.refresh_feature_store(store, table(spark, "readings", series("7", [5] * 4)), no_labels)
 
     assert 8 < len(before) <= 20
-    assert len(before - set(store.features.read().inputFiles())) == 1
+    assert len(before - set(store.scalers.read().inputFiles())) == 1
+    assert store.features.read_layer(1).count() == store.raw_series.read_layer(1).count() == 4
     assert store.read_features().count() == len(history) + 1
 
 

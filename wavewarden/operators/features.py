@@ -46,13 +46,17 @@ class SeriesFeatures:
 
     def scaled(self, fit_split: str | None = None) -> DataFrame:
         """The feature table. With `fit_split="train"`, nothing leaks from val or test."""
-        return self.scaled_with_scaler(fit_split).drop("scaler")
+        return self.scaled_with_scaler(fit_split).drop("raw_value", "scaler")
 
     def scaled_with_scaler(self, fit_split: str | None = None) -> DataFrame:
-        """`scaled`, with each series' `scaler` on its first row, so one pass stores them both."""
-        rows = scale_by_ranges(self._groups.with_aggregates(self.rows, _ranges(fit_split)))
+        """`scaled`, with each row's `raw_value` and each series' `scaler` on its first row.
+
+        One pass thus gives the features, the tagged readings and the scalers.
+        """
+        rows = self._groups.with_aggregates(self.rows, _ranges(fit_split))
+        rows = scale_by_ranges(with_sql(rows, raw_value="value"))
         scaler = f"if(pos = 1, {_SCALER}, NULL) AS scaler"
-        return rows.selectExpr(*SERIES, "pos", "ts", *FEATURES, *self._tags, scaler)
+        return rows.selectExpr(*SERIES, "pos", "ts", *FEATURES, *self._tags, "raw_value", scaler)
 
 
 def scalers_of(features: DataFrame) -> DataFrame:

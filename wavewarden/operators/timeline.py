@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavewarden.functions.columns import with_sql
@@ -26,7 +26,11 @@ class SplitShares:
 
 def usable_readings(readings: DataFrame) -> DataFrame:
     """The readings that have a time and a finite value, repeats included."""
-    return readings.where(F.col("ts").isNotNull() & is_finite("value"))
+    return readings.where(is_usable())
+
+
+def is_usable() -> Column:
+    return F.col("ts").isNotNull() & F.col("value").isNotNull() & is_finite("value")
 
 
 class Timeline:

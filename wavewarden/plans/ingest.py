@@ -11,7 +11,7 @@ from wavewarden.operators.profile import series_profile, steady_categories
 from wavewarden.operators.readings import dedupe_readings, select_categories
 from wavewarden.operators.timeline import usable_readings
 from wavewarden.schema import POINT, SERIES, TRAINING_CATEGORIES
-from wavewarden.scratch import broadcast_if_small, materialize
+from wavewarden.scratch import broadcast_if_small, materialize, stored
 from wavewarden.session import concurrently
 from wavewarden.sources import landing
 from wavewarden.sources.stored import StoredTable, save_csv, save_parquet
@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 def load_label_windows(spark: SparkSession, label_folder: str, report_folder: str) -> DataFrame:
     """The intervals of all label documents; what was skipped goes to `label_problems`."""
-    entries = materialize(landing.label_entries(landing.read_label_documents(spark, label_folder)))
+    entries = stored(landing.label_entries(landing.read_label_documents(spark, label_folder)))
     problems = save_parquet(landing.label_problems(entries), f"{report_folder}/label_problems")
     for problem, count in problems.groupBy("problem").count().collect():
         logger.warning("skipped %d label entries: %s", count, problem)
@@ -39,7 +39,7 @@ def load_delivery(
     """The readings and the intervals of the listed categories, each parsed once."""
     readings, windows = concurrently(
         spark,
-        lambda: materialize(landing.read_series_files(spark, series_folder, categories)),
+        lambda: stored(landing.read_series_files(spark, series_folder, categories)),
         lambda: load_label_windows(spark, label_folder, report_folder),
     )
     return readings, select_categories(windows, categories)
@@ -77,7 +77,7 @@ def select_steady_categories(
     steady, tagged = concurrently(
         readings.sparkSession,
         lambda: materialize(steady_categories(readings).withColumn("selected", F.lit(True))),
-        lambda: materialize(tag_anomalies(readings, label_windows)),
+        lambda: stored(tag_anomalies(readings, label_windows)),
     )
     steady = broadcast_if_small(steady)
     save_parquet(tagged.join(steady, "category", "left_semi"), f"{output}/points")
@@ -119,9 +119,9 @@ class ReadingStore:
         kept = F.expr("delivered IS NULL OR delivered = value")
         change = F.expr("if(day IS NULL, 'inserted', 'updated')")
 
-        def upsert(stored: DataFrame) -> DataFrame:
+        def upsert(history: DataFrame) -> DataFrame:
             return _by_day(
-                stored.join(days, "day", "left_semi")
+                history.join(days, "day", "left_semi")
                 .join(delivered, [*SERIES, "ts"], "full")
                 .select(
                     *SERIES,

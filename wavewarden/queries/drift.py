@@ -9,7 +9,7 @@ from wavewarden.operators.readings import select_split
 from wavewarden.plans import monitoring
 from wavewarden.queries.inputs import stored_features, untagged_features
 from wavewarden.schema import FEATURES, SERIES
-from wavewarden.scratch import materialize, scratch_folder
+from wavewarden.scratch import scratch_folder, stored
 from wavewarden.sources.tables import read_table
 
 
@@ -60,4 +60,4 @@ def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _samples(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
     """The train and test features, computed once for operators that read them more than once."""
     features = select_split(untagged_features(spark, data_dir), "train", "test")
-    return materialize(features.select(*kept, "split", *FEATURES))
+    return stored(features.select(*kept, "split", *FEATURES))

@@ -11,10 +11,11 @@ from wavewarden.queries.inputs import (
     feature_table,
     labelled_readings,
     landing_folder,
+    stored_features,
     untagged_features,
 )
 from wavewarden.schema import SERIES
-from wavewarden.scratch import broadcast_if_small, materialize, scratch_folder
+from wavewarden.scratch import broadcast_if_small, scratch_folder, stored
 from wavewarden.sources import landing
 from wavewarden.sources.stored import save_parquet
 from wavewarden.sources.tables import read_table, read_tables
@@ -34,8 +35,9 @@ def fit_series_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_features_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features scaled by ranges that were fitted, and saved, on the train split alone."""
     series = SeriesFeatures(read_table(spark, data_dir, "readings"))
-    save_parquet(series.scalers(fit_split="train"), scratch_folder(spark, "scalers"))
-    return series.scaled(fit_split="train")
+    scaled = stored(series.scaled_with_scaler(fit_split="train").drop("raw_value"))
+    save_parquet(features.scalers_of(scaled), scratch_folder(spark, "scalers"))
+    return scaled.drop("scaler")
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,11 @@ def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_features().join(touched, SERIES, "left").fillna({"refreshed": False})
 
 
+def read_feature_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `val` rows of a store that is built from the readings, read without the other splits."""
+    return stored_features(spark, data_dir).read_split("val")
+
+
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable reading with its split: 70% train, 15% val and 15% test by time."""
     return timeline.chronological_split(read_table(spark, data_dir, "readings"))
@@ -97,7 +104,7 @@ def build_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normal_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's training set."""
-    normal = materialize(sequences.normal_training_rows(feature_table(spark, data_dir)))
+    normal = stored(sequences.normal_training_rows(feature_table(spark, data_dir)))
     return sequences.normal_training_sequences(normal)
 
 

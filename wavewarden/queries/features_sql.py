@@ -40,6 +40,8 @@ FROM cells GROUP BY ALL"""
 
 BUILD_FEATURE_STORE_SQL = f"SELECT {_STORED_COLUMNS} FROM {scaled(tagged())}"
 
+READ_FEATURE_SPLIT_SQL = f"{BUILD_FEATURE_STORE_SQL} WHERE split = 'val'"
+
 FILES_TO_FEATURE_STORE_SQL = f"""
 SELECT {_STORED_COLUMNS} FROM {scaled(f"({INGEST_SERIES_FOLDER_SQL})")}"""
 

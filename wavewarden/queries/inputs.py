@@ -1,6 +1,6 @@
 """What several queries start from: features, a feature store, landing folders, the served model."""
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +27,10 @@ def untagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scratch_database(spark: SparkSession) -> str:
-    """A new database, so that the tables of a query replace nobody else's."""
-    name = f"scratch_{uuid.uuid4().hex}"
+    """This application's own database, so that the tables of its queries replace nobody else's."""
+    name = "scratch_" + re.sub(r"\W", "_", spark.sparkContext.applicationId)
     folder = SharedPath(spark, scratch_folder(spark, "database"))
-    spark.sql("CREATE DATABASE IDENTIFIER(?) LOCATION ?", [name, folder.qualified])
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [name, folder.qualified])
     return name
 
 

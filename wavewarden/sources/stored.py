@@ -10,7 +10,9 @@ from wavewarden.session import prepare
 from wavewarden.sources.files import SharedPath
 
 # Features hardly ever repeat, so building dictionaries for them is wasted work.
-_PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in FEATURES}
+_PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{name}": "false" for name in (*FEATURES, "raw_value")
+}
 
 
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -38,12 +40,15 @@ class StoredTable:
     spark: SparkSession
     path: str
     schema: str
-    partition_by: str | None = None
+    partition_by: str | tuple[str, ...] = ()
     name: str | None = None
 
     def exists(self) -> bool:
         return SharedPath(self.spark, self.path).exists()
 
+    def is_in_catalog(self) -> bool:
+        return self.name is not None and self.spark.catalog.tableExists(self.name)
+
     def read(self) -> DataFrame:
         return prepare(self.spark).read.schema(self.schema).parquet(self.path)
 
@@ -61,7 +66,7 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall, and leave the others as they are."""
         self._writer(rows, "dynamic").save(self.path)
-        if self.name is not None and self.spark.catalog.tableExists(self.name):
+        if self.is_in_catalog():
             self.spark.catalog.recoverPartitions(self.name)
 
     def rewrite_partitions(self, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -87,6 +92,6 @@ class StoredTable:
         return (
             rows.write.format("parquet")
             .options(partitionOverwriteMode=overwrite_mode, **_PARQUET_OPTIONS)
-            .partitionBy([self.partition_by] if self.partition_by else [])
+            .partitionBy(self.partition_by)
             .mode("overwrite")
         )
