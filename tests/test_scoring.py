@@ -10,7 +10,14 @@ import pytest
 from tests import plain_network
 from tests.plain_network import small_bundle
 from tests.support import assert_same, duck, table, tuples
-from wavewarden.model.bundle import Bundle, BundleError, loadable_bundles, validate_bundles
+from wavewarden.model.bundle import (
+    Bundle,
+    BundleError,
+    load_tensors,
+    loadable_bundles,
+    save_served_tensors,
+    validate_bundles,
+)
 from wavewarden.model.network import Architecture, Network
 from wavewarden.model.scoring import score_frames
 from wavewarden.operators.readings import union_series
@@ -117,6 +124,17 @@ def test_the_served_model_survives_a_round_trip(spark, small_data):
     assert_same(models.model_bundle_round_trip(spark, small_data), expected.to_arrow_table(), 0, 0)
 
 
+def test_bundles_load_alike_however_they_were_saved(spark, small_data, served, tmp_path):
+    (configs, weights), folder = saved_models(spark, small_data), str(tmp_path)
+    served.save(spark, folder)
+    assert_same(load_tensors(spark, folder)[1], served.tensor_table(), 0, 0)
+    save_served_tensors(configs, weights, folder)
+    assert Bundle.load(spark, folder).weights.tobytes() == served.weights.tobytes()
+    save_served_tensors(configs, weights.where("tensor_name != 'output_layer.bias'"), folder)
+    with pytest.raises(BundleError, match="do not fit"):
+        load_tensors(spark, folder)
+
+
 def test_requests_are_rejected_for_the_first_reason_that_applies(spark, tmp_path):
     cases = [
         (FRAME, "ok"),
@@ -194,6 +212,22 @@ def test_incident_delays(spark, small_data, served, history):
     assert_same(models.incident_detection_delay(spark, small_data), expected.to_arrow_table())
 
 
+def test_alerts_are_explained_by_feature_and_step(spark, small_data, served, history):
+    frames = np.array(history["frame"].to_pylist())
+    squares = np.square(plain_network.reconstruct(served, frames) - frames)
+    errors, shares = squares.mean(axis=(1, 2)), squares / squares.sum(axis=(1, 2), keepdims=True)
+    expected = (
+        history.select(["category", "series_name", "end_pos", "end_ts"])
+        .append_column("error", [errors])
+        .append_column("top_feature", [np.take(FEATURES, shares.sum(axis=1).argmax(axis=1))])
+        .append_column("feature_shares", [shares.sum(axis=1).tolist()])
+        .append_column("step_shares", [shares.sum(axis=2).tolist()])
+        .filter(errors > served.threshold)
+    )
+    assert 0 < len(expected) < len(history)
+    assert_same(models.explain_alerts(spark, small_data), expected, absolute=1e-5)
+
+
 def test_comparison_of_saved_models(spark, small_data, history):
     sequences, expected = history.to_pandas(), {}
     for bundle in loadable_bundles(*saved_models(spark, small_data)):

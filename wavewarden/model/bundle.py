@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from wavewarden.model.network import Architecture
 from wavewarden.schema import FEATURES, WINDOW_SIZE
 from wavewarden.sources.files import SharedPath
+from wavewarden.sources.tables import local_table
+
+_TENSOR_SCHEMA = "tensor_name string, shape array<int>, weights array<float>"
 
 
 class BundleError(ValueError):
@@ -64,8 +68,10 @@ class Bundle:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Bundle":
         config = SharedPath(spark, f"{folder}/config.json").read_json()
-        tensors = SharedPath(spark, f"{folder}/{config['weights_file']}").read_parquet()
-        return cls.from_tensors(config, tensors)
+        path = f"{folder}/{config['weights_file']}"
+        if path.endswith(".parquet"):
+            return cls.from_tensors(config, SharedPath(spark, path).read_parquet())
+        return cls.from_tensors(config, spark.read.schema(_TENSOR_SCHEMA).parquet(path).toArrow())
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the bundle in `folder`.
@@ -140,10 +146,29 @@ def validate_bundles(configs: DataFrame, weights: DataFrame) -> DataFrame:
 
 def served_bundle(configs: DataFrame, weights: DataFrame) -> Bundle:
     """The bundle that was saved last; the greatest run id on ties."""
-    config = configs.orderBy(F.desc("saved_at"), F.desc("run_id")).first()
-    if config is None:
-        raise BundleError("no model has been saved")
-    return _from_tables(config, weights)
+    return _from_tables(_served_config(configs), weights)
+
+
+def save_served_tensors(configs: DataFrame, weights: DataFrame, folder: str) -> None:
+    """`Bundle.save` for the served model of two tables; executors write its tensors."""
+    config = _served_config(configs).asDict() | {"weights_file": f"weights-{uuid.uuid4().hex}"}
+    del config["saved_at"]
+    tensors = weights.where(F.col("run_id") == config["run_id"]).drop("run_id")
+    tensors.write.parquet(f"{folder}/{config['weights_file']}")
+    SharedPath(configs.sparkSession, f"{folder}/config.json").write_json(config)
+
+
+def load_tensors(spark: SparkSession, folder: str) -> tuple[dict, DataFrame]:
+    """The config of the bundle in `folder` and a row per tensor, checked where they are stored."""
+    config = SharedPath(spark, f"{folder}/config.json").read_json()
+    tensors = spark.read.schema(_TENSOR_SCHEMA).parquet(f"{folder}/{config['weights_file']}")
+    shape = {name: config[name] for name in ("run_id", "n_features", "hidden_size", "n_layers")}
+    schema = "run_id string, n_features int, hidden_size int, n_layers int"
+    own = tensors.withColumn("run_id", F.lit(config["run_id"]))
+    verdict = validate_bundles(local_table(spark, schema, [shape]), own).first()
+    if not verdict.loadable:
+        raise BundleError(f"the weights of {config['run_id']} do not fit its config: {verdict}")
+    return config, tensors
 
 
 def loadable_bundles(configs: DataFrame, weights: DataFrame) -> Iterator[Bundle]:
@@ -152,6 +177,13 @@ def loadable_bundles(configs: DataFrame, weights: DataFrame) -> Iterator[Bundle]
         yield _from_tables(config, weights)
 
 
+def _served_config(configs: DataFrame) -> Row:
+    config = configs.orderBy(F.desc("saved_at"), F.desc("run_id")).first()
+    if config is None:
+        raise BundleError("no model has been saved")
+    return config
+
+
 def _from_tables(config: Row, weights: DataFrame) -> Bundle:
     tensors = weights.where(F.col("run_id") == config.run_id).toArrow()
     return Bundle.from_tensors(config.asDict(), tensors)
