@@ -11,7 +11,8 @@ from wavewarden.operators.messages import decode_messages, encode_messages, slid
 from wavewarden.plans.publishing import publish_readings
 from wavewarden.queries import feed
 from wavewarden.schema import POINT, STREAMED_CATEGORIES
-from wavewarden.sources.topics import FolderTopic, KafkaTopic, open_topic
+from wavewarden.sources.topics import FolderTopic, KafkaTopic, SourceSettings, open_topic
+from wavewarden.streaming.ingest import FeedIngest
 
 NOTHING = (None, None, None, None)
 
@@ -27,7 +28,12 @@ def test_each_field_is_decoded_by_itself(spark):
         b'{"value": 1, "category": "cut': NOTHING,
         b'{"value": 1} and more': NOTHING,
         b'{"value": 1}, {"value": 2}': NOTHING,
+        b'{"value": 1, "category":"a"}] junk': NOTHING,
+        b'{"value": 1},{"timestamp":"0"}]': NOTHING,
+        b'{"timestamp": "2025-03-01T00:05"}': (minute(5), *NOTHING[1:]),
+        b'{"timestamp": "2025-03-01T01:05+01:00"}': (minute(5), *NOTHING[1:]),
         b'[{"value": 1}]': NOTHING,
+        b"null": NOTHING,
         b"{'value': 1}": NOTHING,
         b'{"value": 1, "category": "\xff"}': NOTHING,
         b"": NOTHING,
@@ -74,8 +80,19 @@ def test_a_folder_gets_each_key_in_order(spark, tmp_path, tiny_segments):
     readings = table(spark, "readings", series("long", range(500))[::-1] + series("short", [1]))
     assert publish_readings(readings, FolderTopic(str(tmp_path)), ["plant"]) == 501
     written = pq.read_table(sorted(tmp_path.glob("part-*"))).to_pylist()
-    offsets = [row["msg_offset"] for row in written if row["msg_key"] == b"long"]
-    assert offsets == list(range(1, 501))
+    assert [row["seq"] for row in written if row["msg_key"] == b"long"] == list(range(1, 501))
+    offsets = [row["msg_offset"] for row in written]
+    assert offsets == sorted(set(offsets))
+
+
+def test_a_correction_that_is_published_later_wins(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for rows in (series("a", [1, 2, 3]) + series("b", [4, 5, 6]), series("a", [0, 0, 99])[2:]):
+        publish_readings(table(spark, "readings", rows), topic, None)
+    published, job = spark.read.parquet(topic.path), FeedIngest(spark, str(tmp_path / "landed"))
+    job.process(published, 0)
+    assert published.select("msg_offset").distinct().count() == 7
+    assert [value for (value,) in tuples(job.readings.read(), "value")] == [1, 2, 4, 5, 6, 99]
 
 
 def test_kafka_gets_each_key_in_order_in_bounded_waves(spark, monkeypatch):
@@ -90,3 +107,14 @@ def test_kafka_gets_each_key_in_order_in_bounded_waves(spark, monkeypatch):
 def test_topic_addresses():
     assert open_topic("kafka://one:9092,two:9092/feed") == KafkaTopic("one:9092,two:9092", "feed")
     assert open_topic("data/feed") == FolderTopic("data/feed")
+
+
+def test_source_settings_reach_kafka():
+    topic, secure = KafkaTopic("one:9092", "feed"), {"kafka.security.protocol": "SSL"}
+    assert topic.source_options(SourceSettings())["startingOffsets"] == "latest"
+    assert topic.source_options(SourceSettings("17", 500, secure)) == secure | {
+        "kafka.bootstrap.servers": "one:9092",
+        "subscribe": "feed",
+        "startingOffsets": '{"feed": {"0": 17}}',
+        "maxOffsetsPerTrigger": "500",
+    }

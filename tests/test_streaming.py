@@ -11,17 +11,20 @@ from tests import plain_network
 from tests.plain_network import small_bundle
 from tests.support import assert_same, duck, minute, records, series, table, tuples
 from wavewarden.operators.features import SeriesFeatures
+from wavewarden.operators.messages import decode_messages
+from wavewarden.operators.updates import window_updates
 from wavewarden.plans.publishing import replay_readings
 from wavewarden.queries import feed as queries
 from wavewarden.queries.features_sql import FIT_SERIES_SCALERS_SQL
-from wavewarden.queries.feed_sql import STREAM_ROLLING_FEATURES_SQL, STREAM_STATS_RESTART_SQL
+from wavewarden.queries.feed_sql import STREAM_ROLLING_FEATURES_SQL
 from wavewarden.queries.inputs import served_model
 from wavewarden.queries.inputs_sql import one_row_per_feature
 from wavewarden.schema import FEATURES
 from wavewarden.sources.stored import save_parquet
 from wavewarden.sources.tables import stream_as
-from wavewarden.sources.topics import FolderTopic
+from wavewarden.sources.topics import FolderTopic, SourceSettings
 from wavewarden.streaming import windows
+from wavewarden.streaming.catch_up import CatchUp
 from wavewarden.streaming.drift import ValueDriftWatch
 from wavewarden.streaming.features import LiveFeatures, LiveScores
 from wavewarden.streaming.ingest import FeedIngest
@@ -63,11 +66,87 @@ def test_a_late_message_updates_only_its_open_windows(spark, topic, output, chec
     assert n_dropped == 4 + 12
 
 
-def test_the_last_update_of_each_window_is_its_final_state(spark, small_data):
-    updates = queries.stream_update_feed(spark, small_data)
-    latest = latest_by(["series_name", "category", "window_start"])(updates).drop("batch_id")
-    assert updates.count() > latest.count()
-    assert_same(latest, duck(small_data).sql(STREAM_STATS_RESTART_SQL).to_arrow_table())
+def test_the_update_feed_equals_a_stream_with_one_batch_per_trigger(
+    spark, topic, output, checkpoint
+):
+    big = 1e9
+    triggers = [
+        [("a", 120, big + 1), ("a", 121, None), ("flat", 120, 0.1), (None, 119, None)],
+        [("a", 121, big + 2), ("a", 90, big + 4), ("flat", 122, 0.1), ("flat", 127, 0.1)],
+        [("a", 30, 7), (None, 119, 2), ("a", 200, 1)],
+    ]
+    emitted = AppendTable(spark, output, windows.WINDOW_STATS_SCHEMA)
+    deliveries = (topic.append(records(spark, m, arrived=n / 2)) for n, m in enumerate(triggers))
+    windows.catch_up_after_each(spark, deliveries, topic, emitted.write, checkpoint)
+
+    updates = window_updates(decode_messages(spark.read.parquet(topic.path)))
+    # The stream follows each batch with an empty one, in which its watermark moves.
+    expected = emitted.read_batches().selectExpr("* EXCEPT (batch_id)", "ceil(batch_id / 2) AS n")
+    assert_same(updates.drop("trigger_at").withColumnRenamed("batch_id", "n"), expected, 1e-6, 0)
+    last_window = updates.where(f"series_name = 'flat' AND window_start = '{minute(120)}'")
+    assert tuples(last_window, "trigger_at", "n_values", "rolling_mean", "rolling_std") == [
+        (minute(0.5), 1, 0.1, None),
+        (minute(1), 3, 0.1, 0),
+    ]
+
+
+def test_the_recorded_feed_gets_a_trigger_every_thirty_seconds(spark, small_data):
+    updates = queries.stream_update_feed(spark, small_data).toArrow()
+    keys = ["series_name", "category", "window_start", "trigger_at"]
+    assert len(updates.group_by(keys).aggregate([])) == len(updates)
+    times = updates["trigger_at"].unique().to_pylist()
+    assert len(times) > 100 and {time.second for time in times} == {0, 30}
+
+
+def test_times_before_1970_are_not_late_and_state_is_on_disk(spark, topic, output, checkpoint):
+    topic.append(records(spark, [("a", -60 * 365 * 1440, 1)]))
+    stored = windows.window_stats_table(spark, output)
+    query = windows.start_sliding_stats(topic.read(spark), stored.write, checkpoint, CATCH_UP)
+    query.awaitTermination()
+    assert [start.year for (start,) in tuples(stored.read(), "window_start")] == [1965] * 12
+    assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
+
+
+def test_catching_up_takes_exact_batches_across_restarts(spark, topic, output, checkpoint):
+    def catch_up(start: str) -> None:
+        job.start(SourceSettings(start, batch_size=3), checkpoint).awaitTermination()
+
+    job = CatchUp(spark, topic, output)
+    topic.append(records(spark, [("old", 0, 1)]))
+    catch_up("latest")
+    # The broken message is made up for the test.
+    topic.append(records(spark, [("a", 9, 1), b"cut", ("a", 7, None), ("a", 1, 1)], 50))
+    topic.append(records(spark, [("a", 2, 1), ("a", 3, 1), ("a", 3, 1), ("a", 4, 1)], 10))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job.progress, "write", lambda *_: 1 / 0)
+        catch_up("latest")
+    catch_up("earliest")
+
+    assert tuples(job.progress.read_batches()) == [
+        (10, 12, 3, 3, minute(3), 5, 0),
+        (13, 51, 3, 2, minute(9), 2, 1),
+        (52, 53, 2, 1, minute(7), 0, 2),
+    ]
+    assert job.messages.read().count() == 8
+
+
+def test_catching_up_on_the_recorded_feed(spark, small_data):
+    rows = tuples(queries.decode_messages(spark, small_data))
+    size = math.ceil(len(rows) / 4)
+    expected = [
+        (n, some[0][0], some[-1][0], len(some), sum(None not in row for row in some))
+        + (max(row[1] for row in some if row[1]), len(rows[(n + 1) * size :]))
+        for n in range(4)
+        for some in [rows[n * size : (n + 1) * size]]
+    ]
+    assert tuples(queries.stream_catch_up(spark, small_data)) == expected
+
+
+def test_replay_slices_are_bounded_in_messages(spark, topic, output, checkpoint):
+    updates = AppendTable(spark, output, windows.WINDOW_STATS_SCHEMA)
+    readings = as_readings(spark, [(name, 0, 1) for name in "abc"])
+    replay_readings(readings, topic, updates.write, checkpoint, 1, None, slice_messages=2)
+    assert tuples(updates.read_batches().groupBy("batch_id").count(), "count") == [(12,), (24,)]
 
 
 def test_the_console_feed_runs_on_a_timer(spark, topic, checkpoint):
@@ -164,8 +243,25 @@ def test_live_features_equal_batch_features_across_restarts(spark, topic, output
 
     assert_same(job.features.read(), SeriesFeatures(as_readings(spark, points)).unscaled())
     assert tuples(job.rejects.read(), "reason") == [("late",)]
-    for slot in "ab":
-        assert spark.read.parquet(f"{checkpoint}/carried/{slot}").count() < 30
+    assert job.carried.read().count() < 30
+
+
+def test_each_series_keeps_its_own_time_and_only_changed_ones_are_written(
+    spark, output, checkpoint
+):
+    def process(batch_id: int, points: list, arrived: int) -> list[str]:
+        job.process(records(spark, points, arrived=arrived), batch_id)
+        written = job.carried.read_batches([2 * batch_id]).select("series_name").distinct()
+        return [name for (name,) in tuples(written)]
+
+    job = LiveFeatures(spark, output, checkpoint)
+    first = [("a", at, at) for at in (0, 1, 7, 8)] + [("wrong clock", 10**7, 1)]
+    assert process(0, first, arrived=8) == ["a", "wrong clock"]
+    assert process(1, [("a", 3, 3)], arrived=9) == ["a"]
+    assert job.features.read().isEmpty()
+    assert process(2, [("b", 30, 1)], arrived=30) == ["a", "b"]
+    assert tuples(job.features.read(), "pos", "value") == list(enumerate([0, 1, 3, 7, 8], 1))
+    assert job.rejects.read().isEmpty()
 
 
 def test_live_scores_of_a_long_series_survive_a_replay(spark, tmp_path, tiny_segments, checkpoint):
@@ -233,3 +329,9 @@ def test_value_drift_adds_up_over_batches(spark, output):
         ("plant", "a", 2, 2, 1.0, True),
         ("plant", "new", 0, 1, None, None),
     ]
+
+
+def test_a_huge_live_value_gives_a_huge_drift_score(spark, output):
+    watch = ValueDriftWatch(table(spark, "readings", series("a", [0, 2, 50])), output)
+    watch.process(records(spark, [("a", 0, 1e200)]), 0)
+    assert tuples(watch.drift.read(), "drift_score", "drifted") == [(pytest.approx(1e200), True)]

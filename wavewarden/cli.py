@@ -3,13 +3,16 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, is_dataclass
 from datetime import date
 from types import NoneType, UnionType
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from wavewarden.model import scoring
+from wavewarden.model.bundle import Bundle
 from wavewarden.model.training import TrainingSettings
 from wavewarden.plans import features, ingest, monitoring, publishing, serving, training
 from wavewarden.plans.training import ModelFolder
@@ -21,19 +24,44 @@ from wavewarden.sources.landing import read_series_files
 from wavewarden.sources.run_log import RunLog
 from wavewarden.sources.stored import save_parquet
 from wavewarden.sources.tables import read_as, stream_as
-from wavewarden.sources.topics import open_topic
+from wavewarden.sources.topics import LATEST, FolderTopic, SourceSettings, open_topic
 from wavewarden.streaming import windows
+from wavewarden.streaming.catch_up import CatchUp
 from wavewarden.streaming.drift import ValueDriftWatch
 from wavewarden.streaming.features import LiveFeatures, LiveScores, OrderedFeed
 from wavewarden.streaming.ingest import FeedIngest
 from wavewarden.streaming.requests import RequestScorer
-from wavewarden.streaming.sinks import DEFAULT_TRIGGER
+from wavewarden.streaming.sinks import CATCH_UP, DEFAULT_TRIGGER
 
-_COMMANDS: dict[str, Callable] = {}
+_COMMANDS: list[Callable] = []
+
+
+@dataclass(frozen=True)
+class Feed:
+    """The options of every command that consumes the feed; `source_options` are `name=value`."""
+
+    topic: str
+    checkpoint: str
+    trigger: str = DEFAULT_TRIGGER
+    start: str = LATEST
+    batch_size: int | None = None
+    source_options: tuple = ()
+
+    def settings(self) -> SourceSettings:
+        is_folder = isinstance(open_topic(self.topic), FolderTopic)
+        if is_folder and self.batch_size and self.trigger != CATCH_UP:
+            raise SystemExit(
+                f"for a folder, --batch-size needs --trigger {CATCH_UP}; "
+                "on a timer, limit batches with --source-options maxFilesPerTrigger=<n>"
+            )
+        return SourceSettings(self.start, self.batch_size, _named_values(self.source_options))
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        return open_topic(self.topic).consume(spark, self.settings(), self.checkpoint)
 
 
 def command(function: Callable) -> Callable:
-    _COMMANDS[function.__name__.replace("_", "-")] = function
+    _COMMANDS.append(function)
     return function
 
 
@@ -71,12 +99,13 @@ def merge_files(spark, series: str, store: str, delivery: str):
 
 
 @command
-def build_store(spark, readings: str, label_windows: str, store: str):
+def build_store(spark, readings: str, label_windows: str, store: str, no_export: bool = False):
     """Build the feature store from tables of readings and labelled intervals."""
     features.build_feature_store(
         FeatureStore(spark, store),
         read_as(spark, readings, "readings"),
         read_as(spark, label_windows, "label_windows"),
+        export=not no_export,
     )
 
 
@@ -90,10 +119,22 @@ def files_to_store(
 
 @command
 def refresh_store(spark, series: str, labels: str, store: str):
-    """Apply a delivery of files to the feature store, and export its features again."""
+    """Apply a delivery of files to the feature store."""
     target = FeatureStore(spark, store)
     features.refresh_feature_store(target, *ingest.load_delivery(spark, series, labels, store))
-    features.export_features(target)
+
+
+@command
+def compact_store(spark, store: str):
+    """Merge the layers that refreshes have added to the feature store."""
+    features.compact_feature_store(FeatureStore(spark, store))
+
+
+@command
+def read_split(spark, store: str, split: str, output: str, normal_only: bool = False):
+    """Save one split of the stored features to <output>/<split>."""
+    rows = FeatureStore(spark, store).read_split(split, normal_only=normal_only)
+    save_parquet(rows, f"{output}/{split}")
 
 
 @command
@@ -148,6 +189,13 @@ def score_history(spark, store: str, model: str, output: str):
     serving.score_history(FeatureStore(spark, store).read_features(), model, output)
 
 
+@command
+def explain_alerts(spark, store: str, model: str, output: str):
+    """Save which features and steps make up each alert's error to <output>/explanations."""
+    rows, bundle = FeatureStore(spark, store).read_features(), Bundle.load(spark, model)
+    save_parquet(scoring.explain_alerts(rows, bundle), f"{output}/explanations")
+
+
 @command
 def log_evaluation(spark, scores: str, log: str, entry: str):
     """Append the thresholds and test metrics of recorded scores to a run log."""
@@ -174,75 +222,88 @@ def backfill_drift(spark, store: str, reports: str, dates: tuple | None = None):
 
 
 @command
-def publish(spark, readings: str, topic: str, categories: tuple = STREAMED_CATEGORIES):
+def publish(
+    spark,
+    readings: str,
+    topic: str,
+    categories: tuple = STREAMED_CATEGORIES,
+    topic_options: tuple = (),
+):
     """Publish stored readings to a topic: a folder, or kafka://<servers>/<name>."""
-    publishing.publish_readings(read_as(spark, readings, "readings"), open_topic(topic), categories)
+    target = open_topic(topic, _named_values(topic_options))
+    publishing.publish_readings(read_as(spark, readings, "readings"), target, categories)
 
 
 @command
-def replay(spark, readings: str, topic: str, output: str, checkpoint: str, slices: int = 24):
+def replay(
+    spark,
+    readings: str,
+    topic: str,
+    output: str,
+    checkpoint: str,
+    slice_messages: int = publishing.SLICE_MESSAGES,
+    topic_options: tuple = (),
+):
     """Backfill the sliding statistics by sending stored readings through a topic."""
-    history, table = read_as(spark, readings, "readings"), windows.window_stats_table(spark, output)
-    source = open_topic(topic, starting_offsets="earliest")
-    publishing.replay_readings(history, source, table.write, checkpoint, slices)
+    publishing.replay_readings(
+        read_as(spark, readings, "readings"),
+        open_topic(topic, _named_values(topic_options)),
+        windows.window_stats_table(spark, output).write,
+        checkpoint,
+        n_slices=1,
+        slice_messages=slice_messages,
+    )
 
 
 @command
-def stream_stats(
-    spark, topic: str, checkpoint: str, output: str | None = None, trigger: str = DEFAULT_TRIGGER
+def catch_up(
+    spark,
+    topic: str,
+    output: str,
+    checkpoint: str,
+    start: str = LATEST,
+    batch_size: int = publishing.SLICE_MESSAGES,
+    source_options: tuple = (),
 ):
+    """Decode the backlog from earliest, latest or an offset on, and log each batch's progress."""
+    source = SourceSettings(start, batch_size, _named_values(source_options))
+    CatchUp(spark, open_topic(topic), output).start(source, checkpoint).awaitTermination()
+
+
+@command
+def stream_stats(spark, feed: Feed, output: str | None = None):
     """Keep the sliding statistics of the feed in a table, or print them as they change."""
-    records = open_topic(topic).read(spark)
+    records = feed.records(spark)
     if output is None:
-        windows.start_console_feed(records, checkpoint, trigger).awaitTermination()
+        windows.start_console_feed(records, feed.checkpoint, feed.trigger).awaitTermination()
     else:
         sink = windows.window_stats_table(spark, output).write
-        windows.start_sliding_stats(records, sink, checkpoint, trigger).awaitTermination()
+        windows.start_sliding_stats(records, sink, feed.checkpoint, feed.trigger).awaitTermination()
 
 
 @command
-def stream_closed_windows(
-    spark, topic: str, output: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
-):
+def stream_closed_windows(spark, feed: Feed, output: str):
     """Append each sliding window once it can no longer change."""
-    records = open_topic(topic).read(spark)
-    windows.start_closed_windows(records, output, checkpoint, trigger).awaitTermination()
+    records = feed.records(spark)
+    windows.start_closed_windows(records, output, feed.checkpoint, feed.trigger).awaitTermination()
 
 
 @command
-def stream_ingest(spark, topic: str, output: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER):
+def stream_ingest(spark, feed: Feed, output: str):
     """Land the feed in a table of readings, and set bad messages aside."""
-    records = open_topic(topic).read(spark)
-    FeedIngest(spark, output).start(records, checkpoint, trigger).awaitTermination()
+    _consume(spark, FeedIngest(spark, output), feed)
 
 
 @command
-def stream_features(
-    spark,
-    topic: str,
-    output: str,
-    checkpoint: str,
-    trigger: str = DEFAULT_TRIGGER,
-    flush: bool = False,
-):
+def stream_features(spark, feed: Feed, output: str, flush: bool = False):
     """Compute the model's features on the feed."""
-    _run_ordered(spark, LiveFeatures(spark, output, checkpoint), topic, trigger, flush)
+    _consume(spark, LiveFeatures(spark, output, feed.checkpoint), feed, flush)
 
 
 @command
-def stream_scores(
-    spark,
-    topic: str,
-    model: str,
-    scalers: str,
-    output: str,
-    checkpoint: str,
-    trigger: str = DEFAULT_TRIGGER,
-    flush: bool = False,
-):
+def stream_scores(spark, feed: Feed, model: str, scalers: str, output: str, flush: bool = False):
     """Detect anomalies on the feed."""
-    job = LiveScores(spark, model, scalers, output, checkpoint)
-    _run_ordered(spark, job, topic, trigger, flush)
+    _consume(spark, LiveScores(spark, model, scalers, output, feed.checkpoint), feed, flush)
 
 
 @command
@@ -255,38 +316,56 @@ def stream_requests(
 
 
 @command
-def stream_drift(
-    spark, topic: str, readings: str, output: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
-):
+def stream_drift(spark, feed: Feed, readings: str, output: str):
     """Watch the feed for series that have moved away from their training values."""
-    watch = ValueDriftWatch(read_as(spark, readings, "readings"), output)
-    watch.start(open_topic(topic).read(spark), checkpoint, trigger).awaitTermination()
+    _consume(spark, ValueDriftWatch(read_as(spark, readings, "readings"), output), feed)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("wavewarden", description="Anomaly detection jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in _COMMANDS.items():
-        summary = function.__doc__
-        _add_options(commands.add_parser(name, help=summary, description=summary), function)
+    run_command(parser, _COMMANDS, argv)
+
+
+def run_command(
+    parser: argparse.ArgumentParser, functions: Iterable[Callable], argv: Sequence[str] | None
+) -> None:
+    """Offer each function as a command, and call the chosen one with a session and its options."""
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for function in functions:
+        name, summary = function.__name__.replace("_", "-"), function.__doc__
+        choice = commands.add_parser(name, help=summary, description=summary)
+        choice.set_defaults(function=function)
+        _add_options(choice, function)
     options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wavewarden").setLevel(logging.INFO)
-    _call(_COMMANDS[options["command"]], options | {"spark": create_session()})
+    _call(options["function"], options | {"spark": create_session()})
 
 
-def _run_ordered(
-    spark: SparkSession, job: OrderedFeed, topic: str, trigger: str, flush: bool
+def _consume(
+    spark: SparkSession,
+    job: FeedIngest | OrderedFeed | ValueDriftWatch,
+    feed: Feed,
+    flush: bool = False,
 ) -> None:
-    job.start(open_topic(topic).read(spark), trigger).awaitTermination()
+    if isinstance(job, OrderedFeed):
+        job.start(feed.records(spark), feed.trigger).awaitTermination()
+    else:
+        job.start(feed.records(spark), feed.checkpoint, feed.trigger).awaitTermination()
     if flush:
         job.flush()
 
 
+def _named_values(options: Sequence[str]) -> dict[str, str]:
+    if not all("=" in option for option in options):
+        raise SystemExit("options of a source or topic must be written as name=value")
+    return dict(option.split("=", 1) for option in options)
+
+
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         kind, default = parameter.annotation, parameter.default
-        if kind is TrainingSettings:
+        if is_dataclass(kind):
             _add_options(parser, kind)
         elif name != "spark":
             if isinstance(kind, UnionType):
@@ -304,7 +383,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def _call(function: Callable, options: dict):
+    def argument(name: str, kind: type):
+        return _call(kind, options) if is_dataclass(kind) else options[name]
+
     parameters = inspect.signature(function).parameters
-    if "settings" in parameters:
-        options = options | {"settings": _call(TrainingSettings, options)}
-    return function(**{name: options[name] for name in parameters})
+    return function(**{name: argument(name, p.annotation) for name, p in parameters.items()})

@@ -1,6 +1,7 @@
 """Jobs that send stored readings to the live feed."""
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,15 @@ from pyspark.sql import DataFrame
 from wavewarden.operators.messages import encode_messages
 from wavewarden.operators.readings import chronological_merge, number_by_time, select_categories
 from wavewarden.schema import STREAMED_CATEGORIES
-from wavewarden.scratch import scratch_folder
+from wavewarden.scratch import stored
 from wavewarden.session import task_count
-from wavewarden.sources.stored import save_parquet
 from wavewarden.sources.topics import Topic
 from wavewarden.streaming.windows import BatchSink, catch_up_after_each
 
 logger = logging.getLogger(__name__)
 
+SLICE_MESSAGES = 5_000_000
+
 
 def publish_readings(
     readings: DataFrame, topic: Topic, categories: Sequence[str] | None = STREAMED_CATEGORIES
@@ -23,7 +25,7 @@ def publish_readings(
     """Publish readings in bulk, keyed by series name and in time order; return their number."""
     points = select_categories(readings, categories).where("ts IS NOT NULL")
     numbered = number_by_time(points, ["series_name"])
-    topic.publish(_messages_in_order(numbered, "series_name", "seq"))
+    topic.publish(_messages_in_order(numbered, "ts", "series_name", "seq"))
     n_messages = points.count()
     logger.info("published %d messages", n_messages)
     return n_messages
@@ -36,22 +38,26 @@ def replay_readings(
     checkpoint: str,
     n_slices: int,
     categories: Sequence[str] | None = STREAMED_CATEGORIES,
+    slice_messages: int = SLICE_MESSAGES,
 ) -> None:
     """Backfill the sliding statistics through the live path, in time order over all series.
 
     Tasks publish in parallel, so messages are only in order from one slice to the next. The stream
-    takes each slice as one batch, and thus never sees a message older than one it has had.
+    takes each slice as one batch, and thus never sees a message older than one it has had. There
+    are `n_slices`, or as many more as keep each within `slice_messages`.
     """
-    slices = _publish_slices(select_categories(readings, categories), topic, n_slices)
+    timeline = stored(chronological_merge(select_categories(readings, categories)))
+    n_messages = timeline.count()
+    n_slices = max(n_slices, math.ceil(n_messages / slice_messages))
+    slices = _publish_slices(timeline, topic, n_messages, n_slices)
     n_dropped = catch_up_after_each(readings.sparkSession, slices, topic, sink, checkpoint)
     if n_dropped:
         raise RuntimeError(f"{n_dropped} updates came too late: {checkpoint} has seen newer data")
 
 
-def _publish_slices(readings: DataFrame, topic: Topic, n_slices: int) -> Iterator[None]:
-    folder = scratch_folder(readings.sparkSession, "timeline")
-    timeline = save_parquet(chronological_merge(readings), folder)
-    n_messages = timeline.count()
+def _publish_slices(
+    timeline: DataFrame, topic: Topic, n_messages: int, n_slices: int
+) -> Iterator[None]:
     for index in range(n_slices):
         after, up_to = index * n_messages // n_slices, (index + 1) * n_messages // n_slices
         in_slice = timeline.where(f"seq > {after} AND seq <= {up_to}")

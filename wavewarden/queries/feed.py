@@ -1,24 +1,30 @@
 """Queries on the live feed. Each stream works off the recorded feed and returns what it stored."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wavewarden.operators import messages
 from wavewarden.operators.features import SeriesFeatures
+from wavewarden.operators.updates import window_updates
 from wavewarden.plans import publishing
 from wavewarden.queries.inputs import served_model_folder
-from wavewarden.scratch import materialize, scratch_folder
+from wavewarden.scratch import scratch_folder, stored
 from wavewarden.sources.stored import save_parquet
-from wavewarden.sources.tables import read_as, read_table, stream_table
-from wavewarden.sources.topics import FolderTopic
+from wavewarden.sources.tables import SCHEMAS, read_table, stream_table
+from wavewarden.sources.topics import EARLIEST, FolderTopic, SourceSettings
 from wavewarden.streaming import windows
+from wavewarden.streaming.catch_up import CatchUp
 from wavewarden.streaming.drift import ValueDriftWatch
 from wavewarden.streaming.features import LiveFeatures, LiveScores
 from wavewarden.streaming.ingest import FeedIngest
 from wavewarden.streaming.requests import RequestScorer
-from wavewarden.streaming.sinks import CATCH_UP, AppendTable
+from wavewarden.streaming.sinks import CATCH_UP
 
 _HALF_DAY_MINUTES = 720
 _REPLAY_SLICES = 3
+_CATCH_UP_BATCHES = 4
+_CATCH_UP_MESSAGES = 5_000_000
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +36,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order the feed is, per category."""
     decoded = decode_messages(spark, data_dir).select("msg_offset", "ts", "category")
-    return messages.lateness_audit(materialize(decoded))
+    return messages.lateness_audit(stored(decoded))
 
 
 def sliding_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +48,10 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that publishing the streamed categories leaves in a topic, decoded again."""
     topic = _empty_topic(spark)
     publishing.publish_readings(read_table(spark, data_dir, "readings"), topic)
-    records = read_as(spark, topic.path, "topic_messages")
+    records = spark.read.schema(f"{SCHEMAS['topic_messages']}, seq bigint").parquet(topic.path)
     return messages.decode_messages(records).selectExpr(
         "string(msg_key) AS msg_key",
-        "msg_offset AS seq",
+        "seq",
         "category",
         "ts",
         "value",
@@ -71,18 +77,26 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stats_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding windows when the job is started anew for each half day of the feed."""
     table = windows.window_stats_table(spark, scratch_folder(spark, "windows"))
-    _work_off_by_half_day(spark, data_dir, table)
+    topic, recorded = _empty_topic(spark), read_table(spark, data_dir, "topic_messages")
+    deliveries = windows.deliver_by_arrival(recorded, topic, _HALF_DAY_MINUTES)
+    windows.catch_up_after_each(spark, deliveries, topic, table.write, _checkpoint(spark))
     return table.read()
 
 
 def stream_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every window update, with the `batch_id` of the trigger that emitted it.
+    """The windows that each 30-second trigger changed, as the live job would have shown them."""
+    records = read_table(spark, data_dir, "topic_messages").select("arrived_at", "payload")
+    return window_updates(messages.decode_messages(records))
+
 
-    Live, a trigger fires every 30 seconds; the recorded feed gets one per half day.
-    """
-    updates = AppendTable(spark, scratch_folder(spark, "updates"), windows.WINDOW_STATS_SCHEMA)
-    _work_off_by_half_day(spark, data_dir, updates)
-    return updates.read_batches()
+def stream_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The progress log of working off the whole feed in four batches, or more if it is large."""
+    n_messages = max(read_table(spark, data_dir, "topic_messages").count(), 1)
+    batch_size = min(math.ceil(n_messages / _CATCH_UP_BATCHES), _CATCH_UP_MESSAGES)
+    topic = FolderTopic(f"{data_dir}/topic_messages.parquet")
+    job = CatchUp(spark, topic, scratch_folder(spark, "caught_up"))
+    job.start(SourceSettings(EARLIEST, batch_size), _checkpoint(spark)).awaitTermination()
+    return job.progress.read_batches().selectExpr("batch_id", "* EXCEPT (batch_id)")
 
 
 def replay_to_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +158,3 @@ def _checkpoint(spark: SparkSession) -> str:
 
 def _empty_topic(spark: SparkSession) -> FolderTopic:
     return FolderTopic(scratch_folder(spark, "topic"))
-
-
-def _work_off_by_half_day(spark: SparkSession, data_dir: str, table: AppendTable) -> None:
-    topic, recorded = _empty_topic(spark), read_table(spark, data_dir, "topic_messages")
-    deliveries = windows.deliver_by_arrival(recorded, topic, _HALF_DAY_MINUTES)
-    windows.catch_up_after_each(spark, deliveries, topic, table.write, _checkpoint(spark))

@@ -15,6 +15,14 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Stream state lies on disk, where it may outgrow the heap, and only its changes are uploaded.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def create_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -26,10 +34,13 @@ def create_session(settings: dict[str, str] | None = None) -> SparkSession:
 def prepare(spark: SparkSession) -> SparkSession:
     """Make times without a zone, calendar days and clock hours mean UTC in this session.
 
-    On a single machine, shuffles also default to a partition per core: streams keep a state store
-    for each of Spark's usual 200, and never merge them.
+    Stream state defaults to RocksDB. On a single machine, shuffles also default to a partition per
+    core: streams keep a state store for each of Spark's usual 200, and never merge them.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in _STATE_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     if spark.conf.get(_PARTITIONS, None) is None and is_local(spark):
         spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark

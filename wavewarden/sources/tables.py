@@ -43,9 +43,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def stream_as(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_as(spark: SparkSession, folder: str, name: str, /, **options) -> DataFrame:
     """The Parquet files that arrive in a folder, with the schema of the table `name`."""
-    return prepare(spark).readStream.schema(SCHEMAS[name]).parquet(folder)
+    return prepare(spark).readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -4,40 +4,104 @@ Both stream records shaped like `topic_messages`, and both publish messages that
 a `payload` and a `seq` that orders each key's messages.
 """
 
+import json
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavewarden.scratch import scratch_folder
-from wavewarden.session import prepare
+from wavewarden.operators.ordering import number_rows
+from wavewarden.scratch import stored
+from wavewarden.session import prepare, task_count
+from wavewarden.sources.files import SharedPath
 from wavewarden.sources.stored import save_parquet
-from wavewarden.sources.tables import stream_as
+from wavewarden.sources.tables import SCHEMAS, local_table, stream_as
+
+EARLIEST, LATEST = "earliest", "latest"
+
+
+@dataclass(frozen=True)
+class SourceSettings:
+    """How a job consumes a topic.
+
+    `start` is `earliest`, `latest` or the first offset to read, and counts only until the job has a
+    checkpoint. A batch holds at most `batch_size` messages. `options` reach the source unchanged.
+    """
+
+    start: str = LATEST
+    batch_size: int | None = None
+    options: dict[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if not re.fullmatch(rf"{EARLIEST}|{LATEST}|\d+", str(self.start)):
+            raise ValueError(f"start must be {EARLIEST}, {LATEST} or an offset, not {self.start!r}")
+        if self.batch_size is not None and self.batch_size < 1:
+            raise ValueError("batch_size must be at least 1")
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files, in which `seq` serves as the offset."""
+    """A folder of Parquet files, with one publisher at a time."""
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All records as a stream, from the earliest."""
         return stream_as(spark, self.path, "topic_messages")
 
+    def consume(self, spark: SparkSession, source: SourceSettings, checkpoint: str) -> DataFrame:
+        """The records as a stream for the job with this checkpoint.
+
+        Spark's file streams can limit files but not rows. With a `batch_size`, the unread records
+        are therefore first copied into files of the right sizes, and the stream ends with those.
+        """
+        saved = SharedPath(spark, f"{checkpoint}/source/position.json")
+        if not saved.exists():
+            files = source.batch_size and min(source.batch_size, task_count(spark))
+            saved.write_json({"after": self._before(spark, source), "files": files, "batches": 0})
+        position = saved.read_json()
+        if (position["files"] is None) != (source.batch_size is None):
+            raise ValueError(f"{checkpoint} must be used always with a batch size, or never")
+        if source.batch_size is None:
+            records = stream_as(spark, self.path, "topic_messages", **source.options)
+            return _after(records, position["after"])
+        unread = _after(self._records(spark, source.options), position["after"])
+        _copy_in_batches(unread, source.batch_size, f"{checkpoint}/source/backlog", saved)
+        limit = {"maxFilesPerTrigger": position["files"]}
+        return stream_as(spark, f"{checkpoint}/source/backlog/*", "topic_messages", **limit)
+
+    def count_after(self, spark: SparkSession, offset: int) -> int:
+        return _after(self._records(spark), offset).count()
+
     def publish(self, messages: DataFrame) -> None:
-        """Write the messages in the order in which they come."""
+        """Write the messages under offsets that rise, with gaps, in the order of the rows."""
+        first = (_last_offset(self._records(messages.sparkSession)) or 0) + 1
         self.append(
             messages.selectExpr(
-                "seq AS msg_offset",
+                f"{first} + monotonically_increasing_id() AS msg_offset",
                 "current_timestamp() AS arrived_at",
                 "binary(msg_key) AS msg_key",
                 "binary(payload) AS payload",
+                "seq",
             )
         )
 
     def append(self, records: DataFrame) -> None:
         records.write.mode("append").parquet(self.path)
 
+    def _records(self, spark: SparkSession, options: dict[str, str] | None = None) -> DataFrame:
+        schema = SCHEMAS["topic_messages"]
+        if not SharedPath(spark, self.path).exists():
+            return local_table(spark, schema, [])
+        return prepare(spark).read.schema(schema).options(**options or {}).parquet(self.path)
+
+    def _before(self, spark: SparkSession, source: SourceSettings) -> int | None:
+        """The last offset that a new job passes over, if any."""
+        if source.start == LATEST:
+            return _last_offset(self._records(spark, source.options))
+        return None if source.start == EARLIEST else int(source.start) - 1
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -45,19 +109,33 @@ class KafkaTopic:
 
     servers: str
     name: str
-    starting_offsets: str = "latest"
     messages_per_wave: int = 5_000_000
     options: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return (
-            prepare(spark)
-            .readStream.format("kafka")
-            .options(subscribe=self.name, startingOffsets=self.starting_offsets, **self._options)
-            .load()
-            .select("offset", "timestamp", "key", "value")
-            .toDF("msg_offset", "arrived_at", "msg_key", "payload")
-        )
+        """All records as a stream, from the earliest."""
+        return self.consume(spark, SourceSettings(EARLIEST))
+
+    def consume(
+        self, spark: SparkSession, source: SourceSettings, checkpoint: str | None = None
+    ) -> DataFrame:
+        """The records as a stream. Spark itself keeps the position in the job's checkpoint."""
+        reader = prepare(spark).readStream.format("kafka").options(**self.source_options(source))
+        records = reader.load().select("offset", "timestamp", "key", "value")
+        return records.toDF("msg_offset", "arrived_at", "msg_key", "payload")
+
+    def source_options(self, source: SourceSettings) -> dict[str, str]:
+        """An offset as `start` suits a topic of one partition; else set `startingOffsets`."""
+        start = source.start
+        if start not in (EARLIEST, LATEST):
+            start = json.dumps({self.name: {"0": int(start)}})
+        options = {"subscribe": self.name, "startingOffsets": start}
+        if source.batch_size is not None:
+            options["maxOffsetsPerTrigger"] = str(source.batch_size)
+        return options | self._options | source.options
+
+    def count_after(self, spark: SparkSession, offset: int) -> None:
+        """Unknown, since one offset says nothing about the other partitions."""
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages in waves of `seq`.
@@ -65,10 +143,7 @@ class KafkaTopic:
         Only one producer at a time can keep a key in order. Waves bound what a busy key asks of
         that one task, and what has to be sent again if the task is lost.
         """
-        staged = save_parquet(
-            messages.select("msg_key", "seq", "payload").sortWithinPartitions("seq"),
-            scratch_folder(messages.sparkSession, "outbox"),
-        )
+        staged = stored(messages.select("msg_key", "seq", "payload").sortWithinPartitions("seq"))
         first, last = staged.selectExpr("coalesce(min(seq), 1)", "coalesce(max(seq), 0)").first()
         for start in range(first, last + 1, self.messages_per_wave):
             self.send(
@@ -89,9 +164,35 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(address: str, starting_offsets: str = "latest") -> Topic:
-    """The topic at `kafka://<servers>/<name>`; any other address is a folder."""
+def open_topic(address: str, options: dict[str, str] | None = None) -> Topic:
+    """The topic at `kafka://<servers>/<name>`, reached with `options`, or else a folder."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
     servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name, starting_offsets)
+    return KafkaTopic(servers, name, options=options or {})
+
+
+def _after(records: DataFrame, offset: int | None) -> DataFrame:
+    return records if offset is None else records.where(F.col("msg_offset") > offset)
+
+
+def _last_offset(records: DataFrame) -> int | None:
+    return records.agg(F.max("msg_offset")).first()[0]
+
+
+def _copy_in_batches(records: DataFrame, batch_size: int, folder: str, saved: SharedPath) -> None:
+    """Give each batch a subfolder with a fixed number of files, and note it in `saved`.
+
+    A file stream takes files by age, which is why the batches are written one after another.
+    """
+    position = saved.read_json()
+    if batch_size < position["files"]:
+        raise ValueError(f"this checkpoint needs a batch size of at least {position['files']}")
+    numbered = number_rows(records, [], ["msg_offset"], "n")
+    numbered = stored(numbered.withColumn("batch", F.expr(f"(n - 1) div {batch_size}")), "batch")
+    file = F.pmod("n", F.lit(position["files"])).cast("int")
+    for number in range(-(-numbered.count() // batch_size)):
+        batch = numbered.where(f"batch = {number}").repartitionById(position["files"], file)
+        copy = save_parquet(batch.select(*records.columns), f"{folder}/{position['batches']}")
+        position |= {"after": _last_offset(copy), "batches": position["batches"] + 1}
+        saved.write_json(position)

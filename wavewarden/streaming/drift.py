@@ -10,10 +10,13 @@ from wavewarden.operators.messages import decode_messages
 from wavewarden.operators.readings import select_split
 from wavewarden.operators.timeline import chronological_split
 from wavewarden.schema import POINT, SERIES
-from wavewarden.scratch import broadcast_if_small, cached, materialize
+from wavewarden.scratch import cached, stored
+from wavewarden.streaming.clustering import SERIES_BUCKET, clustered, only_series
 from wavewarden.streaming.sinks import DEFAULT_TRIGGER, MergeTable, latest_by, start
 
-_LIVE_SCHEMA = "category string, series_name string, value double, n_current bigint"
+_LIVE_SCHEMA = (
+    f"category string, series_name string, value double, n_current bigint, {SERIES_BUCKET} int"
+)
 _DRIFT_SCHEMA = (
     "category string, series_name string, n_baseline bigint, n_live bigint, drift_score double, "
     "drifted boolean"
@@ -23,15 +26,15 @@ _DRIFT_SCHEMA = (
 class ValueDriftWatch:
     """Keeps in `drift` how far all live values of each series lie from its training values.
 
-    The distance is exact, so a batch reads all values of the series it touches. On a long history,
-    give it a trigger of minutes or hours.
+    The distance is exact, so a batch reads all values of the series it touches, and only those. If
+    most series send all the time, give it a trigger of minutes or hours.
     """
 
     def __init__(self, readings: DataFrame, output: str):
         spark = readings.sparkSession
         train = select_split(chronological_split(readings), "train")
-        self._baseline = materialize(
-            train.groupBy(*SERIES, "value").agg(F.count("*").alias("n_baseline"))
+        self._baseline = stored(
+            clustered(train.groupBy(*SERIES, "value").agg(F.count("*").alias("n_baseline")))
         )
         self._live = MergeTable(spark, f"{output}/live_values", _LIVE_SCHEMA, _add_counts)
         self.drift = MergeTable(spark, f"{output}/drift", _DRIFT_SCHEMA, latest_by(SERIES))
@@ -43,13 +46,12 @@ class ValueDriftWatch:
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         points = decode_messages(records.select("payload")).dropna(subset=POINT)
-        with cached(_add_counts(points.withColumn("n_current", F.lit(1)))) as arrived:
-            self._live.write(arrived, batch_id)
-            counts = (
-                self._baseline.unionByName(self._live.read(), allowMissingColumns=True)
-                .join(broadcast_if_small(arrived.select(*SERIES).distinct()), SERIES, "left_semi")
-                .fillna(0)
-            )
+        arrived = points.groupBy(*SERIES, "value").agg(F.count("*").alias("n_current"))
+        self._live.write(clustered(arrived), batch_id)
+        touched = only_series(self._live.read_batches([batch_id]))
+        live = self._live.read_part(touched)
+        counts = touched(self._baseline).unionByName(live, allowMissingColumns=True)
+        with cached(counts.fillna(0)) as counts:
             scored = with_drift_score(distances(counts, SERIES)).selectExpr(
                 *SERIES, "n_baseline", "n_current AS n_live", "drift_score", "drifted"
             )
@@ -57,4 +59,5 @@ class ValueDriftWatch:
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*SERIES, "value").agg(F.sum("n_current").alias("n_current"))
+    by_value = counts.groupBy(*SERIES, SERIES_BUCKET, "value")
+    return by_value.agg(F.sum("n_current").alias("n_current"))

@@ -3,7 +3,7 @@
 Streams have no row frames, and per-key state would put a busy series' whole batch in one task.
 These jobs instead carry each series' recent points in a small table, and run the batch operators
 on those plus the new points. Results equal the batch ones by construction, and long series are
-split across tasks in the same way.
+split across tasks in the same way. A batch handles only the series that it can change.
 """
 
 from abc import ABC, abstractmethod
@@ -21,43 +21,22 @@ from wavewarden.operators.sequences import frame_over, in_blocks
 from wavewarden.schema import FEATURES, POINT, SERIES, WINDOW_SIZE
 from wavewarden.scratch import broadcast_if_small, cached, materialize
 from wavewarden.sources.files import SharedPath
-from wavewarden.sources.stored import save_parquet
-from wavewarden.sources.tables import SCHEMAS, local_table
+from wavewarden.sources.tables import SCHEMAS
+from wavewarden.streaming.clustering import SERIES_BUCKET, clustered, only_series
 from wavewarden.streaming.ingest import Quarantine, screened_messages
-from wavewarden.streaming.sinks import DEFAULT_TRIGGER, AppendTable, start
+from wavewarden.streaming.sinks import DEFAULT_TRIGGER, AppendTable, MergeTable, start
 
-
-class _CarriedPoints:
-    """What one step hands to the next: released points with their `pos`, waiting ones without.
-
-    Steps write two folders in turn, so the rows that a step started from outlast its failure.
-    """
-
-    _SCHEMA = f"{SCHEMAS['readings']}, pos bigint"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
-        self._status = SharedPath(spark, f"{folder}/status.json")
-        status = self._status.read_json() if self._status.exists() else {}
-        self.step, self.newest = status.get("step", -1), status.get("newest")
-        self._slot = status.get("slot")
-
-    def read(self) -> DataFrame:
-        if self._slot is None:
-            return local_table(self._spark, self._SCHEMA, [])
-        return self._spark.read.schema(self._SCHEMA).parquet(f"{self._folder}/{self._slot}")
-
-    def commit(self, points: DataFrame, step: int, newest: int | None) -> None:
-        slot = "b" if self._slot == "a" else "a"
-        save_parquet(points, f"{self._folder}/{slot}")
-        self._status.write_json({"step": step, "newest": newest, "slot": slot})
+# Released points have a `pos`. Waiting ones have the arrival time at which they are `due`.
+_CARRIED_SCHEMA = f"{SCHEMAS['readings']}, pos bigint, due bigint, {SERIES_BUCKET} int"
 
 
 class OrderedFeed(ABC):
     """Puts live points into time order per series, and hands their features to `emit`.
 
-    A point waits until the feed has moved on by the allowed lateness. One that is older than what
-    its series has already released goes to `rejects`, as does every bad message.
+    A point waits until its own series has moved on by the allowed lateness, or until the broker's
+    clock is that far past both its time and its arrival. So a series that falls silent is not held
+    back, and a wrong time in one series cannot hurry another. A point older than what its series
+    has already released goes to `rejects`, as does every bad message.
     """
 
     def __init__(
@@ -71,6 +50,8 @@ class OrderedFeed(ABC):
         self._spark, self._checkpoint = spark, checkpoint
         self._history, self._lateness = history, lateness_minutes * MICROS_PER_MINUTE
         self.rejects = Quarantine(spark, f"{output}/rejects")
+        self.carried = MergeTable(spark, f"{checkpoint}/carried", _CARRIED_SCHEMA, _last_written)
+        self._clock = SharedPath(spark, f"{checkpoint}/clock.json")
 
     @abstractmethod
     def emit(self, features: DataFrame, step: int) -> None:
@@ -86,51 +67,58 @@ class OrderedFeed(ABC):
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         # Batches take the even steps, which leaves room for a flush after any of them.
-        carried, step = self._carried(), 2 * batch_id
-        if step <= carried.step:
+        step = 2 * batch_id
+        if step <= self.carried.last_batch:
             return
-        ends = _series_ends(carried.read())
-        messages = (
-            self.screen(screened_messages(records))
-            .join(ends, SERIES, "left")
-            .withColumn("reason", F.expr("coalesce(reason, if((ts, value) < last, 'late', NULL))"))
-        )
-        with cached(messages):
-            points = self.rejects.set_aside(messages, step)
-            newest = F.greatest(F.max(F.unix_micros("ts")), F.lit(carried.newest))
-            newest = points.agg(newest).first()[0]
-            # A series' first points also wait until it is clear that they have lags.
-            ripe = f"unix_micros(ts) < {(newest or 0) - self._lateness} AND n_points > {max(LAGS)}"
-            everything = carried.read().select(*POINT).union(points.select(*POINT))
-            self._release(carried, everything.join(ends, SERIES, "left"), ripe, step, newest)
+        with cached(self.screen(screened_messages(records))) as messages:
+            before = self._clock.read_json()["micros"] if self._clock.exists() else 0
+            now = max(before, messages.selectExpr("max(unix_micros(arrived_at))").first()[0] or 0)
+            fallen_due = self.carried.read_unmerged().where(f"due >= {before} AND due < {now}")
+            sending = messages.where("reason IS NULL").select(*SERIES)
+            touched = only_series(sending.union(fallen_due.select(*SERIES)))
+            with cached(self.carried.read_part(touched)) as carried:
+                self._advance(carried, messages, now, step)
+        self._clock.write_json({"micros": now})
 
     def flush(self) -> None:
         """Release the points that still wait, once the feed has ended and the stream is stopped."""
-        carried = self._carried()
-        if carried.step % 2 == 0:
-            ends = _series_ends(carried.read())
-            points = carried.read().select(*POINT).join(ends, SERIES, "left")
-            self._release(carried, points, "true", carried.step + 1, carried.newest)
-
-    def _carried(self) -> _CarriedPoints:
-        return _CarriedPoints(self._spark, f"{self._checkpoint}/carried")
-
-    def _release(
-        self, carried: _CarriedPoints, points: DataFrame, ripe: str, step: int, newest: int | None
-    ) -> None:
+        if self.carried.last_batch % 2 == 0:
+            with cached(self.carried.read()) as carried:
+                points = carried.select(*POINT, "due").join(_series_ends(carried), SERIES, "left")
+                self._release(points, "true", self.carried.last_batch + 1)
+
+    def _advance(self, carried: DataFrame, messages: DataFrame, now: int, step: int) -> None:
+        ends = _series_ends(carried)
+        reason = F.expr("coalesce(reason, if((ts, value) < last, 'late', NULL))")
+        judged = messages.join(ends, SERIES, "left").withColumn("reason", reason)
+        new = self.rejects.set_aside(judged, step).selectExpr(
+            *POINT,
+            f"unix_micros(greatest(ts, arrived_at)) + {self._lateness} AS due",
+            f"unix_micros(ts) - {self._lateness} AS settles",
+        )
+        points = carried.select(*POINT, "due").unionByName(new, allowMissingColumns=True)
+        horizon = f"max(if(due < {now}, unix_micros(ts) + 1, settles)) AS horizon"
+        horizons = broadcast_if_small(points.groupBy(*SERIES).agg(F.expr(horizon)))
+        # A series' first points also wait until it is clear that they have lags.
+        ripe = f"(unix_micros(ts) < horizon AND n_points > {max(LAGS)}) IS TRUE"
+        self._release(points.join(ends, SERIES, "left").join(horizons, SERIES), ripe, step)
+
+    def _release(self, points: DataFrame, ripe: str, step: int) -> None:
         features = (
             SeriesFeatures(points)
             .rows.withColumn("pos", F.expr("pos + coalesce(n_forgotten, 0)"))
             .withColumn("is_new", F.expr("pos > coalesce(n_released, 0)"))
-            .selectExpr(*SERIES, "pos", "ts", *FEATURES, "is_new", f"NOT is_new OR {ripe} AS ripe")
+            .withColumn("ripe", F.expr(f"NOT is_new OR {ripe}"))
+            .select(*SERIES, "pos", "ts", *FEATURES, "is_new", "ripe", "due")
         )
         with cached(features):
-            released = features.where("ripe")
-            self.emit(released.drop("ripe"), step)
+            released = features.where("ripe").drop("ripe", "due")
+            self.emit(released, step)
             age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("pos")))
             history = released.withColumn("age", age).where(F.col("age") <= self._history)
-            waiting = features.where("NOT ripe").selectExpr(*POINT, "NULL AS pos")
-            carried.commit(history.select(*POINT, "pos").union(waiting), step, newest)
+            waiting = features.where("NOT ripe").select(*POINT, "due")
+            kept = history.select(*POINT, "pos").unionByName(waiting, allowMissingColumns=True)
+            self.carried.write(clustered(kept), step)
 
 
 class LiveFeatures(OrderedFeed):
@@ -177,6 +165,12 @@ class LiveScores(OrderedFeed):
         self.scores.write(score_frames(sequences, self._bundle), step)
 
 
+def _last_written(carried: DataFrame) -> DataFrame:
+    """Each series' rows from the last step that handled it."""
+    steps = carried.groupBy(*SERIES).agg(F.max("batch_id").alias("batch_id"))
+    return carried.join(steps, steps.columns, "left_semi")
+
+
 def _series_ends(carried: DataFrame) -> DataFrame:
     """Per series: the last released point, their number, and how many are no longer carried."""
     return broadcast_if_small(

@@ -25,7 +25,7 @@ class Quarantine(AppendTable):
 
 def screened_messages(records: DataFrame) -> DataFrame:
     """Decoded messages, with a `reason` on those that are not whole points."""
-    return decode_messages(records.select("msg_offset", "payload")).select("*", reject_reason())
+    return decode_messages(records.drop("msg_key")).select("*", reject_reason())
 
 
 class FeedIngest:

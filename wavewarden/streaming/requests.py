@@ -14,7 +14,7 @@ _ANSWER_SCHEMA = (
 )
 _TOTALS_SCHEMA = (
     "hour_start timestamp, n_requests bigint, n_rejected bigint, n_anomalies bigint, "
-    "error_sum double, max_error double, first_batch bigint"
+    "error_sum double, max_error double, batches array<bigint>"
 )
 _HOUR = "date_trunc('hour', received_at) AS hour_start"
 
@@ -22,8 +22,8 @@ _HOUR = "date_trunc('hour', received_at) AS hour_start"
 class RequestScorer:
     """Appends each request's prediction or rejection to `answers` once, and keeps hourly totals.
 
-    Repeats are recognised from the stored answers of their hour. Unlike a watermark, that never
-    drops a late request.
+    Repeats are recognised from the stored answers of their hour, whose totals list the batches to
+    look in. Unlike a watermark, that never drops a late request.
     """
 
     def __init__(self, spark: SparkSession, bundle_folder: str, output: str):
@@ -40,8 +40,8 @@ class RequestScorer:
         same_hours = self._totals.read().join(
             requests.selectExpr(_HOUR).distinct(), "hour_start", "left_semi"
         )
-        (since,) = same_hours.selectExpr(f"coalesce(min(first_batch), {batch_id})").first()
-        answered = self.answers.read_batches(range(since, batch_id))
+        earlier = same_hours.selectExpr("explode(batches) AS id").where(f"id < {batch_id}")
+        answered = self.answers.read_batches([row.id for row in earlier.distinct().collect()])
         new = distinct_requests(requests, self._bundle).join(answered, "request_id", "left_anti")
         self.answers.write(score_frames(new, self._bundle), batch_id)
         each = self.answers.read_batches([batch_id]).selectExpr(
@@ -51,7 +51,7 @@ class RequestScorer:
             "coalesce(is_anomaly, 0) AS n_anomalies",
             "error AS error_sum",
             "error AS max_error",
-            "batch_id AS first_batch",
+            "array(batch_id) AS batches",
         )
         self._totals.write(_add_totals(each), batch_id)
 
@@ -72,5 +72,5 @@ def _add_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("hour_start").agg(
         *[F.sum(name).alias(name) for name in added],
         F.max("max_error").alias("max_error"),
-        F.min("first_batch").alias("first_batch"),
+        F.flatten(F.collect_set("batches")).alias("batches"),
     )

@@ -15,6 +15,7 @@ from wavewarden.scratch import broadcast_if_small
 from wavewarden.sources.files import SharedPath
 from wavewarden.sources.stored import StoredTable, save_parquet
 from wavewarden.sources.tables import local_table
+from wavewarden.streaming.clustering import SERIES_BUCKET, clustered
 
 DEFAULT_TRIGGER = "30 seconds"
 # In place of an interval: work off what has arrived, then stop.
@@ -81,21 +82,35 @@ class MergeTable(AppendTable):
         self._contents.write_json({"last": batch_id, "snapshot": snapshot, "batches": batches})
 
     def read(self) -> DataFrame:
+        return self.read_part(lambda rows: rows)
+
+    def read_part(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge only the rows that `choose` picks, which must be all or none of each key."""
+        return self._merge(choose(self.read_unmerged())).select(*self._columns)
+
+    def read_unmerged(self) -> DataFrame:
         _, snapshot, batches = self._read_contents()
-        return self._merged(snapshot, batches).select(*self._columns)
+        return self._rows(snapshot, batches)
+
+    @property
+    def last_batch(self) -> int:
+        return self._read_contents()[0]
 
     def _compact(self, snapshot: str | None, batches: list[int]) -> str:
         """Fold the batches into a snapshot and return its name; the old one stays readable."""
         name = "b" if snapshot == "a" else "a"
-        save_parquet(self._merged(snapshot, batches), self._snapshot_path(name))
+        merged = self._merge(self._rows(snapshot, batches))
+        if SERIES_BUCKET in merged.columns:
+            merged = clustered(merged)
+        save_parquet(merged, self._snapshot_path(name))
         return name
 
-    def _merged(self, snapshot: str | None, batches: list[int]) -> DataFrame:
+    def _rows(self, snapshot: str | None, batches: list[int]) -> DataFrame:
         rows = self.read_batches(batches)
         if snapshot is not None:
             stored = self._spark.read.schema(self._schema).parquet(self._snapshot_path(snapshot))
             rows = rows.union(stored.select(*rows.columns))
-        return self._merge(rows)
+        return rows
 
     def _read_contents(self) -> tuple[int, str | None, list[int]]:
         contents = self._contents.read_json() if self._contents.exists() else {}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wavewarden.functions.columns import with_sql
 from wavewarden.functions.times import MICROS_PER_MINUTE
 from wavewarden.operators.messages import LATENESS_MINUTES, decode_messages, sliding_stats
 from wavewarden.schema import SERIES
@@ -19,6 +20,9 @@ WINDOW_STATS_SCHEMA = (
 
 BatchSink = Callable[[DataFrame, int], None]
 
+# Spark's first watermark is 1970. Times are moved past it by whole days, which keeps their windows.
+_PAST_THE_EPOCH = "INTERVAL 730500 DAYS"
+
 
 def window_stats_table(spark: SparkSession, path: str) -> UpsertTable:
     """A table that keeps the latest state of every window."""
@@ -28,7 +32,10 @@ def window_stats_table(spark: SparkSession, path: str) -> UpsertTable:
 def live_window_stats(records: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Sliding statistics of a stream of records, whose state is bounded by the allowed lateness."""
     points = decode_messages(records.select("payload")).drop("payload")
-    return sliding_stats(points.withWatermark("ts", f"{lateness_minutes} minutes"))
+    moved = with_sql(points, ts=f"ts + {_PAST_THE_EPOCH}")
+    stats = sliding_stats(moved.withWatermark("ts", f"{lateness_minutes} minutes"))
+    bounds = {name: f"{name} - {_PAST_THE_EPOCH}" for name in ("window_start", "window_end")}
+    return with_sql(stats, **bounds)
 
 
 def start_sliding_stats(
