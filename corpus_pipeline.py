@@ -4,6 +4,8 @@ Each stage takes what its predecessor kept, and `sf_dir`, the folder of tables.
 return the columns that they were given. The operators say what becomes of null and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from wavewarden.llm.digests import token_digests
 from wavewarden.llm.line_dedup import dedupe_lines
 from wavewarden.llm.quality import keep_accepted
 from wavewarden.llm.simhash import drop_near_duplicates
+from wavewarden.session import create_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the tokens")
+    options = parser.parse_args()
+    run(create_session(), options.data).write.parquet(options.output)
