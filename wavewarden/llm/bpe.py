@@ -8,7 +8,8 @@ all tokens are joined before any are read as UTF-8. Neither direction shuffles.
 import base64
 import itertools
 import os
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from wavewarden.llm.batches import bounds_of, broadcast_model, bytes_and_bounds, map_batches
+from wavewarden.llm.batches import (
+    bounds_of,
+    broadcast_model,
+    bytes_and_bounds,
+    map_batches,
+    map_partitions,
+)
 from wavewarden.llm.corpus import text_or_empty
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -29,7 +36,9 @@ _IS_ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _MAY_END_SPACE = np.isin(
     np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 )
-_WORDS_PER_CALL = 2000
+_WORDS_PER_PHRASE = 50
+_PHRASES_PER_CALL = 100
+_MAX_KNOWN_BYTES = 2**23
 
 
 def byte_characters() -> list[str]:
@@ -38,12 +47,17 @@ def byte_characters() -> list[str]:
     return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
 
 
-@dataclass(frozen=True)
+@dataclass
 class ByteBpe:
-    """A tokenizer, and the bytes of each of its ids followed by those of U+FFFD for unknown ids."""
+    """A tokenizer, and the bytes of each of its ids followed by those of U+FFFD for unknown ids.
+
+    It remembers the ids of the first few megabytes of distinct words that it encodes.
+    """
 
     tokenizer: Tokenizer
     token_bytes: pa.BinaryArray
+    known_words: pa.Array = field(default_factory=lambda: pa.array([], pa.large_string()))
+    known_ids: pa.ListArray = field(default_factory=lambda: pa.array([], pa.list_(pa.int32())))
 
     @classmethod
     def from_ranks(cls, path: str | None = None) -> "ByteBpe":
@@ -75,16 +89,13 @@ class ByteBpe:
         return cls(tokenizer, pa.array(token_bytes, pa.binary()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A word that recurs in the batch is encoded only once."""
+        """The ids of each text. Texts are cut into words, and each distinct one is encoded once."""
         data, bounds = bytes_and_bounds(texts)
-        # No match of the pattern has white space after anything else, so these cuts are safe.
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _IS_ASCII_SPACE[data[1:]] & ~_MAY_END_SPACE[data[:-1]]
+        is_cut = _safe_cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        by_word = self._encode_words(words.dictionary).take(words.indices)
+        words = _strings(data, cuts).dictionary_encode()
+        by_word = self._ids_of_words(words.dictionary).take(words.indices)
         text_bounds = by_word.offsets.take(np.searchsorted(cuts, bounds))
         return pa.ListArray.from_arrays(text_bounds, by_word.values)
 
@@ -104,16 +115,28 @@ class ByteBpe:
         bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(pa.LargeListArray.from_arrays(bounds, pieces), b"")
 
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self.known_ids, self._encode_words(new)])
+        if self.known_words.nbytes + new.nbytes <= _MAX_KNOWN_BYTES:
+            self.known_words, self.known_ids = pa.concat_arrays([self.known_words, new]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The library has a cost for each input, so words go in as phrases where that is safe."""
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            ids += self.tokenizer.encode_batch_fast([some], is_pretokenized=True)[0].ids
-        ids = np.array(ids, np.int32)
-        word_bounds = np.searchsorted(self._byte_bounds(ids), bytes_and_bounds(words)[1])
-        return pa.ListArray.from_arrays(word_bounds, ids)
+        data, bounds = bytes_and_bounds(words)
+        ends_phrase = ~_safe_cuts(data)[bounds]
+        ends_phrase[::_WORDS_PER_PHRASE] = True
+        phrases, ids = _strings(data, bounds[ends_phrase]), [np.empty(0, np.int32)]
+        for start in range(0, len(phrases), _PHRASES_PER_CALL):
+            some = phrases[start : start + _PHRASES_PER_CALL].to_pylist()
+            ids += [np.array(one.ids, np.int32) for one in self.tokenizer.encode_batch_fast(some)]
+        ids = np.concatenate(ids)
+        return pa.ListArray.from_arrays(np.searchsorted(self._byte_bounds(ids), bounds), ids)
 
     def _byte_bounds(self, ids: np.ndarray) -> np.ndarray:
         return bounds_of(pc.binary_length(self.token_bytes).to_numpy()[ids])
@@ -128,15 +151,16 @@ def encode(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """
     get_bpe = broadcast_model(docs.sparkSession, bpe)
 
-    def encode_batch(batch: pa.RecordBatch) -> dict:
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         bpe = get_bpe()
-        ids = bpe.encode(batch["text"])
-        starts, ends = bpe.offsets(batch["text"], ids)
-        return {"doc_id": batch["doc_id"], "token_ids": ids, "starts": starts, "ends": ends}
+        for batch in batches:
+            ids = bpe.encode(batch["text"])
+            starts, ends = bpe.offsets(batch["text"], ids)
+            yield {"doc_id": batch["doc_id"], "token_ids": ids, "starts": starts, "ends": ends}
 
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty("text")).alias("text"))
     schema = "doc_id long, token_ids array<int>, starts array<int>, ends array<int>"
-    return map_batches(texts, encode_batch, schema)
+    return map_partitions(texts, encode_batches, schema)
 
 
 def decode(tokens: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -153,3 +177,14 @@ def decode(tokens: DataFrame, bpe: ByteBpe) -> DataFrame:
     tokens = tokens.drop("bytes")
     decoded = map_batches(tokens, decode_batch, f"{tokens.schema.toDDL()}, bytes binary")
     return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """The places where white space follows anything else, which no match of the pattern spans."""
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[1:-1] = _IS_ASCII_SPACE.take(data[1:]) & ~_MAY_END_SPACE.take(data[:-1])
+    return is_safe
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))

@@ -55,10 +55,10 @@ def format_conversations(
     get_bpe = broadcast_model(turns.sparkSession, bpe)
 
     def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-        tree = _Tree()
+        bpe, tree = get_bpe(), _Tree()
         for batch in batches:
             finished = []
-            for conversation in _tokenized(batch, get_bpe()):
+            for conversation in _tokenized(batch, bpe):
                 if not tree.has_room(conversation["turns"], tree_tokens):
                     finished.append(tree.as_row())
                     tree = _Tree()
