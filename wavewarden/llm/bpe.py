@@ -142,12 +142,14 @@ class ByteBpe:
         return bounds_of(pc.binary_length(self.token_bytes).to_numpy()[ids])
 
 
-def encode(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+def encode(docs: DataFrame, bpe: ByteBpe, round_trip: bool = False) -> DataFrame:
     """`doc_id`, `token_ids`, and each token's span of code points as `starts` and `ends`.
 
     Every row gives one row, whatever its id; other columns are ignored. A null text has no tokens,
     and bytes that are not UTF-8 are read as U+FFFD. There are no special tokens. Tokens that share
     a split character all cover it.
+
+    `round_trip` adds the `bytes` of `decode`, without a second Python process for each task.
     """
     get_bpe = broadcast_model(docs.sparkSession, bpe)
 
@@ -156,10 +158,13 @@ def encode(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
         for batch in batches:
             ids = bpe.encode(batch["text"])
             starts, ends = bpe.offsets(batch["text"], ids)
-            yield {"doc_id": batch["doc_id"], "token_ids": ids, "starts": starts, "ends": ends}
+            columns = {"doc_id": batch["doc_id"], "token_ids": ids, "starts": starts, "ends": ends}
+            yield columns | ({"bytes": bpe.decode(ids)} if round_trip else {})
 
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty("text")).alias("text"))
     schema = "doc_id long, token_ids array<int>, starts array<int>, ends array<int>"
+    if round_trip:
+        schema += ", bytes binary"
     return map_partitions(texts, encode_batches, schema)
 
 

@@ -21,15 +21,12 @@ def token_digests(docs: DataFrame, tokenizer: bpe.ByteBpe) -> DataFrame:
     `ids_sha256` covers the ids in decimal, joined by commas, and `decoded_sha256` the bytes that
     they decode to. `n_chars` is the offset at which the last token ends.
     """
-    encoded = bpe.encode(docs, tokenizer).selectExpr(
-        "doc_id", "token_ids", "bigint(coalesce(try_element_at(ends, -1), 0)) AS n_chars"
-    )
-    return bpe.decode(encoded, tokenizer).selectExpr(
+    return bpe.encode(docs, tokenizer, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
         "sha2(bytes, 256) AS decoded_sha256",
-        "n_chars",
+        "bigint(coalesce(try_element_at(ends, -1), 0)) AS n_chars",
         "token_ids",
     )
 

@@ -72,12 +72,13 @@ def remove_repeats(
         .sortWithinPartitions("bucket")
     )
     repeats = map_partitions(buckets, partial(_sort_buckets, depth=min_bytes), _SPANS)
-    spans = F.array("start", F.col("start") + F.col("n_windows") + min_bytes - 1)
-    repeats = staged(repeats.groupBy(*DOCUMENT).agg(F.collect_set(spans).alias("spans")))
+    spans = F.array("doc_rank", "start", F.col("start") + F.col("n_windows") + min_bytes - 1)
+    repeats = repeats.groupBy("row_key").agg(F.collect_set(spans).alias("spans"))
 
-    marked = texts.join(repeats, DOCUMENT, "left").select("doc_id", "text", "spans")
+    # Both joins take the same columns by the same key, so the texts are shuffled only once.
+    marked = texts.join(repeats, "row_key", "left")
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    cleaned = map_batches(marked, lambda batch: [_cut(**doc) for doc in batch.to_pylist()], schema)
+    cleaned = map_batches(marked, lambda batch: list(map(_cut, batch.to_pylist())), schema)
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
@@ -90,7 +91,8 @@ def _shared_anchors(texts: DataFrame, depth: int, bucket_windows: int) -> DataFr
                 yield runs | {"row_key": batch["row_key"].take(runs["row"])}
 
     schema = "anchor long, row_key long, n_anchors int, n_windows int"
-    runs = staged(map_partitions(texts.select("row_key", "text"), find_anchors, schema))
+    # Runs are found twice. Stored, they would take half as much room again as the corpus.
+    runs = map_partitions(texts.select("row_key", "text"), find_anchors, schema)
     shared = staged(
         runs.groupBy("anchor")
         .agg(F.sum("n_anchors").alias("n_anchors"), F.sum("n_windows").alias("n_windows"))
@@ -172,12 +174,15 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.
             held = [sub_runs(runs, *stretches(earliest), depth)]
 
 
-def _cut(doc_id: int | None, text: bytes, spans: list[list[int]] | None) -> dict:
-    removed, kept, done = [], [], 0
-    for start, end in sorted(spans or []):
+def _cut(document: dict) -> dict:
+    """Take the `spans` out of a `text`, but not those of another id that shares its `row_key`."""
+    text, removed, kept, done = document["text"], [], [], 0
+    for doc_rank, start, end in sorted(document["spans"] or []):
+        if doc_rank != document["doc_rank"]:
+            continue
         if start > done or not removed:
             kept.append(text[done:start])
             removed.append({"start": start})
         removed[-1]["end"] = done = max(done, end)
     kept.append(text[done:])
-    return {"doc_id": doc_id, "n_bytes": len(text), "removed": removed, "kept": b"".join(kept)}
+    return document | {"n_bytes": len(text), "removed": removed, "kept": b"".join(kept)}
