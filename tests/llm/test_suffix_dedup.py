@@ -43,14 +43,14 @@ def patchwork(length: int) -> list[tuple]:
     return [(n, "".join(piece() for _ in range(draw.randint(0, 4)))) for n in range(-9, 90)]
 
 
-@pytest.mark.parametrize(("length", "bucket_windows"), [(100, 10**6), (100, 300), (8, 0), (33, 99)])
+@pytest.mark.parametrize(("length", "bucket_bytes"), [(100, 10**6), (100, 1000), (8, 0), (33, 300)])
 def test_small_slices_batches_and_buckets_change_nothing(
-    spark, monkeypatch, tiny_batches, length, bucket_windows
+    spark, monkeypatch, tiny_batches, length, bucket_bytes
 ):
     monkeypatch.setattr(suffix_sort, "_SLICE_WINDOWS", 500)
     monkeypatch.setattr(suffix_dedup, "_HELD_BYTES", 2000)
     rows = patchwork(length)
-    assert removal(spark, rows, length, bucket_windows) == plain_removal(rows, length)
+    assert removal(spark, rows, length, bucket_bytes) == plain_removal(rows, length)
 
 
 def test_the_threshold_is_exact_and_matches_do_not_cross_documents(spark):

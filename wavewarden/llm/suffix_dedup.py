@@ -35,7 +35,7 @@ from wavewarden.llm.suffix_sort import (
 from wavewarden.session import task_count
 
 MIN_BYTES = 100
-BUCKET_WINDOWS = 1_000_000
+BUCKET_BYTES = 2**20
 
 _SPANS = "doc_rank long, row_key long, start long, n_windows long"
 _RUNS = f"bucket long, {_SPANS}, bytes binary"
@@ -44,7 +44,7 @@ _SINGLE_WINDOWS_PER_BATCH = 20_000
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_windows: int = BUCKET_WINDOWS
+    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Cut each byte covered by a string of `min_bytes` UTF-8 bytes that also starts earlier.
 
@@ -54,16 +54,16 @@ def remove_repeats(
 
     Every row gives one row; other columns are ignored. A null text is empty. Repeated rows are one
     document and do not cut each other. Null ids come last, and texts that share an id are ordered
-    by their hash. `bucket_windows` bounds what a task sorts at once, and never changes the result.
+    by their hash. `bucket_bytes` bounds what a task sorts at once, and never changes the result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    if bucket_windows > 2**23:
-        raise ValueError("bucket_windows must be at most 2**23")
+    if bucket_bytes > 2**23:
+        raise ValueError("bucket_bytes must be at most 2**23")
     text = text_or_empty("row.text").cast("binary").alias("text")
     texts = keyed(docs).select("row.doc_id", *DOCUMENT, text)
 
-    unfinished = texts.join(staged(_shared_anchors(texts, min_bytes, bucket_windows)), "row_key")
+    unfinished = texts.join(staged(_shared_anchors(texts, min_bytes, bucket_bytes)), "row_key")
     runs = map_partitions(unfinished, partial(_sort_locally, depth=min_bytes), _RUNS)
     by_content = F.when(F.col("bytes").isNotNull(), F.coalesce("bucket", F.xxhash64("bytes")))
     buckets = (
@@ -82,7 +82,7 @@ def remove_repeats(
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _shared_anchors(texts: DataFrame, depth: int, bucket_windows: int) -> DataFrame:
+def _shared_anchors(texts: DataFrame, depth: int, bucket_bytes: int) -> DataFrame:
     """Per document, its `anchors` that are met more than once, and the `crowded` ones of them."""
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -93,11 +93,12 @@ def _shared_anchors(texts: DataFrame, depth: int, bucket_windows: int) -> DataFr
     schema = "anchor long, row_key long, n_anchors int, n_windows int"
     # Runs are found twice. Stored, they would take half as much room again as the corpus.
     runs = map_partitions(texts.select("row_key", "text"), find_anchors, schema)
+    n_bytes = F.col("n_windows") + depth - 1
     shared = staged(
         runs.groupBy("anchor")
-        .agg(F.sum("n_anchors").alias("n_anchors"), F.sum("n_windows").alias("n_windows"))
+        .agg(F.sum("n_anchors").alias("n_anchors"), F.sum(n_bytes).alias("n_bytes"))
         .where("n_anchors > 1")
-        .selectExpr("anchor", f"n_windows > {bucket_windows} AS is_crowded")
+        .selectExpr("anchor", f"n_bytes > {bucket_bytes} AS is_crowded")
     )
     return (
         runs.join(shared, "anchor")
