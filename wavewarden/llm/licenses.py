@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wavewarden.llm.corpus import staged, text_or_empty
 from wavewarden.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from wavewarden.llm.words import let, shingles_of
+from wavewarden.session import task_count
 from wavewarden.sources.tables import local_table
 
 MIN_SIMILARITY = 0.6
@@ -126,8 +127,10 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Per distinct `passage`: the closest `license`, its `similarity` and the matching `weight`."""
     index = _template_index(passages.sparkSession, templates)
-    # All later groups lie within a passage, so they reuse this one shuffle.
-    distinct = passages.groupBy("passage").agg(F.first("text").alias("text"))
+    distinct = staged(passages.groupBy("passage").agg(F.first("text").alias("text")))
+    # Passages are few bytes but many terms, so Spark would give them too few tasks. All later
+    # groups lie within a passage and reuse this shuffle.
+    distinct = distinct.repartition(task_count(passages.sparkSession), "passage")
     weight = F.col("tf") * _idf(len(dict(templates)), F.coalesce("used_by", F.lit(0)))
     vectors = (
         _term_frequencies(distinct, "passage")
