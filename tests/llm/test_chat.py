@@ -61,7 +61,7 @@ def test_shared_turns_come_once_and_each_token_sees_only_its_own_past(spark, tok
     assert sorted(turn.n_conversations for turn in tree.turns) == [1, 1, 1, 1, 1, 3, 5, 6]
     assert [turn.start for turn in tree.turns] == [0, *[turn.end for turn in tree.turns[:-1]]]
     assert len(tree.conversations) == len(talks)
-    for conv_id, _, last_turn in tree.conversations:
+    for conv_id, *_, last_turn in tree.conversations:
         last, talk = tree.turns[last_turn], talks[conv_id]
         seen = [at for span in [*last.ancestors, last] for at in range(span.start, span.end)]
         assert spelled(seen) == formatted(talk)
@@ -83,7 +83,10 @@ def test_a_very_long_conversation_goes_on_in_parts(spark, tokenizer, tiny_segmen
     talk = [(("user", "assistant")[n % 2], prose(n, 80)) for n in range(1200)]
     talk.append(("assistant", prose(0, 60_000)))
     turns = conversations(spark, [talk, [ASK, NO]])
-    assert chat.format_conversations(turns, tokenizer).count() > 5
+    parts = chat.format_conversations(turns, tokenizer).selectExpr("inline(conversations)")
+    *earlier, last, short = sorted(tuples(parts.select("conv_id", "part", "is_last")))
+    assert len(earlier) > 3 and not any(is_last for *_, is_last in earlier)
+    assert last[2] and short == (1, 0, True)
     expected = [digests(0, talk), digests(1, [ASK, NO])]
     assert tuples(conversation_digests(turns, tokenizer)) == expected
 

@@ -28,7 +28,7 @@ TREE_SCHEMA = """token_ids array<int>, position_ids array<int>, loss_mask array<
     turns array<struct<
         start: int, end: int, n_conversations: int, ancestors: array<struct<start: int, end: int>>
     >>,
-    conversations array<struct<conv_id: long, part: long, last_turn: int>>"""
+    conversations array<struct<conv_id: long, part: long, is_last: boolean, last_turn: int>>"""
 
 _TREE_CONVERSATIONS = 256
 _TOKENS_PER_BATCH = 250_000
@@ -46,7 +46,7 @@ def format_conversations(
 
     A tree takes conversations while it stays within `tree_tokens`, and always at least one. A
     conversation that passes a multiple of `part_bytes` goes on, from its next turn, as a new `part`
-    without ancestors. No turn is cut or dropped.
+    without ancestors, and `is_last` marks the part that ends it. No turn is cut or dropped.
 
     Null roles and texts are empty. Null turn numbers come last, ties go by role and then by a hash
     of the text, and repeated rows are repeated turns. Rows without an id are one conversation.
@@ -79,8 +79,8 @@ def format_conversations(
 def read_conversations(trees: DataFrame, bpe: ByteBpe) -> DataFrame:
     """Decode what the last turn of each conversation can attend to, which is the conversation.
 
-    Gives `conv_id`, `part`, the `formatted` text, its `turns` of role and text, and `loss_text`,
-    everything under the loss mask, unescaped.
+    Gives `conv_id`, `part`, `is_last`, the `formatted` text, its `turns` of role and text, and
+    `loss_text`, everything under the loss mask, unescaped.
     """
     get_bpe = broadcast_model(trees.sparkSession, bpe)
 
@@ -96,7 +96,7 @@ def read_conversations(trees: DataFrame, bpe: ByteBpe) -> DataFrame:
                 rows, n_tokens = [], 0
         yield rows
 
-    schema = """conv_id long, part long, formatted string,
+    schema = """conv_id long, part long, is_last boolean, formatted string,
         turns array<struct<role: string, text: string>>, loss_text string"""
     return map_partitions(trees.drop("position_ids"), read, schema)
 
@@ -114,14 +114,13 @@ class _Tree:
         is_full = n_tokens > most_tokens or len(self.conversations) == _TREE_CONVERSATIONS
         return not self.conversations or (shared > 0 and not is_full)
 
-    def add(self, conv_id: int | None, part: int, turns: list[dict]) -> None:
+    def add(self, turns: list[dict], **conversation) -> None:
         del self.branch[self._shared(turns) :]
         for turn in turns[len(self.branch) :]:
             self._append(turn)
         for turn in self.branch:
             turn["n_conversations"] += 1
-        last_turn = self.branch[-1]["number"]
-        self.conversations.append({"conv_id": conv_id, "part": part, "last_turn": last_turn})
+        self.conversations.append(conversation | {"last_turn": self.branch[-1]["number"]})
 
     def as_row(self) -> dict:
         return {"turns": self.turns, "conversations": self.conversations} | {
@@ -158,7 +157,7 @@ def _visible(turn: dict) -> list[dict]:
 
 
 def _conversation_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """`conv_id`, `part` and its `turns` in order. No conversation is gathered whole."""
+    """`conv_id`, `part`, `is_last` and its `turns` in order. No conversation is gathered whole."""
     role, text = (F.make_valid_utf8(text_or_empty(name)) for name in ("role", "text"))
     rows = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
@@ -172,8 +171,12 @@ def _conversation_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     return (
         ordered.running({"reach": size})
         .groupBy("conversation", "conv_id", F.expr(f"(reach - ({size})) div {part_bytes} AS part"))
-        .agg(F.expr("sort_array(collect_list(struct(reach, role, text))) AS turns"))
-        .selectExpr("conv_id", "part", "transform(turns, t -> struct(t.role, t.text)) AS turns")
+        .agg(
+            F.expr("any(reach = reach_total) AS is_last"),
+            F.expr("sort_array(collect_list(struct(reach, role, text))) AS turns"),
+        )
+        .withColumn("turns", F.expr("transform(turns, t -> struct(t.role, t.text))"))
+        .drop("conversation")
     )
 
 

@@ -7,12 +7,14 @@ from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wavewarden.llm import bpe, chat
 from wavewarden.llm.batches import map_partitions
 from wavewarden.session import task_count
 
 _ROWS_PER_BATCH = 10_000
+_DIGESTED = ("turns", "loss")
 
 
 def token_digests(docs: DataFrame, tokenizer: bpe.ByteBpe) -> DataFrame:
@@ -41,12 +43,19 @@ def conversation_digests(turns: DataFrame, tokenizer: bpe.ByteBpe) -> DataFrame:
     parts = chat.read_conversations(trees, tokenizer).selectExpr(
         "conv_id",
         "part",
+        "part = 0 AND is_last AS is_whole",
         "size(turns) AS n_turns",
         "length(loss_text) AS loss_chars",
         "length(formatted) AS formatted_chars",
         r"binary(array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '')) AS turns",
         "binary(loss_text) AS loss",
     )
+    # A conversation in one part is digested where it lies, so its texts are not shuffled.
+    is_whole = F.col("is_whole")
+    parts = parts.withColumns(
+        {f"{name}_sha256": F.when(is_whole, F.sha2(name, 256)) for name in _DIGESTED}
+        | {name: F.when(~is_whole, F.col(name)) for name in _DIGESTED}
+    )
     in_order = parts.repartition(task_count(turns.sparkSession), "conv_id")
     schema = """conv_id long, n_turns long, turns_sha256 string,
         loss_chars long, loss_sha256 string, formatted_chars long"""
@@ -57,8 +66,10 @@ def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     """A digest is serial, so the parts of a conversation stream through it one after another."""
 
     def digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
-        sums, hashes = Counter(), {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
+        sums, hashes = Counter(), {name: hashlib.sha256() for name in _DIGESTED}
         for part in parts:
+            if part["is_whole"]:
+                return part
             sums.update({name: part[name] for name in ("n_turns", "loss_chars", "formatted_chars")})
             for name, running in hashes.items():
                 running.update(part[name])
