@@ -11,6 +11,7 @@ from tests.support import table, tuples
 from wavewarden.llm import chat, chat_template
 from wavewarden.llm.corpus import read_corpus
 from wavewarden.llm.digests import conversation_digests
+from wavewarden.session import overriding
 
 SYSTEM, ASK, OTHER_ASK = ("system", "Be brief."), ("user", "Hi?"), ("user", "Bye?")
 YES, NO = ("assistant", "Yes 😀"), ("assistant", "No")
@@ -79,6 +80,17 @@ def test_a_common_opening_is_spread_over_tasks_and_bounded_trees(spark, tokenize
     assert sum(n_conversations) == 600 and len(tasks) < 100
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_lone_conversations_do_not_come_between_shared_ones(
+    spark, tokenizer, one_task, broadcast_bytes
+):
+    talks = [[("user", f"Question {n}") if n % 2 else ASK, YES] for n in range(40)]
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        trees = chat.format_conversations(conversations(spark, talks), tokenizer).collect()
+    members = sorted([conversation.conv_id for conversation in t.conversations] for t in trees)
+    assert members == [list(range(0, 40, 2)), *[[n] for n in range(1, 40, 2)]]
+
+
 def test_a_very_long_conversation_goes_on_in_parts(spark, tokenizer, tiny_segments):
     talk = [(("user", "assistant")[n % 2], prose(n, 80)) for n in range(1200)]
     talk.append(("assistant", prose(0, 60_000)))

@@ -3,6 +3,7 @@
 Sorting conversations by their turns visits the tree of all of them depth-first: each one shares
 some first turns with its predecessor and adds the rest. Spark does that sort by ranges, which
 spreads even a very common opening over many tasks. Each task cuts its stretch into bounded trees.
+A conversation with an opening of its own is a tree by itself, and skips the sort.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from wavewarden.llm import chat_template
 from wavewarden.llm.batches import broadcast_model, map_partitions
 from wavewarden.llm.bpe import ByteBpe
-from wavewarden.llm.corpus import LAST_RANK, text_or_empty
+from wavewarden.llm.corpus import LAST_RANK, staged, text_or_empty
 from wavewarden.operators.ordering import OrderedGroups
 from wavewarden.session import task_count
 
@@ -67,13 +68,7 @@ def format_conversations(
         if tree.conversations:
             yield [tree.as_row()]
 
-    depth_first = (
-        _conversation_parts(turns, part_bytes)
-        .withColumn("path", F.expr("transform(turns, turn -> xxhash64(turn))"))
-        .repartitionByRange(task_count(turns.sparkSession), "path", "conv_id", "part")
-        .sortWithinPartitions("path", "conv_id", "part")
-    )
-    return map_partitions(depth_first.drop("path"), grow_trees, TREE_SCHEMA)
+    return map_partitions(_depth_first(_turn_rows(turns), part_bytes), grow_trees, TREE_SCHEMA)
 
 
 def read_conversations(trees: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -156,16 +151,45 @@ def _visible(turn: dict) -> list[dict]:
     return [*spans, {"start": start, "end": turn["end"]}]
 
 
-def _conversation_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """`conv_id`, `part`, `is_last` and its `turns` in order. No conversation is gathered whole."""
+def _turn_rows(turns: DataFrame) -> DataFrame:
+    """The turns without nulls in `conversation` or in their order: `turn`, `role` and `tie`."""
     role, text = (F.make_valid_utf8(text_or_empty(name)) for name in ("role", "text"))
-    rows = turns.select(
+    return turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.coalesce(F.col("turn").cast("long"), F.lit(LAST_RANK)).alias("turn"),
         role.alias("role"),
         text.alias("text"),
         F.xxhash64(text).alias("tie"),
     ).selectExpr("*", "coalesce(string(conv_id), '') AS conversation")
+
+
+def _depth_first(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """The parts of all conversations, placed so that those with the same first turns are adjacent.
+
+    Later parts go through the sort as well, which spreads a very long conversation over tasks.
+    """
+    parts = _conversation_parts(rows, part_bytes).join(_sharers(rows), "conversation", "left")
+    is_alone = F.expr("opening IS NULL AND part = 0")
+    branches = (
+        parts.where(~is_alone)
+        .withColumn("path", F.expr("transform(turns, turn -> xxhash64(turn))"))
+        .repartitionByRange(task_count(rows.sparkSession), "path", "conv_id", "part")
+        .sortWithinPartitions("path", "conv_id", "part")
+    )
+    return parts.where(is_alone).union(branches.drop("path")).drop("conversation", "opening")
+
+
+def _sharers(rows: DataFrame) -> DataFrame:
+    """Each `conversation` whose first turn is that of another, with its hash as `opening`."""
+    opening = F.expr("min_by(xxhash64(role, tie), (turn, role, tie)) AS opening")
+    openings = staged(rows.groupBy("conversation").agg(opening))
+    # Spark splits a skewed join only if both sides come straight from a shuffle.
+    shared = staged(openings.groupBy("opening").count().where("count > 1"))
+    return staged(openings.join(shared, "opening", "left_semi"))
+
+
+def _conversation_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Each `part` of a conversation, `is_last` and its `turns` in order. None is gathered whole."""
     size = f"octet_length(role) + octet_length(text) + {len(''.join(chat_template.render('', '')))}"
     ordered = OrderedGroups.balanced(rows, ["conversation"], ["turn", "role", "tie"])
     return (
@@ -176,7 +200,6 @@ def _conversation_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
             F.expr("sort_array(collect_list(struct(reach, role, text))) AS turns"),
         )
         .withColumn("turns", F.expr("transform(turns, t -> struct(t.role, t.text))"))
-        .drop("conversation")
     )
 
 
