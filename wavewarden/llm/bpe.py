@@ -6,16 +6,17 @@ all tokens are joined before any are read as UTF-8. Neither direction shuffles.
 """
 
 import base64
+import functools
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -47,7 +48,7 @@ def byte_characters() -> list[str]:
     return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
 
 
-@dataclass
+@dataclass(eq=False)
 class ByteBpe:
     """A tokenizer, and the bytes of each of its ids followed by those of U+FFFD for unknown ids.
 
@@ -142,6 +143,12 @@ class ByteBpe:
         return bounds_of(pc.binary_length(self.token_bytes).to_numpy()[ids])
 
 
+@functools.lru_cache(maxsize=1)
+def broadcast_bpe(spark: SparkSession, bpe: ByteBpe) -> Callable[[], ByteBpe]:
+    """One broadcast for consecutive steps, since a worker unloads those its next step lacks."""
+    return broadcast_model(spark, bpe)
+
+
 def encode(docs: DataFrame, bpe: ByteBpe, round_trip: bool = False) -> DataFrame:
     """`doc_id`, `token_ids`, and each token's span of code points as `starts` and `ends`.
 
@@ -151,7 +158,7 @@ def encode(docs: DataFrame, bpe: ByteBpe, round_trip: bool = False) -> DataFrame
 
     `round_trip` adds the `bytes` of `decode`, without a second Python process for each task.
     """
-    get_bpe = broadcast_model(docs.sparkSession, bpe)
+    get_bpe = broadcast_bpe(docs.sparkSession, bpe)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         bpe = get_bpe()
@@ -174,7 +181,7 @@ def decode(tokens: DataFrame, bpe: ByteBpe) -> DataFrame:
     A null list gives an empty text. Null or unknown ids give U+FFFD, and so does a character in
     `text` of which the ids hold only a part, as happens when a sequence is cut to length.
     """
-    get_bpe = broadcast_model(tokens.sparkSession, bpe)
+    get_bpe = broadcast_bpe(tokens.sparkSession, bpe)
 
     def decode_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.append_column("bytes", get_bpe().decode(batch["token_ids"]))

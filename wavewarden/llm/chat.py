@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavewarden.llm import chat_template
-from wavewarden.llm.batches import broadcast_model, map_partitions
-from wavewarden.llm.bpe import ByteBpe
+from wavewarden.llm.batches import map_partitions
+from wavewarden.llm.bpe import ByteBpe, broadcast_bpe
 from wavewarden.llm.corpus import LAST_RANK, staged, text_or_empty
 from wavewarden.operators.ordering import OrderedGroups
 from wavewarden.session import task_count
@@ -53,7 +53,7 @@ def format_conversations(
     of the text, and repeated rows are repeated turns. Rows without an id are one conversation.
     Other columns are ignored.
     """
-    get_bpe = broadcast_model(turns.sparkSession, bpe)
+    get_bpe = broadcast_bpe(turns.sparkSession, bpe)
 
     def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         bpe, tree = get_bpe(), _Tree()
@@ -77,19 +77,17 @@ def read_conversations(trees: DataFrame, bpe: ByteBpe) -> DataFrame:
     Gives `conv_id`, `part`, `is_last`, the `formatted` text, its `turns` of role and text, and
     `loss_text`, everything under the loss mask, unescaped.
     """
-    get_bpe = broadcast_model(trees.sparkSession, bpe)
+    get_bpe = broadcast_bpe(trees.sparkSession, bpe)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-        rows, n_tokens = [], 0
+        paths, n_tokens = [], 0
         for conversation, ids, mask in (path for batch in batches for path in _paths(batch)):
-            both = get_bpe().decode(pa.array([ids, ids[mask]], pa.list_(pa.int32())))
-            formatted, trained = both.cast(pa.string()).to_pylist()
-            texts = {"formatted": formatted, "loss_text": chat_template.unescape(trained)}
-            rows.append(conversation | texts | {"turns": chat_template.parse(formatted)})
+            paths.append((conversation, ids, ids[mask]))
             if (n_tokens := n_tokens + len(ids)) > _TOKENS_PER_BATCH:
-                yield rows
-                rows, n_tokens = [], 0
-        yield rows
+                yield _decoded(paths, get_bpe())
+                paths, n_tokens = [], 0
+        if paths:
+            yield _decoded(paths, get_bpe())
 
     schema = """conv_id long, part long, is_last boolean, formatted string,
         turns array<struct<role: string, text: string>>, loss_text string"""
@@ -217,6 +215,18 @@ def _tokenized(batch: pa.RecordBatch, bpe: ByteBpe) -> list[dict]:
     return conversations
 
 
+def _decoded(paths: list[tuple[dict, np.ndarray, np.ndarray]], bpe: ByteBpe) -> list[dict]:
+    """Conversations with their texts, from all their token ids and those under the loss mask."""
+    conversations, *sides = zip(*paths)
+    texts = (bpe.decode(pa.array(ids, pa.list_(pa.int32()))).cast(pa.string()) for ids in sides)
+    return [
+        conversation
+        | {"formatted": formatted, "turns": chat_template.parse(formatted)}
+        | {"loss_text": chat_template.unescape(trained)}
+        for conversation, formatted, trained in zip(conversations, *map(pa.Array.to_pylist, texts))
+    ]
+
+
 def _paths(trees: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     """Each conversation of each tree, with its token ids and loss mask."""
     layouts = trees.select(["turns", "conversations"]).to_pylist()
