@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tests.support import duck, minute, series, table, tuples
-from wavewarden.operators import profile, readings
+from wavewarden.operators import labels, profile, readings
 from wavewarden.operators.quality import EmptyTableError, quality_checks
 from wavewarden.queries import profiling
 from wavewarden.queries.profiling_sql import SAMPLING_GAPS_SQL
@@ -23,6 +23,17 @@ def test_the_sampling_interval_is_the_median_gap(spark):
     ]
 
 
+def test_the_gaps_from_tagging_give_the_same_profile(spark, tiny_segments):
+    made = series("long", range(400)) + series("twice", range(4)) * 2
+    made = table(spark, "readings", [*made, ("plant", "long", None, 1.0)])
+    spans = [("plant", "long", minute(at), minute(at + 3)) for at in range(-3, 2000, 5)]
+    tagged = labels.tag_with_gaps(made, table(spark, "label_windows", spans), "waited")
+    gaps = tagged.where("series_name = 'long'").groupBy("waited").count()
+    assert tuples(gaps) == [(300_000_000, 399), (None, 2)]
+    found = profile.profile_from_gaps(tagged, "waited")
+    assert tuples(found) == tuples(profile.series_profile(made))
+
+
 def test_repeated_times_count_as_gaps_only_in_the_profile(spark):
     doubled = table(spark, "readings", series("a", range(4)) * 2 + series("0", [1]))
     assert tuples(profile.sampling_rate_counts(doubled)) == [(0, 1)]

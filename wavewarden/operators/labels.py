@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavewarden.functions.times import micros_between
 from wavewarden.operators.ordering import OrderedGroups
 from wavewarden.operators.totals import sum_per_category
 from wavewarden.schema import SERIES
@@ -33,12 +34,22 @@ def is_anomaly(labelled_until: str) -> Column:
 
 def tag_anomalies(readings: DataFrame, label_windows: DataFrame) -> DataFrame:
     """Set `is_anomaly`: 1 inside any interval of the reading's series, both ends inclusive."""
+    return tag_with_gaps(readings, label_windows, "_gap").drop("_gap")
+
+
+def tag_with_gaps(readings: DataFrame, label_windows: DataFrame, gap: str) -> DataFrame:
+    """`tag_anomalies`, and from the same sort a column `gap`: microseconds since the last time."""
     rows = with_window_starts(readings, label_windows)
+    maxima = {"labelled_until": "window_end", "previous_ts": "if(_is_reading = 1, ts, NULL)"}
     return (
         OrderedGroups.balanced(rows, SERIES, ["ts", "_is_reading"])
-        .running(maxima={"labelled_until": "window_end"})
+        .running(maxima=maxima)
         .where("_is_reading = 1")
-        .select(*readings.drop("is_anomaly").columns, is_anomaly("labelled_until"))
+        .select(
+            *readings.drop("is_anomaly").columns,
+            is_anomaly("labelled_until"),
+            micros_between("previous_ts", "ts").alias(gap),
+        )
     )
 
 

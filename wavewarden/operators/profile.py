@@ -21,8 +21,14 @@ def sampling_gaps(readings: DataFrame) -> DataFrame:
 
 def series_profile(readings: DataFrame) -> DataFrame:
     """Length, time range, exact median gap and range of finite values of every series."""
+    return profile_from_gaps(_with_gaps(readings.select(*SERIES, "ts", "value")), "gap")
+
+
+def profile_from_gaps(readings: DataFrame, gap: str) -> DataFrame:
+    """`series_profile` without a sort of the readings, whose column `gap` is in microseconds."""
+    value = finite_or_null("value").alias("value")
     per_gap = (
-        _with_gaps(readings.select(*SERIES, "ts", finite_or_null("value").alias("value")))
+        readings.select(*SERIES, "ts", value, F.col(gap).alias("gap"))
         .groupBy(*SERIES, "gap")
         .agg(
             F.count("gap").alias("n_gaps"),

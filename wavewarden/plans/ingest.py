@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavewarden.operators.labels import tag_anomalies
-from wavewarden.operators.profile import series_profile, steady_categories
+from wavewarden.operators.labels import tag_anomalies, tag_with_gaps
+from wavewarden.operators.profile import profile_from_gaps, series_profile, steady_categories
 from wavewarden.operators.readings import dedupe_readings, select_categories
 from wavewarden.operators.timeline import usable_readings
 from wavewarden.schema import POINT, SERIES, TRAINING_CATEGORIES
@@ -59,12 +59,17 @@ def ingest_series_folder(
     output: str,
     categories: Sequence[str] | None = TRAINING_CATEGORIES,
 ) -> DataFrame:
-    """Replace `points`, `profile` and `labels` below `output`, and return the tagged points."""
+    """Replace `points`, `profile` and `labels` below `output`, and return the tagged points.
+
+    Stored points also have `gap_micros`, the time since their predecessor, so that tags and profile
+    come from one sort.
+    """
     readings, windows = load_delivery(spark, series_folder, label_folder, output, categories)
     windows = save_parquet(windows, f"{output}/labels")
-    points = save_parquet(tag_anomalies(readings, windows), f"{output}/points")
-    save_profile(points, output)
-    return points
+    gap = "gap_micros"
+    points = save_parquet(tag_with_gaps(readings, windows, gap), f"{output}/points")
+    save_csv(profile_from_gaps(points, gap), f"{output}/profile")
+    return points.drop(gap)
 
 
 def select_steady_categories(
