@@ -58,6 +58,15 @@ def test_odd_rows_and_a_short_item_in_a_very_long_text(spark):
     assert tuples(drop_contaminated(docs, items)) == tuples(documents(spark, clean))
 
 
+def test_documents_that_hold_a_whole_benchmark(spark, tiny_batches):
+    items = [(n, prose(n, 40)) for n in range(3000)]
+    whole, even = (" ".join(text for _, text in items[::step]) for step in (1, 2))
+    docs = documents(spark, [(1, whole), (2, even), (3, prose(-5000, 500))])
+    found = find_contained_items(docs, benchmark(spark, items))
+    expected = [(step, n, 1.0) for step in (1, 2) for n, _ in items[::step]]
+    assert tuples(found, "doc_id", "item_id", "containment") == expected
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, prose(1, 9))]), benchmark(spark, [(1, prose(1, 9))])
     assert tuples(contamination_report(docs, items.limit(0)), "contaminated") == [(False,)]

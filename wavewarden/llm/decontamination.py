@@ -8,21 +8,24 @@ item's MinHash values is among a document's shingle hashes with a probability eq
    a little more than the shingles that its largest item may miss, so no match can slip through.
 2. One pass over the corpus keeps the shingle hashes that a Bloom filter of all sketches lets by.
 3. These are joined with the sketches. Pairs with too few hits for the item's size are ruled out.
-4. The remaining pairs are verified on the shingles themselves.
+4. The remaining pairs are verified on the shingles themselves, each document's made only once.
 
 Only the filter is broadcast, and it has a fixed greatest size. Only suspect texts are shuffled.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavewarden.llm.batches import bounds_of, map_batches
+from wavewarden.llm.batches import bounds_of, map_batches, map_partitions
 from wavewarden.llm.corpus import DOCUMENT, keyed, staged, text_or_empty
-from wavewarden.llm.words import ascii_lower, shingle_hashes, shingles_of, words_of
+from wavewarden.llm.words import ascii_lower, joined_shingles, shingle_hashes, shingles_of, words_of
 from wavewarden.scratch import broadcast_if_small
+from wavewarden.session import task_count
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -53,21 +56,19 @@ def find_contained_items(
     shingles = F.array_distinct(shingles_of(words_of(ascii_lower(F.col("text"))), shingle_words))
     listed = benchmark.select("item_id", text_or_empty("text").alias("text"))
     listed = listed.withColumn("item", F.unhex(F.sha2("text", 256)))
-    items = staged(listed.drop("item_id").distinct().select("item", shingles.alias("shingles")))
+    items = staged(listed.drop("item_id").distinct().withColumn("shingles", shingles))
     sketches = staged(_sketches(items, min_containment))
     suspects = staged(_suspects(docs, _bloom_filter(sketches), shingle_words))
     candidates = (
-        suspects.select(*DOCUMENT, F.explode(F.array_distinct("hashes")).alias("hash"))
+        suspects.select("doc_id", *DOCUMENT, F.explode(F.array_distinct("hashes")).alias("hash"))
         .join(sketches, "hash")
-        .groupBy(*DOCUMENT, "item", "min_hits")
+        .groupBy("doc_id", *DOCUMENT, "item", "min_hits")
         .count()
         .where("count >= min_hits")
+        .select("doc_id", *DOCUMENT, "item")
     )
-    share = F.size(F.array_intersect("shingles", shingles)) / F.size("shingles")
     return (
-        candidates.join(items, "item")
-        .join(suspects, DOCUMENT)
-        .select(*DOCUMENT, "doc_id", "item", share.alias("share"))
+        _exact_shares(candidates.join(items.drop("shingles"), "item"), suspects, shingle_words)
         .join(listed.select("item", "item_id").distinct(), "item")
         .groupBy("doc_id", "item_id", *DOCUMENT)
         .agg(F.max("share").alias("containment"))
@@ -154,3 +155,35 @@ def _suspects(docs: DataFrame, bloom_filter: np.ndarray, shingle_words: int) ->
     texts = keyed(docs).select("row.doc_id", *DOCUMENT, text_or_empty("row.text").alias("text"))
     schema = "doc_id long, doc_rank long, row_key long, text string, hashes array<long>"
     return map_batches(texts, probe, schema).dropDuplicates(DOCUMENT)
+
+
+def _exact_shares(pairs: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFrame:
+    """For pairs of a document and an item's `text`, the `share` of its shingles in the document.
+
+    A document's text is sorted just ahead of its pairs and not joined to each, so one that holds a
+    whole benchmark costs the sum of both sizes and not their product.
+    """
+
+    def shingle_set(text: bytes) -> set[bytes]:
+        return set(joined_shingles(text.lower().split(), shingle_words))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        document, held = b"", set()
+        for batch in batches:
+            are_items, shares = batch["item"].is_valid(), []
+            texts = batch["text"].cast(pa.large_binary()).to_pylist()
+            for is_item, text in zip(are_items.to_pylist(), texts):
+                if is_item:
+                    held, wanted = held or shingle_set(document), shingle_set(text)
+                    shares.append(len(wanted & held) / len(wanted))
+                else:
+                    document, held = text, set()
+            yield batch.filter(are_items).append_column("share", pa.array(shares, pa.float64()))
+
+    in_order = (
+        pairs.unionByName(suspects.select(*DOCUMENT, "text"), allowMissingColumns=True)
+        .repartition(task_count(pairs.sparkSession), *DOCUMENT)
+        .sortWithinPartitions(*DOCUMENT, F.asc_nulls_first("item"))
+    )
+    schema = "doc_id long, doc_rank long, row_key long, item binary, share double"
+    return map_partitions(in_order, verify, schema)

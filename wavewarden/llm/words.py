@@ -1,7 +1,7 @@
 """Words and shingles. A word is a run of anything but ASCII white space; only A-Z have a case."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -41,7 +41,12 @@ def shingles_of(words: Column, size: int) -> Column:
     return let(words, shingles)
 
 
+def joined_shingles(words: list[bytes], size: int) -> Iterator[bytes]:
+    """`shingles_of` for code that runs in Python tasks."""
+    return map(b" ".join, zip(*[islice(words, step, None) for step in range(size)]))
+
+
 def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """`xxhash64` of each of `shingles_of(words, size)`, for code that runs in Python tasks."""
-    shingles = map(b" ".join, zip(*[islice(words, step, None) for step in range(size)]))
+    """`xxhash64` of each of the `joined_shingles`."""
+    shingles = joined_shingles(words, size)
     return np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64).view(np.int64)
