@@ -1,7 +1,7 @@
 """The main text of web pages, found by scoring their element trees.
 
 1. Page furniture that says what it is, by tag, role, class or id, is set aside, and so are
-   rows of signed posts, which is how reader comments look where no name gives them away.
+   rows of posts, which is how reader comments look where no name gives them away.
 2. Each remaining block earns points for its length and commas, and passes them up the tree.
 3. An element's score is its points, discounted by the share of its text that is links.
 4. The best container is kept, with the siblings that continue it.
@@ -31,7 +31,8 @@ _FURNITURE_WORDS = set(
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-_ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
+_STORY_WORDS = {"article", "entry", "post", "story"}
+_ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
 # A name such as `has-sidebar` or `tag-social` describes the page, not the element.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -39,6 +40,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMAS = ",\N{ARABIC COMMA}\N{IDEOGRAPHIC COMMA}\N{FULLWIDTH COMMA}"
 _SHORT_BLOCK = 25
 _BYLINE = 50
+_STORY_CHARS = 100
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _TAG_POINTS = {"article": 30, "main": 15}
 _NAME_POINTS = 10
@@ -47,7 +49,7 @@ _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
 _MENU_LINK_DENSITY = 0.5
 # Elements that are part of an article's flow, rather than a region of the page.
 _FLOW = PARAGRAPHS | {"blockquote", "dl", "figure", "header", "hgroup", "ol", "table", "ul"}
-_NO_POSTS = _FLOW | {"tbody", "thead", "tr"}
+_NO_POSTS = (_FLOW | {"tbody", "thead", "tr"}) - {"li"}
 _PLAIN_KINDS = {("div", None), ("td", None), ("tr", None)}
 
 
@@ -72,7 +74,7 @@ def main_text(html: str) -> str:
     elements, blocks = parse(html)
     page = _Page(elements, blocks)
     page = page.without(page.furniture())
-    page = page.without(page.signed_posts())
+    page = page.without(page.comments())
     scores = page.scores()
     if not any(scores.values()):
         return ""
@@ -107,40 +109,68 @@ class _Page:
 
     def furniture(self) -> set[Element]:
         root, *elements = self.elements
-        mains = self._summed_up(Counter(e for e in elements if e.tag == "main"))
-        found, in_article = set(), set()
+        mains, articles = (
+            self._summed_up(Counter(e for e in elements if e.tag == tag))
+            for tag in ("main", "article")
+        )
+        found, in_article, in_code = set(), set(), set()
         for element in elements:
             tag, parent, has_title = element.tag, element.parent, element in self.titles
-            if tag in _TAG_POINTS or parent in in_article:
+            if tag in ("code", "pre") or parent in in_code:
+                in_code.add(element)
+                continue
+            words = _name_words(element)
+            if tag in _TAG_POINTS or parent in in_article or not _STORY_WORDS.isdisjoint(words):
                 in_article.add(element)
+            signs = _FURNITURE_WORDS.intersection(words) | ({tag} & {"form"})
             # A form or a misleading name may wrap the whole page, or just the article's title.
-            is_most = 2 * self.chars[element] > self.chars[root]
-            is_wrapper = element in mains or (has_title and (is_most or element in in_article))
-            is_suspect = tag == "form" or not _FURNITURE_WORDS.isdisjoint(_name_words(element))
+            share = self.chars[element] / max(self.chars[root], 1)
+            is_wrapper = (
+                element in mains
+                or (has_title and (share > 0.5 or element in in_article))
+                or (signs == {"sidebar"} and share > 0.5 and articles[element] == 1)
+                or (signs == {"form"} and share > 0.9 and self.link_density[element] > 0)
+                or (signs == {"header"} and tag in HEADINGS and element in in_article)
+            )
             if (
                 tag in _FURNITURE_TAGS
                 or element.attributes.get("role") in _FURNITURE_ROLES
                 or (tag == "header" and element not in in_article)
                 or (parent.tag == "header" and tag not in HEADINGS and not has_title)
-                or (is_suspect and not is_wrapper)
+                or (signs and not is_wrapper)
             ):
                 found.add(element)
         return found
 
-    def signed_posts(self) -> set[Element]:
-        """Posts that stand beside others of their kind and have a link or a time in their byline.
+    def comments(self) -> set[Element]:
+        """Rows of like posts that are signed, lie outside the story, or are articles nested in it.
 
         There are none if the page has no other prose, for then they are what it is about.
         """
-        signed = [
+        story, in_article = self._story(), set()
+        posts = {
             post
             for post, byline in self._posts().items()
-            if any(part.is_link or part.tag in ("cite", "time") for part, _ in byline.pieces)
-        ]
-        kinds = Counter((post.parent, _kind(post)) for post in signed)
-        posts = {post for post in signed if kinds[post.parent, _kind(post)] > 1}
-        rest = self.without(set(posts)).scores() if posts else {}
-        return posts if max(rest.values(), default=0) >= _SIBLING_POINTS else set()
+            if (story and post not in story) or (post.tag != "li" and _is_signed(byline))
+        }
+        for element in self.elements:
+            is_article, is_nested = element.tag == "article", element.parent in in_article
+            if is_nested or (is_article and element in story):
+                in_article.add(element)
+            if is_nested and is_article and element not in self.titles:
+                posts.add(element)
+        kinds = Counter((post.parent, _kind(post)) for post in posts)
+        posts = {post for post in posts if kinds[post.parent, _kind(post)] > 1}
+        return posts if posts and self.without(set(posts)).has_prose() else set()
+
+    def has_prose(self) -> bool:
+        """Whether there is more than headings and links, and a container that scores for it."""
+        chars = sum(
+            len(text) * (1 - self.link_density[block.owner])
+            for block, text in self.texts
+            if block.owner.tag not in HEADINGS
+        )
+        return chars >= _SHORT_BLOCK and max(self.scores().values()) >= _SIBLING_POINTS
 
     def scores(self) -> Counter:
         points = Counter()
@@ -154,19 +184,47 @@ class _Page:
         """The best container and the siblings that continue it, without the menus inside them."""
         top = max(scores, key=scores.get)
         best, enough = _widened(top, self.chars), max(_SIBLING_POINTS, _SIBLING_SHARE * scores[top])
-        in_posts = self._summed_up(Counter({post: self.chars[post] for post in self._posts()}))
+        boxes = [post for post in self._posts() if post.tag != "li"]
+        in_posts = self._summed_up(Counter({post: self.chars[post] for post in boxes}))
         with_good_score = self._summed_up(Counter(e for e in scores if scores[e] >= enough))
-        kept = {best}
+        kept = {best, *self._detached_title(best)}
         for element in filter(self.chars.get, self.elements):
             is_menu = self.link_density[element] > _MENU_LINK_DENSITY
             if element.parent in kept:
-                if element.tag in PARAGRAPHS or not is_menu:
+                is_cell = element.tag in ("td", "th") and self.chars[element] < _SHORT_BLOCK
+                if element.tag in PARAGRAPHS or is_cell or not is_menu:
                     kept.add(element)
             elif element.parent is best.parent and 2 * in_posts[element] <= self.chars[element]:
                 if not is_menu and _continues(element, best, element in with_good_score):
                     kept.add(element)
         return kept
 
+    def _story(self) -> set[Element]:
+        """The smallest boxes that hold a title and some prose, and everything inside them."""
+        in_titles = self._summed_up(
+            Counter({title: self.chars[title] for title in self.titles if title.tag == "h1"})
+        )
+        boxes = {
+            box
+            for box, n in in_titles.items()
+            if n and self.chars[box] * (1 - self.link_density[box]) - n >= _STORY_CHARS
+        }
+        story = boxes - {box.parent for box in boxes}
+        for element in self.elements:
+            if element.parent in story:
+                story.add(element)
+        return story
+
+    def _detached_title(self, best: Element) -> list[Element]:
+        """The box of just a title, if it and the untitled `best` fill a region of the page."""
+        region = best.parent
+        if best in self.titles or region is None or region.tag in ("#root", "html", "body"):
+            return []
+        missing = self.chars[region] - self.chars[best]
+        if not any(title.tag == "h1" and self.chars[title] == missing for title in self.titles):
+            return []
+        return [box for box in self.titles if box.parent is region]
+
     def _posts(self) -> dict[Element, Block]:
         """The boxes of prose that open with a short byline and have no title, and that byline."""
         posts, opened = {}, set()
@@ -192,10 +250,16 @@ def _kind(element: Element) -> tuple[str, str | None]:
     return element.tag, element.attributes.get("class")
 
 
+def _is_signed(byline: Block) -> bool:
+    return any(part.is_link or part.tag in ("cite", "time") for part, _ in byline.pieces)
+
+
 def _name_words(element: Element) -> list[str]:
     if not element.attributes or element.tag in ("html", "body"):
         return []
-    names = filter(None, map(element.attributes.get, ("class", "id", "role", "itemprop")))
+    # A heading's id is usually made from its text.
+    keys = ("class", "role", "itemprop") + (() if element.tag in HEADINGS else ("id",))
+    names = filter(None, map(element.attributes.get, keys))
     return [word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", " ".join(names)))]
 
 
