@@ -89,3 +89,17 @@ def test_the_report_on_the_stored_documents(spark, medium_data):
     groups = plain_groups(stored_rows(medium_data, "documents", "doc_id", "text"))
     expected = sorted((n, f"{value:016x}", least) for n, value, least in groups)
     assert tuples(queries.near_duplicates(spark, medium_data)) == expected
+
+
+def test_crowded_buckets_are_split_without_losing_a_pair(spark):
+    # These bits, the sign among them, lie in two of six blocks, so all values share a bucket.
+    bits = [1 << place for place in (0, 3, 6, 9, 12, 15, 18, 21)] + [-(1 << 63)]
+    values = [sum(chosen) for size in range(10) for chosen in combinations(bits, size)]
+    prints = spark.createDataFrame([(value,) for value in values * 2], "fingerprint long")
+
+    buckets = simhash.shared_buckets(prints, 2, 6, bucket_rows=40).groupBy("key", "mask").count()
+    assert max(bucket["count"] for bucket in buckets.collect()) <= 40
+    pairs = combinations(sorted(values), 2)
+    close = {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= 2}
+    found = simhash.close_pairs(prints, 2, 6, bucket_rows=40).distinct()
+    assert set(map(tuple, found.collect())) == close

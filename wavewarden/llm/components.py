@@ -13,7 +13,7 @@ from wavewarden.llm.corpus import staged
 def component_roots(links: DataFrame) -> DataFrame:
     """`node` and `root`, the least node reachable through the links between columns `a` and `b`.
 
-    Roots themselves have no row. Every round is stored, so a lost executor repeats only that one.
+    Roots themselves have no row. Every pass is stored, so a lost executor repeats only that one.
     """
     ordered = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = staged(ordered.distinct())

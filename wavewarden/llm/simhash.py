@@ -2,10 +2,12 @@
 
 Fingerprints are split into blocks. Two that differ in at most `d` bits agree on all but `d` blocks,
 so they meet in a join on one of the ways to leave `d` blocks out (Manku et al., 2007), where their
-Hamming distance is verified. Copies are merged beforehand: only distinct fingerprints are joined,
-which leaves a bucket no more rows than its omitted bits can tell apart.
+Hamming distance is verified. Copies are merged beforehand, so only distinct fingerprints are joined.
+A bucket that near copies still crowd is split by the same rule on the bits that it left out, which
+bounds the comparisons of each fingerprint and loses no pair.
 """
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -23,8 +25,14 @@ MAX_DISTANCE = 2
 # Two of six blocks left out give 15 keys of at least 42 bits, which unrelated texts rarely share
 # in a corpus of less than a trillion.
 BLOCKS = 6
+# Larger buckets are split. With the blocks above, two splits leave ten bits, and so at most this.
+BUCKET_ROWS = 1024
 
 _HASHES_PER_COUNT = 60_000
+# The value of each bit in a signed 64-bit number.
+_BITS = [2**place for place in range(63)] + [-(2**63)]
+# A bucket has the fingerprints whose bits under `mask` are `key`.
+_BUCKET = ["key", "mask"]
 
 
 def near_duplicate_groups(
@@ -75,23 +83,51 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
-def close_pairs(prints: DataFrame, max_distance: int, blocks: int) -> DataFrame:
+def close_pairs(
+    prints: DataFrame, max_distance: int, blocks: int, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
     """Each pair `a < b` of values of `fingerprint` that differ in at most `max_distance` bits.
 
-    A pair has a row for every key that it shares.
+    A pair has a row for every one of the `shared_buckets` that it is in.
+    """
+    left = shared_buckets(prints, max_distance, blocks, bucket_rows)
+    joined = left.join(left.withColumnRenamed("a", "b").hint("merge"), _BUCKET)
+    return joined.where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b")
+
+
+def shared_buckets(
+    prints: DataFrame, max_distance: int, blocks: int, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
+    """Fingerprints `a` in buckets of `key` and `mask`, such that every close pair shares one.
+
+    A bucket has from 2 to `bucket_rows` rows, or more only if all its pairs are close.
     """
     if not 0 <= max_distance < blocks <= 64:
         raise ValueError("blocks must be more than max_distance, and at most 64")
-    block_masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    masks = [sum(kept) for kept in combinations(block_masks, blocks - max_distance)]
-    keys = [F.col("a").bitwiseAND(m) for m in np.array(masks, np.uint64).view(np.int64).tolist()]
-    left = (
-        prints.selectExpr("fingerprint AS a")
-        .distinct()
-        .select("a", F.posexplode(F.array(*keys)).alias("choice", "key"))
-    )
-    joined = left.join(left.withColumnRenamed("a", "b").hint("merge"), ["key", "choice"])
-    return joined.where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b")
+    is_crowded = F.expr(f"count > {bucket_rows} AND bit_count(~mask) > {max_distance}")
+    crowded = prints.selectExpr("fingerprint AS a", "0L AS mask").distinct()
+    masks, settled = [0], []
+    while masks:
+        rows = _split_buckets(crowded, masks, max_distance, max_distance + 1 if settled else blocks)
+        sizes = staged(rows.groupBy(*_BUCKET).count().where("count > 1"))
+        rows = staged(rows.join(sizes, _BUCKET))
+        settled.append(rows.where(~is_crowded).drop("count"))
+        crowded = rows.where(is_crowded)
+        masks = [mask for (mask,) in sizes.where(is_crowded).select("mask").distinct().collect()]
+    return reduce(DataFrame.union, settled)
+
+
+def _split_buckets(rows: DataFrame, masks: list[int], max_distance: int, blocks: int) -> DataFrame:
+    """Deal the bits outside each row's mask into `blocks`, and add all but `max_distance` to it."""
+
+    def finer(mask: int) -> list[int]:
+        free = [bit for bit in _BITS if not mask & bit]
+        dealt = [sum(free[block::blocks]) for block in range(blocks)]
+        return [mask + sum(kept) for kept in combinations(dealt, blocks - max_distance)]
+
+    choices = (f"{mask}L, array({', '.join(f'{new}L' for new in finer(mask))})" for mask in masks)
+    split = rows.selectExpr("a", f"explode(map({', '.join(choices)})[mask]) AS mask")
+    return split.selectExpr("a", "a & mask AS key", "mask")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, blocks: int) -> DataFrame:
