@@ -25,6 +25,15 @@ def test_measurements_worked_by_hand(spark):
     assert [row[1:6] for row in tuples(ledger)] == list(cases.values())
 
 
+def test_windows_that_only_hash_alike_are_not_repeats(spark):
+    one, other = "w70601", "w210596"
+    assert spark.sql("SELECT hash(?) = hash(?)", [one, other]).first()[0]
+    seven = EIGHT.removeprefix("one ")
+    texts = [f"{one} {seven} {other} {seven}", f"{one} {seven} {other} {seven} and {one} {seven}"]
+    ledger = build_ledger(documents(spark, list(enumerate(texts))))
+    assert tuples(ledger, "doc_id", "n_repeat_words") == [(0, 0), (1, 16)]
+
+
 def test_each_kind_of_junk_sets_its_bit(spark):
     clean = prose(1, 40)
     cases = {

@@ -5,13 +5,14 @@ ablations are then bit operations on its `failed_bits`, and never touch the text
 Everything here is built-in column functions, and measuring needs no shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavewarden.llm.corpus import text_or_empty
-from wavewarden.llm.words import WORD, let, shingles_of, words_of
+from wavewarden.llm.words import WORD, let, words_of
 
 REPEAT_WINDOW = 8
 
@@ -119,32 +120,55 @@ def _judged(docs: DataFrame, carried: Column) -> DataFrame:
 
 
 def _measurements(text: Column, words: Column) -> Column:
-    def measure(lines: Column, word_chars: Column) -> Column:
+    def measure(parts: Column) -> Column:
+        non_letters = F.regexp_count(parts.rest, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]"))
         counts = {
             "n_words": F.size(words),
-            "word_chars": word_chars,
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(shingles_of(words, REPEAT_WINDOW), _words_in_repeats),
-            "n_lines": F.size(lines),
-            "n_letters": word_chars - F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "word_chars": parts.word_chars,
+            "n_symbols": F.regexp_count(parts.rest, F.lit("[#*$%&|<>]")),
+            "n_dup_lines": F.size(parts.lines) - F.size(F.array_distinct(parts.lines)),
+            "n_repeat_words": let(_window_hashes(words), lambda h: _words_in_repeats(words, h)),
+            "n_lines": F.size(parts.lines),
+            "n_letters": parts.word_chars - non_letters,
+            "n_capitals": F.regexp_count(parts.rest, F.lit(r"\p{Lu}")),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
-    lines_with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    word_chars = F.length(F.array_join(words, ""))
-    return let(lines_with_words, lambda lines: let(word_chars, lambda n: measure(lines, n)))
+    parts = F.struct(
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.length(F.array_join(words, "")).alias("word_chars"),
+        # Most of a text is small letters and spaces, which no count of characters looks for.
+        F.regexp_replace(text, r"[\p{Ll} ]+", "").alias("rest"),
+    )
+    return let(parts, measure)
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in a window that occurs twice or more; sorting makes those neighbours."""
+def _window_hashes(words: Column) -> Column:
+    """A 32-bit hash of each window of words, built from those of its two halves."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry.words.isin(F.get(ordered, at - 1).words, F.get(ordered, at + 1).words)
+    def widened(hashes: Column, step: int) -> Column:
+        def paired(own: Column) -> Column:
+            return F.zip_with(own, F.slice(own, step + 1, F.size(own)), lambda a, b: F.hash(a, b))
+
+        return let(hashes, paired)
+
+    hashes, width = words, 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+        hashes, width = widened(hashes, step), width + step
+    return F.slice(hashes, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+
+
+def _words_in_repeats(words: Column, hashes: Column) -> Column:
+    """How many words lie in a window that occurs twice or more.
+
+    `hashes` only choose the windows that are worth spelling out; their words decide.
+    """
 
-        return F.sort_array(F.transform(F.filter(ordered, has_twin), lambda entry: entry.start))
+    def spelled(placed_hash: Column) -> Column:
+        start = placed_hash.bitwiseAND(2**31 - 1).cast("int")
+        window = F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WINDOW)])
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def newly_covered(start: Column, at: Column) -> Column:
@@ -152,7 +176,21 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    entries = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    starts = let(F.sort_array(entries), repeated_starts)
-    return F.when(has_repeats, let(starts, covered)).otherwise(0)
+    placed = F.transform(hashes, lambda own, at: F.shiftleft(own.cast("long"), 32).bitwiseOR(at))
+    suspects = _twins(placed, lambda entry: F.shiftright(entry, 32))
+    repeats = _twins(F.transform(suspects, spelled), lambda entry: entry.words)
+    may_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    return F.when(may_repeat, let(F.sort_array(repeats.start), covered)).otherwise(0)
+
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key` with another. It must be what they sort by first."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            before, after = key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), beside_a_twin)

@@ -25,7 +25,8 @@ def ascii_lower(text: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # In Java this is the same class as in `WORD`, and is matched faster.
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
 def shingles_of(words: Column, size: int) -> Column:
