@@ -2,6 +2,9 @@
 
 import json
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -89,6 +92,23 @@ def assert_same(actual, expected, absolute: float = 1e-9, relative: float = 1e-9
             assert left == right, name
 
 
+@contextmanager
+def measured(spark) -> Iterator[list]:
+    """A list that, after the block, holds Spark's metrics of the stages which the block ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if (stage := tracker.getStageInfo(number)) and stage.numCompletedTasks:
+            stages.append(core.statusStore().lastStageAttempt(number))
+
+
 def _sort_key(value):
     if isinstance(value, list | tuple):
         return 0, [_sort_key(item) for item in value]
