@@ -59,22 +59,26 @@ def reject_reason() -> Column:
 
 
 def sliding_stats(
-    points: DataFrame, window_minutes: int = WINDOW_MINUTES, slide_minutes: int = SLIDE_MINUTES
+    points: DataFrame,
+    window_minutes: int = WINDOW_MINUTES,
+    slide_minutes: int = SLIDE_MINUTES,
+    windows_per_state: int = 1,
 ) -> DataFrame:
     """Count, mean and sample deviation per series and time window, in a table or a stream.
 
     These windows span time. The model's features of the same names span rows.
+
+    A stream can keep `windows_per_state` neighbours in one row of its state, which is much cheaper
+    when a batch covers a long time. They are then reported together, and stay open to late points
+    until the last of them closes. A checkpoint is bound to one such number.
     """
+    points = points.withColumn("value", finite_or_null("value"))
+    if points.isStreaming and windows_per_state > 1:
+        return _stats_in_runs(points, window_minutes, slide_minutes, windows_per_state)
     window = F.window("ts", f"{window_minutes} minutes", f"{slide_minutes} minutes")
-    flat = "count(value) > 1 AND min(value) = max(value)"
     return (
-        points.withColumn("value", finite_or_null("value"))
-        .groupBy("series_name", "category", window)
-        .agg(
-            F.count("value").alias("n_values"),
-            F.expr(f"if({flat}, min(value), avg(value)) AS rolling_mean"),
-            F.expr(f"if({flat}, 0, stddev_samp(value)) AS rolling_std"),
-        )
+        points.groupBy("series_name", "category", window)
+        .agg(*map(F.expr, _statistics("value")))
         .selectExpr(
             "series_name",
             "category",
@@ -110,5 +114,44 @@ def lateness_audit(messages: DataFrame, lateness_minutes: int = LATENESS_MINUTES
     )
 
 
+def _statistics(value: str) -> list[str]:
+    flat = f"count({value}) > 1 AND min({value}) = max({value})"
+    return [
+        f"count({value}) AS n_values",
+        f"if({flat}, min({value}), avg({value})) AS rolling_mean",
+        f"if({flat}, 0, stddev_samp({value})) AS rolling_std",
+    ]
+
+
+def _stats_in_runs(points: DataFrame, window_minutes: int, slide_minutes: int, n: int) -> DataFrame:
+    """`sliding_stats` from groups that each span a run of `n` neighbouring windows."""
+    length, slide = window_minutes * MICROS_PER_MINUTE, slide_minutes * MICROS_PER_MINUTE
+    span = window_minutes + (n - 1) * slide_minutes
+    run = F.window("ts", f"{span} minutes", f"{n * slide_minutes} minutes")
+    windows = []
+    for shift in range(0, n * slide, slide):
+        inside = f"_offset >= {shift} AND _offset < {shift + length}"
+        statistics = ", ".join(_statistics(f"if({inside}, value, NULL)"))
+        windows.append(f"struct({shift}L AS shift, bool_or({inside}) AS held, {statistics})")
+    start = "unix_micros(window.start)"
+    return (
+        points.select(*POINT, run)
+        .selectExpr(*SERIES, "window", "value", f"unix_micros(ts) - {start} AS _offset")
+        .groupBy(*SERIES, "window")
+        .agg(F.expr(f"array({', '.join(windows)}) AS windows"))
+        .selectExpr(*SERIES, "window", "inline(windows)")
+        .where("held")
+        .selectExpr(
+            "series_name",
+            "category",
+            f"timestamp_micros({start} + shift) AS window_start",
+            f"timestamp_micros({start} + shift + {length}) AS window_end",
+            "n_values",
+            "rolling_mean",
+            "rolling_std",
+        )
+    )
+
+
 def _json_string(name: str) -> Column:
     return F.expr(f"if(schema_of_variant({name}) = 'STRING', string({name}), NULL) AS {name}")

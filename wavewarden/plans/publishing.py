@@ -39,18 +39,24 @@ def replay_readings(
     n_slices: int,
     categories: Sequence[str] | None = STREAMED_CATEGORIES,
     slice_messages: int = SLICE_MESSAGES,
+    windows_per_state: int = 1,
 ) -> None:
     """Backfill the sliding statistics through the live path, in time order over all series.
 
     Tasks publish in parallel, so messages are only in order from one slice to the next. The stream
     takes each slice as one batch, and thus never sees a message older than one it has had. There
     are `n_slices`, or as many more as keep each within `slice_messages`.
+
+    Several `windows_per_state` give the same statistics sooner. Leave it at 1 if the live job is to
+    go on from this checkpoint.
     """
     timeline = stored(chronological_merge(select_categories(readings, categories)))
     n_messages = timeline.count()
     n_slices = max(n_slices, math.ceil(n_messages / slice_messages))
     slices = _publish_slices(timeline, topic, n_messages, n_slices)
-    n_dropped = catch_up_after_each(readings.sparkSession, slices, topic, sink, checkpoint)
+    n_dropped = catch_up_after_each(
+        readings.sparkSession, slices, topic, sink, checkpoint, windows_per_state
+    )
     if n_dropped:
         raise RuntimeError(f"{n_dropped} updates came too late: {checkpoint} has seen newer data")
 

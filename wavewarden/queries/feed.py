@@ -23,6 +23,7 @@ from wavewarden.streaming.sinks import CATCH_UP
 
 _HALF_DAY_MINUTES = 720
 _REPLAY_SLICES = 3
+_REPLAY_WINDOWS_PER_STATE = 6
 _CATCH_UP_BATCHES = 4
 _CATCH_UP_MESSAGES = 5_000_000
 
@@ -104,7 +105,14 @@ def replay_to_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = _empty_topic(spark)
     table = windows.window_stats_table(spark, scratch_folder(spark, "windows"))
     readings = read_table(spark, data_dir, "readings")
-    publishing.replay_readings(readings, topic, table.write, _checkpoint(spark), _REPLAY_SLICES)
+    publishing.replay_readings(
+        readings,
+        topic,
+        table.write,
+        _checkpoint(spark),
+        _REPLAY_SLICES,
+        windows_per_state=_REPLAY_WINDOWS_PER_STATE,
+    )
     return table.read()
 
 

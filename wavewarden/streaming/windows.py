@@ -10,6 +10,7 @@ from wavewarden.functions.columns import with_sql
 from wavewarden.functions.times import MICROS_PER_MINUTE
 from wavewarden.operators.messages import LATENESS_MINUTES, decode_messages, sliding_stats
 from wavewarden.schema import SERIES
+from wavewarden.session import overriding
 from wavewarden.sources.topics import FolderTopic, Topic
 from wavewarden.streaming.sinks import CATCH_UP, DEFAULT_TRIGGER, UpsertTable, start
 
@@ -22,6 +23,12 @@ BatchSink = Callable[[DataFrame, int], None]
 
 # Spark's first watermark is 1970. Times are moved past it by whole days, which keeps their windows.
 _PAST_THE_EPOCH = "INTERVAL 730500 DAYS"
+# A short run ends before Spark's background snapshot, so each start would replay all earlier
+# changes to the state, those of windows that closed long ago included.
+_SNAPSHOT_EACH_BATCH = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
+}
 
 
 def window_stats_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -29,20 +36,28 @@ def window_stats_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, WINDOW_STATS_SCHEMA, SERIES, "window_start")
 
 
-def live_window_stats(records: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
+def live_window_stats(
+    records: DataFrame, lateness_minutes: int = LATENESS_MINUTES, windows_per_state: int = 1
+) -> DataFrame:
     """Sliding statistics of a stream of records, whose state is bounded by the allowed lateness."""
     points = decode_messages(records.select("payload")).drop("payload")
     moved = with_sql(points, ts=f"ts + {_PAST_THE_EPOCH}")
-    stats = sliding_stats(moved.withWatermark("ts", f"{lateness_minutes} minutes"))
+    moved = moved.withWatermark("ts", f"{lateness_minutes} minutes")
+    stats = sliding_stats(moved, windows_per_state=windows_per_state)
     bounds = {name: f"{name} - {_PAST_THE_EPOCH}" for name in ("window_start", "window_end")}
     return with_sql(stats, **bounds)
 
 
 def start_sliding_stats(
-    records: DataFrame, sink: BatchSink, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    records: DataFrame,
+    sink: BatchSink,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    windows_per_state: int = 1,
 ) -> StreamingQuery:
     """Hand the windows that changed in each trigger to `sink`, such as a table's `write`."""
-    updates = live_window_stats(records).writeStream.outputMode("update")
+    stats = live_window_stats(records, windows_per_state=windows_per_state)
+    updates = stats.writeStream.outputMode("update")
     return start(updates.foreachBatch(sink), checkpoint, trigger)
 
 
@@ -64,7 +79,12 @@ def start_closed_windows(
 
 
 def catch_up_after_each(
-    spark: SparkSession, deliveries: Iterable, topic: Topic, sink: BatchSink, checkpoint: str
+    spark: SparkSession,
+    deliveries: Iterable,
+    topic: Topic,
+    sink: BatchSink,
+    checkpoint: str,
+    windows_per_state: int = 1,
 ) -> int:
     """Run the statistics as a scheduled job: start from the checkpoint after every delivery.
 
@@ -72,8 +92,10 @@ def catch_up_after_each(
     """
     n_dropped = 0
     for _ in deliveries:
-        query = start_sliding_stats(topic.read(spark), sink, checkpoint, CATCH_UP)
-        query.awaitTermination()
+        with overriding(spark, _SNAPSHOT_EACH_BATCH):
+            records = topic.read(spark)
+            query = start_sliding_stats(records, sink, checkpoint, CATCH_UP, windows_per_state)
+            query.awaitTermination()
         for progress in query.recentProgress:
             n_dropped += sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
     return n_dropped
