@@ -132,11 +132,15 @@ class OrderedGroups:
         for name in sums:
             columns[name] += f" + coalesce(_before_{name}, 0)"
             columns[f"{name}_total"] = f"coalesce(_total_{name}, {columns[f'{name}_total']})"
-        segments = _segment_table(self.cut_rows, sums, maxima, lookback, self.segments_per_part)
+        # Frames tend to feed several branches of a plan, which should share one pass for this.
+        cut_rows = stored(self.cut_rows) if lookback else self.cut_rows
+        segments = _segment_table(cut_rows, sums, maxima, lookback, self.segments_per_part)
         if lookback:
-            # Frames tend to feed several branches of a plan, which should share one pass for this.
-            segments = materialize(segments)
-        rows = self.rows.join(F.broadcast(segments), ["_group", "_segment"], "left")
+            cut_rows = cut_rows.join(F.broadcast(materialize(segments)), ["_group", "_segment"])
+            whole_rows = self.rows.where("_group IS NULL").drop("_segment")
+            rows = cut_rows.unionByName(whole_rows, allowMissingColumns=True)
+        else:
+            rows = self.rows.join(F.broadcast(segments), ["_group", "_segment"], "left")
         spent = set(segments.columns) - {"_part", "_borrowed"}
         return with_sql(self._shuffled(rows), **columns).drop(*spent)
 
@@ -149,15 +153,17 @@ class OrderedGroups:
     def with_aggregates(self, rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
         """Put SQL aggregates of the whole group on each of the rows that came from `running`.
 
-        If groups are cut, the rows are needed twice, and are therefore stored now.
+        The rows of cut groups are needed twice, and are therefore stored now. No others are.
         """
+        over = f"OVER ({self._partition_by})"
+        in_place = {name: f"{sql} {over}" for name, sql in aggregates.items()}
         if self.cut_rows is None:
-            over = f"OVER ({self._partition_by})"
-            return with_sql(rows, **{name: f"{sql} {over}" for name, sql in aggregates.items()})
+            return with_sql(rows, **in_place)
         # Null keys match each other inside a struct.
-        rows = stored(rows).withColumn("_key", F.struct(*self.keys))
-        totals = rows.groupBy("_key").agg(*[F.expr(f"{s} AS {n}") for n, s in aggregates.items()])
-        return rows.join(broadcast_if_small(materialize(totals)), "_key").drop("_key")
+        cut = stored(rows.where("_part IS NOT NULL")).withColumn("_key", F.struct(*self.keys))
+        totals = cut.groupBy("_key").agg(*[F.expr(f"{s} AS {n}") for n, s in aggregates.items()])
+        cut = cut.join(broadcast_if_small(materialize(totals)), "_key").drop("_key")
+        return with_sql(rows.where("_part IS NULL"), **in_place).unionByName(cut)
 
     @property
     def _partition(self) -> list[str]:

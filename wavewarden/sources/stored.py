@@ -13,6 +13,11 @@ from wavewarden.sources.files import SharedPath
 _PARQUET_OPTIONS = {
     f"parquet.enable.dictionary#{name}": "false" for name in (*FEATURES, "raw_value")
 }
+# Snappy finds little to save in columns of numbers.
+_TABLE_OPTIONS = _PARQUET_OPTIONS | {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -91,7 +96,7 @@ class StoredTable:
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         return (
             rows.write.format("parquet")
-            .options(partitionOverwriteMode=overwrite_mode, **_PARQUET_OPTIONS)
+            .options(partitionOverwriteMode=overwrite_mode, **_TABLE_OPTIONS)
             .partitionBy(self.partition_by)
             .mode("overwrite")
         )
