@@ -13,11 +13,14 @@ from wavewarden.functions.times import (
 )
 from wavewarden.operators.ordering import OrderedGroups
 from wavewarden.schema import POINT, SERIES
+from wavewarden.session import tasks_for
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 5
 LATENESS_MINUTES = 10
 
+_WINDOW_LENGTHS_PER_BLOCK = 24
+
 # Names are read as variants because a string field would also accept numbers and objects.
 MESSAGE_SCHEMA = "timestamp string, value double, category variant, series_name variant"
 
@@ -75,15 +78,21 @@ def sliding_stats(
     points = points.withColumn("value", finite_or_null("value"))
     if points.isStreaming and windows_per_state > 1:
         return _stats_in_runs(points, window_minutes, slide_minutes, windows_per_state)
-    window = F.window("ts", f"{window_minutes} minutes", f"{slide_minutes} minutes")
+    if points.isStreaming:
+        keys = [F.window("ts", f"{window_minutes} minutes", f"{slide_minutes} minutes")]
+        start, end = "window.start", "window.end"
+    else:
+        length, slide = window_minutes * MICROS_PER_MINUTE, slide_minutes * MICROS_PER_MINUTE
+        points, keys = _with_window_starts(points, length, slide), ["_block", "_start"]
+        start, end = "timestamp_micros(_start)", f"timestamp_micros(_start + {length})"
     return (
-        points.groupBy("series_name", "category", window)
+        points.groupBy("series_name", "category", *keys)
         .agg(*map(F.expr, _statistics("value")))
         .selectExpr(
             "series_name",
             "category",
-            "window.start AS window_start",
-            "window.end AS window_end",
+            f"{start} AS window_start",
+            f"{end} AS window_end",
             "n_values",
             "rolling_mean",
             "rolling_std",
@@ -153,5 +162,24 @@ def _stats_in_runs(points: DataFrame, window_minutes: int, slide_minutes: int, n
     )
 
 
+def _with_window_starts(points: DataFrame, length: int, slide: int) -> DataFrame:
+    """A row per point and window `_start`, partitioned by the `_block` of time that holds it.
+
+    Points are multiplied only after the shuffle, and grouping them by window needs no second one,
+    as it would after Spark's `window`. All times are in microseconds.
+    """
+    span, reach = length * _WINDOW_LENGTHS_PER_BLOCK, length - 1
+    blocks = f"sequence((_at - {reach}) div {span}, _at div {span})"
+    starts = ", ".join(f"_last - {back}" for back in range(0, length, slide))
+    return (
+        points.selectExpr(*SERIES, "value", "unix_micros(ts) AS _at")
+        .selectExpr("*", f"explode({blocks}) AS _block")
+        .repartition(tasks_for(points.sparkSession, points.count()), *SERIES, "_block")
+        .selectExpr("*", f"_at - pmod(_at, {slide}) AS _last")
+        .selectExpr("*", f"explode(array({starts})) AS _start")
+        .where(f"_start div {span} = _block AND _at - _start < {length}")
+    )
+
+
 def _json_string(name: str) -> Column:
     return F.expr(f"if(schema_of_variant({name}) = 'STRING', string({name}), NULL) AS {name}")

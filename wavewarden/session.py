@@ -1,5 +1,6 @@
 """Session settings that the library relies on, and how it uses the session's cores."""
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,6 +8,9 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+TASK_ROWS_SETTING = "spark.wavewarden.taskRows"
+
+_DEFAULT_TASK_ROWS = 500_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -71,6 +75,16 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About how many rows one task should sort or group in memory."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Partitions for a stage that holds its rows: more rows make more tasks, not larger ones."""
+    return max(task_count(spark), math.ceil(n_rows / rows_per_task(spark)))
+
+
 def concurrently(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps side by side, so that each uses the cores the others leave idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
