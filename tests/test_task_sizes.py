@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import measured
 from wavewarden.operators.messages import sliding_stats
+from wavewarden.plans.ingest import ReadingStore
 from wavewarden.scratch import stored
 from wavewarden.session import TASK_ROWS_SETTING, overriding
 
@@ -34,3 +35,14 @@ def test_sliding_windows_are_grouped_in_small_tasks(spark, readings):
     assert found["n_values"].to_pylist() == [len(values) for values in held]
     assert found["rolling_mean"].to_pylist() == [sum(values) / len(values) for values in held]
     assert most_rows_per_task(stages) < 2 * TASK_ROWS
+
+
+def test_readings_are_loaded_and_merged_in_small_tasks(spark, readings, tmp_path):
+    store = ReadingStore(spark, str(tmp_path))
+    delivery = readings.where("value >= 100").replace(200.0, -1.0, "value")
+    with measured(spark) as stages:
+        store.load(readings.where(f"value < {N_ROWS - 50}"))
+        store.merge(delivery, "late")
+    outcomes = dict(store.outcomes("late").groupBy("outcome").count().collect())
+    assert outcomes == {"inserted": 50, "updated": 1, "kept": N_ROWS - 51}
+    assert most_rows_per_task(stages) < 2 * TASK_ROWS

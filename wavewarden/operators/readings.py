@@ -11,6 +11,7 @@ from wavewarden.operators.ordering import number_rows
 from wavewarden.operators.timeline import usable_readings
 from wavewarden.schema import POINT, SERIES
 from wavewarden.scratch import broadcast_if_small, materialize
+from wavewarden.session import tasks_for
 
 SeriesChoice = DataFrame | Sequence[tuple[str, str]]
 
@@ -36,10 +37,19 @@ def union_series(*tables: DataFrame) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, tables)
 
 
+def in_time_ranges(readings: DataFrame) -> DataFrame:
+    """Give each task a stretch of time with a bounded number of readings, which are counted now.
+
+    Grouping by series and time then needs no further shuffle, and each task holds few days.
+    """
+    tasks = tasks_for(readings.sparkSession, readings.count())
+    return readings.repartitionByRange(tasks, "ts", *SERIES)
+
+
 def dedupe_readings(readings: DataFrame) -> DataFrame:
-    """One row per series and time, with the least finite value or null."""
+    """One row per series and time, with the least finite value or null, `in_time_ranges`."""
     return (
-        readings.where("ts IS NOT NULL")
+        in_time_ranges(readings.where("ts IS NOT NULL"))
         .groupBy(*SERIES, "ts")
         .agg(F.min(finite_or_null("value")).alias("value"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wavewarden.operators.labels import tag_anomalies, tag_with_gaps
 from wavewarden.operators.profile import profile_from_gaps, series_profile, steady_categories
-from wavewarden.operators.readings import dedupe_readings, select_categories
+from wavewarden.operators.readings import dedupe_readings, in_time_ranges, select_categories
 from wavewarden.operators.timeline import usable_readings
 from wavewarden.schema import POINT, SERIES, TRAINING_CATEGORIES
 from wavewarden.scratch import broadcast_if_small, materialize, stored
@@ -113,21 +113,25 @@ class ReadingStore:
     def load(self, readings: DataFrame) -> None:
         """Start the store afresh from a history of readings."""
         unchanged = ["string(NULL) AS delivery", "string(NULL) AS change"]
-        self.table.replace(_by_day(dedupe_readings(readings).selectExpr("*", *unchanged)))
+        self.table.replace(_with_day(dedupe_readings(readings).selectExpr("*", *unchanged)))
 
     def merge(self, points: DataFrame, delivery: str) -> None:
         """Upsert the usable points of a named delivery. Merging it again changes nothing."""
-        delivered = materialize(
-            dedupe_readings(usable_readings(points)).withColumnRenamed("value", "delivered")
-        )
-        days = broadcast_if_small(delivered.selectExpr("to_date(ts) AS day").distinct())
+        points = stored(usable_readings(points).select(*POINT))
+        delivered = stored(dedupe_readings(points).withColumnRenamed("value", "delivered"))
+        days = broadcast_if_small(materialize(points.selectExpr("to_date(ts) AS day").distinct()))
         kept = F.expr("delivered IS NULL OR delivered = value")
         change = F.expr("if(day IS NULL, 'inserted', 'updated')")
 
         def upsert(history: DataFrame) -> DataFrame:
-            return _by_day(
-                history.join(days, "day", "left_semi")
-                .join(delivered, [*SERIES, "ts"], "full")
+            touched = history.join(days, "day", "left_semi")
+            both = touched.unionByName(delivered, allowMissingColumns=True)
+            # A key has at most one row from each side, and only one side fills each column.
+            columns = ("value", "delivery", "change", "day", "delivered")
+            return _with_day(
+                in_time_ranges(both)
+                .groupBy("ts", *SERIES)
+                .agg(*[F.max(name).alias(name) for name in columns])
                 .select(
                     *SERIES,
                     "ts",
@@ -145,5 +149,5 @@ class ReadingStore:
         return self.table.read().select(*POINT, outcome.alias("outcome"))
 
 
-def _by_day(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("day", F.to_date("ts")).hint("rebalance", "day")
+def _with_day(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("day", F.to_date("ts"))

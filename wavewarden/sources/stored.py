@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wavewarden.schema import FEATURES
-from wavewarden.session import prepare
+from wavewarden.session import overriding, prepare
 from wavewarden.sources.files import SharedPath
 
 # Features hardly ever repeat, so building dictionaries for them is wasted work.
@@ -18,6 +18,8 @@ _TABLE_OPTIONS = _PARQUET_OPTIONS | {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
 }
+# A task sorts all that it writes to partitions, and rows take many times their size on disk.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -84,7 +86,8 @@ class StoredTable:
         staged = f"{self.path}/_staged/rows"
 
         def swap() -> None:
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged))
+            with overriding(self.spark, _SMALL_SPLITS):
+                self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged))
             status.write_json({"swapping": False})
 
         if status.exists() and status.read_json()["swapping"]:
