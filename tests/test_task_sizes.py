@@ -2,11 +2,13 @@
 
 import pytest
 
-from tests.support import measured
+from tests.support import measured, records, tuples
 from wavewarden.operators.messages import sliding_stats
+from wavewarden.operators.ordering import SEGMENT_ROWS_SETTING
 from wavewarden.plans.ingest import ReadingStore
 from wavewarden.scratch import stored
 from wavewarden.session import TASK_ROWS_SETTING, overriding
+from wavewarden.streaming.drift import ValueDriftWatch
 
 N_ROWS, TASK_ROWS = 12_000, 400
 
@@ -46,3 +48,12 @@ def test_readings_are_loaded_and_merged_in_small_tasks(spark, readings, tmp_path
     outcomes = dict(store.outcomes("late").groupBy("outcome").count().collect())
     assert outcomes == {"inserted": 50, "updated": 1, "kept": N_ROWS - 51}
     assert most_rows_per_task(stages) < 2 * TASK_ROWS
+
+
+def test_training_values_are_counted_in_small_tasks(spark, readings, tmp_path):
+    alternating = readings.withColumn("value", readings.value % 2)
+    with overriding(spark, {SEGMENT_ROWS_SETTING: "24"}), measured(spark) as stages:
+        watch = ValueDriftWatch(alternating, str(tmp_path))
+    assert most_rows_per_task(stages) < 2 * TASK_ROWS
+    watch.process(records(spark, [("pump", 0, 1.0)]), 0)
+    assert tuples(watch.drift.read()) == [("plant", "pump", 8400, 1, 1.0, True)]

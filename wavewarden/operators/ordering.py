@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wavewarden.functions.columns import with_sql
 from wavewarden.scratch import broadcast_if_small, cached, materialize, stored
-from wavewarden.session import task_count
+from wavewarden.session import rows_per_task, task_count
 
 SEGMENT_ROWS_SETTING = "spark.wavewarden.segmentRows"
 
@@ -70,13 +70,14 @@ class OrderedGroups:
             return cls.balanced(with_sql(rows, _all=zero), ["_all"], order, like)
 
         segment_rows = rows_per_segment(rows)
+        task_rows = min(rows_per_task(rows.sparkSession), _MAX_TASK_ROWS)
         sample = (rows if like is None else like).select(*keys, F.struct(*order).alias("_cut"))
         with cached(sample.sample(1 / segment_rows, seed=1)) as sample:
             n_drawn, n_long, long_bytes = _draws(sample, keys, len(order))
             # A power of two lines tasks up with hash buckets, so that each task writes few files.
             tasks = max(
                 min(task_count(rows.sparkSession), 2 ** (max(n_drawn, 1).bit_length() - 1)),
-                math.ceil(n_drawn * segment_rows / _MAX_TASK_ROWS),
+                math.ceil(n_drawn * segment_rows / task_rows),
             )
             if not n_long:
                 return cls(rows, keys, order, tasks)

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wavewarden.operators.distances import distances
 from wavewarden.operators.drift import with_drift_score
 from wavewarden.operators.messages import decode_messages
+from wavewarden.operators.ordering import rows_per_segment
 from wavewarden.operators.readings import select_split
 from wavewarden.operators.timeline import chronological_split
 from wavewarden.schema import POINT, SERIES
 from wavewarden.scratch import cached, stored
+from wavewarden.session import tasks_for
 from wavewarden.streaming.clustering import SERIES_BUCKET, clustered, only_series
 from wavewarden.streaming.sinks import DEFAULT_TRIGGER, MergeTable, latest_by, start
 
@@ -21,6 +23,7 @@ _DRIFT_SCHEMA = (
     "category string, series_name string, n_baseline bigint, n_live bigint, drift_score double, "
     "drifted boolean"
 )
+_SEGMENTS_PER_STRETCH = 16
 
 
 class ValueDriftWatch:
@@ -32,10 +35,7 @@ class ValueDriftWatch:
 
     def __init__(self, readings: DataFrame, output: str):
         spark = readings.sparkSession
-        train = select_split(chronological_split(readings), "train")
-        self._baseline = stored(
-            clustered(train.groupBy(*SERIES, "value").agg(F.count("*").alias("n_baseline")))
-        )
+        self._baseline = stored(clustered(_training_counts(readings)))
         self._live = MergeTable(spark, f"{output}/live_values", _LIVE_SCHEMA, _add_counts)
         self.drift = MergeTable(spark, f"{output}/drift", _DRIFT_SCHEMA, latest_by(SERIES))
 
@@ -58,6 +58,19 @@ class ValueDriftWatch:
             self.drift.write(scored, batch_id)
 
 
+def _training_counts(readings: DataFrame) -> DataFrame:
+    """How often each training value occurs, by stretch of its series, so that long ones spread."""
+    stretch = F.expr(f"pos div {_SEGMENTS_PER_STRETCH * rows_per_segment(readings)}")
+    return (
+        select_split(chronological_split(readings), "train")
+        .withColumn("stretch", stretch)
+        .repartition(tasks_for(readings.sparkSession, readings.count()), *SERIES, "stretch")
+        .groupBy(*SERIES, "stretch", "value")
+        .agg(F.count("*").alias("n_baseline"))
+        .drop("stretch")
+    )
+
+
 def _add_counts(counts: DataFrame) -> DataFrame:
     by_value = counts.groupBy(*SERIES, SERIES_BUCKET, "value")
     return by_value.agg(F.sum("n_current").alias("n_current"))
