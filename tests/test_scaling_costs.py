@@ -1,6 +1,8 @@
 from tests.support import assert_same, measured, series, table
 from wavewarden.operators.features import SeriesFeatures
 from wavewarden.operators.ordering import SEGMENT_ROWS_SETTING
+from wavewarden.operators.sequences import build_sequences
+from wavewarden.schema import FEATURES
 from wavewarden.session import overriding
 
 
@@ -11,3 +13,24 @@ def test_one_long_series_does_not_get_the_short_ones_stored(spark):
         scaled = SeriesFeatures(readings).scaled().toArrow()
     assert 0 < sum(stage.outputRecords() for stage in stages) <= 2 * 400
     assert_same(scaled, SeriesFeatures(readings).scaled(), 0, 0)
+
+
+def test_sequences_shuffle_features_in_the_precision_of_frames(spark):
+    n_rows = 20_000
+    features = spark.range(1, n_rows + 1).selectExpr(
+        "'plant' AS category",
+        "'pump' AS series_name",
+        "id AS pos",
+        "timestamp_seconds(0) AS ts",
+        *[f"rand({1000 * seed}) AS {name}" for seed, name in enumerate(FEATURES)],
+        "0 AS is_anomaly",
+        "'train' AS split",
+    )
+
+    def shuffled_bytes(rows) -> int:
+        with measured(spark) as stages:
+            assert len(build_sequences(rows).toArrow()) == n_rows - 11
+        return sum(stage.shuffleWriteBytes() for stage in stages)
+
+    narrow = features.withColumns({name: features[name].cast("float") for name in FEATURES})
+    assert 0 < shuffled_bytes(features) == shuffled_bytes(narrow)
