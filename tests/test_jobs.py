@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same, minute, series, table, tuples
+from tests.support import assert_same, measured, minute, series, table, tuples
 from wavewarden.operators.features import SeriesFeatures
 from wavewarden.operators.labels import tag_anomalies
 from wavewarden.operators.quality import EmptyTableError
@@ -94,6 +94,18 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, no_labels):
     assert_same(spark.table(store.raw_series.name).drop("bucket"), tag_anomalies(combined, labels))
 
 
+def test_a_refresh_shuffles_the_history_of_a_series_once(spark, no_labels):
+    store, history = empty_store(spark), series("a", range(5000)) + [("plant", "a", None, 1.0)]
+    features.replace_tables(store, table(spark, "readings", history), no_labels)
+    points = series("a", [-1] * 5004)[4996::2]
+    with measured(spark) as stages:
+        features.refresh_feature_store(store, table(spark, "readings", points), no_labels)
+
+    expected = table(spark, "readings", history[:4996] + history[4997::2] + history[-1:] + points)
+    assert tuples(store.raw_series.read(), *expected.columns) == tuples(expected)
+    assert 5000 < sum(stage.shuffleWriteRecords() for stage in stages) < 6000
+
+
 def test_a_refresh_that_stops_before_its_layer_is_complete_changes_nothing(
     spark, no_labels, monkeypatch
 ):
